@@ -3,8 +3,10 @@ folder that jobs use for checkpoints and written tables."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,38 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Operators that run Python on executors (grouped pandas functions, Arrow
+    batch maps) need it there.  Like ``--py-files``, the package is zipped
+    on the driver and handed to ``addPyFile``, once per application; a
+    deployment that already ships it through ``spark.submit.pyFiles``
+    is left alone.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    submitted = spark.sparkContext.getConf().get("spark.submit.pyFiles", "") or ""
+    if "windsight" not in submitted:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        fd, archive = tempfile.mkstemp(prefix="windsight-", suffix=".zip")
+        os.close(fd)
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, dirs, files in os.walk(package_dir):
+                dirs[:] = [d for d in dirs if d != "__pycache__"]
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        rel = os.path.relpath(full, os.path.dirname(package_dir))
+                        zf.write(full, rel)
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be checked with ``os``."""
     if path.startswith("file:"):
@@ -75,4 +109,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "shared_root", "new_run_folder", "path_exists",
-           "local_path"]
+           "local_path", "ship_package"]
