@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 FEATURES_COL = "_features"
 FOREST_TREES = 400
-FOREST_DEPTH = 16       # MLlib caps depth at 30; 16 grows trees close to pure
+FOREST_DEPTH = 12       # MLlib grows the forest on the driver; 2^12 leaves per tree at most
 FOREST_BINS = 128
 SEED = 42
 
