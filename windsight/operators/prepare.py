@@ -31,6 +31,17 @@ def feature_table(readings: DataFrame) -> DataFrame:
         rows, "position int, feature string, source_type string")
 
 
+def label_and_flag(rows: DataFrame, features: list[str], keep=PASS_THROUGH) -> DataFrame:
+    """reading_id, ``keep`` columns, features, label and quarantined for
+    rows that are already one per reading (a batch or a deduplicated
+    stream)."""
+    keep = [c for c in keep if c in rows.columns]
+    return rows.select(
+        "reading_id", *keep, *features,
+        label_flag(F.col("Maintenance_Label")).alias("label"),
+        any_bad_feature(rows, features).alias("quarantined"))
+
+
 def curate(readings: DataFrame, keep=PASS_THROUGH) -> DataFrame:
     """One row per reading: reading_id, ``keep`` columns, features, label and
     quarantined.  Fails when reading_id or Maintenance_Label is missing."""
@@ -39,10 +50,7 @@ def curate(readings: DataFrame, keep=PASS_THROUGH) -> DataFrame:
     keep = [c for c in keep if c in readings.columns]
     wanted = ["reading_id", *keep, *features, "Maintenance_Label"]
     distinct = readings.select(*wanted).dropDuplicates(["reading_id"])
-    return distinct.select(
-        "reading_id", *keep, *features,
-        label_flag(F.col("Maintenance_Label")).alias("label"),
-        any_bad_feature(distinct, features).alias("quarantined"))
+    return label_and_flag(distinct, features, keep)
 
 
 def usable(readings: DataFrame, keep=("Turbine_ID",)) -> DataFrame:
