@@ -7,26 +7,24 @@ reading id is remembered for three days of arrival time, which covers every
 resend while keeping the state bounded.
 
 Hourly counts group by (turbine, hour of measurement).  Readings can arrive
-up to 20 days after they were measured, so each (turbine, hour) keeps a
-small state - the reading ids seen, the positives and the peak vibration -
-until the measurement-time watermark is 21 days past the hour.  Copies fall
-in the same group and are counted once.  Every update of a group is
-appended to a log, and the current table is the latest update per group.
+up to 20 days after they were measured, so reading ids and per-hour totals
+are kept in state until the measurement-time watermark is 21 days past the
+hour; copies are dropped before they reach the totals.  The aggregate runs
+in update mode: every changed (turbine, hour) is appended to a log, and the
+current table is the latest update per group.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from windsight.functions.features import numeric_features
 from windsight.functions.labels import label_flag
 from windsight.functions.text import turbine_key
 from windsight.operators.prepare import PASS_THROUGH, label_and_flag
-from windsight.session import new_run_folder, ship_package
+from windsight.operators.scores import is_finite
+from windsight.session import new_run_folder
 from windsight.streaming.common import (event_time, latest_per_key, persisted, read_batches,
                                         run_available, table_stream, write_batch)
 
@@ -76,50 +74,33 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str,
 
 HOURLY_SCHEMA = ("turbine string, hour timestamp_ntz, readings long, positives long, "
                  "max_vibration double")
-HOURLY_STATE = "ids array<long>, positives long, max_vibration double, expires long"
-
-
-def _hourly_update(key, batches, state):
-    """Fold new readings of one (turbine, hour) into its state."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        ids, positives, peak, expires = state.get
-        seen = set(ids)
-    else:
-        seen, positives, peak, expires = set(), 0, None, 0
-    for pdf in batches:
-        for rid, label, vib, ev in zip(pdf["reading_id"], pdf["label"], pdf["vibration"],
-                                       pdf["_event_ms"]):
-            expires = max(expires, int(ev) + LATENESS_DAYS * 86_400_000 + 3_600_000)
-            if rid in seen:
-                continue
-            seen.add(rid)
-            positives += int(label)
-            if vib is not None and np.isfinite(vib):
-                peak = float(vib) if peak is None else max(peak, float(vib))
-    state.update((sorted(seen), positives, peak, expires))
-    state.setTimeoutTimestamp(expires)
-    yield pd.DataFrame({"turbine": [key[0]], "hour": [key[1]], "readings": [len(seen)],
-                        "positives": [positives], "max_vibration": [peak]})
 
 
 def hourly_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    ship_package(spark)
+    """Run the hourly-count stream over everything available in ``data_dir``.
+
+    The watermark is on the measurement hour itself, so the aggregate's
+    state for an hour is dropped once the stream is 21 days past it, and
+    the deduplication state for a reading id likewise.  Copies share their
+    hour, so they are always seen by the same state.
+    """
     stream = table_stream(spark, data_dir, "readings", max_files_per_trigger=max_files_per_trigger)
+    vib = F.col("vibration_rms_mm_s").cast("double")
     keyed = stream.select(
         turbine_key(F.col("Turbine_ID")).alias("turbine"),
-        F.date_trunc("hour", F.col("ts")).alias("hour"),
+        event_time(F.date_trunc("hour", F.col("ts"))).alias("_hour"),
         "reading_id",
         label_flag(F.col("Maintenance_Label")).alias("label"),
-        F.col("vibration_rms_mm_s").cast("double").alias("vibration"),
-        event_time(F.col("ts")).alias("_event"))
-    keyed = keyed.withColumn("_event_ms", F.unix_millis("_event")) \
-        .withWatermark("_event", f"{LATENESS_DAYS} days")
-    counts = keyed.groupBy("turbine", "hour").applyInPandasWithState(
-        _hourly_update, HOURLY_SCHEMA, HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        F.when(is_finite(vib), vib).alias("vibration"))
+    deduped = keyed.withWatermark("_hour", f"{LATENESS_DAYS} days") \
+        .dropDuplicatesWithinWatermark(["reading_id"])
+    counts = deduped.groupBy("turbine", "_hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("label").cast("long").alias("positives"),
+        F.max("vibration").alias("max_vibration"))
+    counts = counts.select("turbine", F.col("_hour").cast("timestamp_ntz").alias("hour"),
+                           "readings", "positives", "max_vibration")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/updates", batch_id)
