@@ -33,7 +33,7 @@ def unit_draw(key: Column) -> Column:
     return F.shiftrightunsigned(key, 11).cast("double") / F.lit(float(2 ** 53))
 
 
-def test_quotas(class_counts: dict, test_size: float) -> dict:
+def holdout_quotas(class_counts: dict, test_size: float) -> dict:
     """Rows per class in the test set: ceil(test_size * n) rows shared by
     class size, floors first, leftovers to the largest remainders."""
     n = sum(class_counts.values())
@@ -69,7 +69,7 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     rows are ranked.
     """
     counts = class_counts(df, label)
-    quotas = test_quotas(counts, test_size)
+    quotas = holdout_quotas(counts, test_size)
     keyed = (df.withColumn("_draw", draw_key(F.col(id_col), seed, "split"))
              .withColumn("_bucket", F.shiftright("_draw", 64 - DRAW_BITS) + F.lit(1 << (DRAW_BITS - 1)))
              .persist(StorageLevel.MEMORY_AND_DISK))
@@ -304,5 +304,5 @@ def smote(train: DataFrame, features: list[str], k: int = 5, seed: int = 42,
     return real.unionByName(synth)
 
 
-__all__ = ["stratified_split", "split_label_counts", "test_quotas", "nearest_neighbors",
+__all__ = ["stratified_split", "split_label_counts", "holdout_quotas", "nearest_neighbors",
            "lsh_neighbors", "smote", "draw_key", "unit_draw"]
