@@ -12,6 +12,12 @@ are kept in state until the measurement-time watermark is 21 days past the
 hour; copies are dropped before they reach the totals.  The aggregate runs
 in update mode: every changed (turbine, hour) is appended to a log, and the
 current table is the latest update per group.
+
+Both streams rely on the feed's arrival bounds (resends within two days of
+arrival, measurements at most 20 days late).  Rows beyond them are late by
+the watermark and are dropped, as in any bounded-state stream; a backlog
+processed in one run is not affected, since the watermark only moves
+between micro-batches.
 """
 
 from __future__ import annotations
