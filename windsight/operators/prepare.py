@@ -15,6 +15,7 @@ from windsight.functions.features import (any_bad_feature, bad_feature_names, fe
                                           is_bad_value, numeric_features)
 from windsight.functions.labels import label_flag
 from windsight.operators.ordered import dense_index
+from windsight.operators.scores import one_per_reading
 from windsight.sources.tables import require_columns
 
 PASS_THROUGH = ("Turbine_ID", "ts", "ingested_at")
@@ -49,7 +50,7 @@ def curate(readings: DataFrame, keep=PASS_THROUGH) -> DataFrame:
     features = feature_columns(readings)
     keep = [c for c in keep if c in readings.columns]
     wanted = ["reading_id", *keep, *features, "Maintenance_Label"]
-    distinct = readings.select(*wanted).dropDuplicates(["reading_id"])
+    distinct = one_per_reading(readings.select(*wanted))
     return label_and_flag(distinct, features, keep)
 
 
@@ -61,8 +62,7 @@ def usable(readings: DataFrame, keep=("Turbine_ID",)) -> DataFrame:
 def quarantine_list(readings: DataFrame) -> DataFrame:
     """(reading_id, Turbine_ID, bad_columns) for every rejected reading."""
     features = feature_columns(readings)
-    distinct = readings.select("reading_id", "Turbine_ID", *features) \
-        .dropDuplicates(["reading_id"])
+    distinct = one_per_reading(readings.select("reading_id", "Turbine_ID", *features))
     bad = any_bad_feature(distinct, features)
     return distinct.filter(bad).select("reading_id", "Turbine_ID",
                                        bad_feature_names(distinct, features).alias("bad_columns"))
@@ -73,7 +73,7 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
     mean - one aggregate over distinct readings, then unpivoted."""
     features = feature_columns(readings)
     types = {f.name: f.dataType for f in readings.schema.fields}
-    distinct = readings.select("reading_id", *features).dropDuplicates(["reading_id"])
+    distinct = one_per_reading(readings.select("reading_id", *features))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(features):
         col = F.col(c)
@@ -102,5 +102,5 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
 
 def row_index(readings: DataFrame) -> DataFrame:
     """(reading_id, row_index): dense 0-based numbers in (ts, reading_id) order."""
-    distinct = readings.select("reading_id", "ts").dropDuplicates(["reading_id"])
+    distinct = one_per_reading(readings.select("reading_id", "ts"))
     return dense_index(distinct, ["ts", "reading_id"]).select("reading_id", "row_index")

@@ -29,14 +29,19 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 
 
-def distinct_readings(readings: DataFrame, columns=()) -> DataFrame:
-    """One row per ``reading_id`` with the requested columns.
+def one_per_reading(rows: DataFrame) -> DataFrame:
+    """Drop resent copies: rows with the same ``reading_id`` are equal in
+    every column, so a distinct after hashing on ``reading_id`` leaves one
+    row per reading.  That is one exchange, a hash aggregate on the row
+    itself (no sort, whatever the column types), and output laid out by
+    ``reading_id`` for the joins that follow."""
+    return rows.repartition("reading_id").distinct()
 
-    Resent copies are equal in every column, so any copy will do; the
-    aggregate combines copies before the shuffle.
-    """
+
+def distinct_readings(readings: DataFrame, columns=()) -> DataFrame:
+    """One row per ``reading_id`` with the requested columns."""
     cols = [c for c in dict.fromkeys(columns) if c != "reading_id"]
-    return readings.select("reading_id", *cols).dropDuplicates(["reading_id"])
+    return one_per_reading(readings.select("reading_id", *cols))
 
 
 def reading_labels(readings: DataFrame, extra=()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windsight.operators import fleet, prepare, registry
-from windsight.operators.scores import latest_scores, reading_labels
+from windsight.operators.scores import latest_scores, one_per_reading, reading_labels
 from windsight.session import new_run_folder
 from windsight.sources.tables import (read_model_scores, read_readings, read_sites,
                                       read_turbines, require_columns)
@@ -64,8 +64,7 @@ def row_index_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_turbine_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = read_readings(spark, data_dir).select("reading_id", "Turbine_ID") \
-        .dropDuplicates(["reading_id"])
+    readings = one_per_reading(read_readings(spark, data_dir).select("reading_id", "Turbine_ID"))
     out = registry.attach_registry(readings, read_turbines(spark, data_dir),
                                    read_sites(spark, data_dir))
     return out.select("reading_id", "Turbine_ID", *registry.REGISTRY_COLUMNS)
