@@ -420,6 +420,136 @@ FROM d JOIN labelled l USING (reading_id)"""
 CURATED_READINGS_SHORT = "SELECT reading_id, Turbine_ID, ts, label, quarantined FROM (" \
     + CURATED_READINGS + ")"
 
+
+
+
+# Usable readings (no null, NaN or infinite feature) with the parsed label.
+_USABLE_CTE = "WITH" + _READINGS_CTE + """,
+d AS (SELECT reading_id, any_value(COLUMNS(* EXCLUDE (reading_id))) FROM readings GROUP BY reading_id),
+usable AS (
+    SELECT d.*, l.label FROM d JOIN labelled l USING (reading_id)
+    WHERE NOT (""" + " OR ".join([_bad("d." + c) for c in _FEATURES] + ["d.status_code IS NULL"]) + """)
+)"""
+
+_ALL_FEATURES = _FEATURES + ("status_code",)
+
+MINORITY_NEIGHBORS = _USABLE_CTE + """,
+minority AS (SELECT * FROM usable WHERE label = 1),
+pairs AS (
+    SELECT a.reading_id, b.reading_id AS neighbor_id,
+           sqrt(""" + " + ".join(
+    f"(a.{c}::DOUBLE - b.{c}::DOUBLE) * (a.{c}::DOUBLE - b.{c}::DOUBLE)" for c in _ALL_FEATURES) + """) AS distance
+    FROM minority a JOIN minority b ON a.reading_id <> b.reading_id
+)
+SELECT reading_id, neighbor_rank::INTEGER AS neighbor_rank, neighbor_id, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY distance, neighbor_id) AS neighbor_rank
+    FROM pairs
+) WHERE neighbor_rank <= 5"""
+
+KERNEL_PARAMETERS = _USABLE_CTE + """,
+healthy AS (SELECT * FROM usable WHERE label = 0),
+cells AS (SELECT unnest([""" + ", ".join(f"{c}::DOUBLE" for c in _ALL_FEATURES) + """]) AS v FROM healthy)
+SELECT (SELECT count(*) FROM healthy) AS rows, 13 AS features, var_pop(v) AS pooled_variance,
+       1.0 / (13 * var_pop(v)) AS gamma, 0.05::DOUBLE AS nu
+FROM cells"""
+
+SENSOR_PROFILE = """
+WITH d AS (SELECT reading_id, any_value(COLUMNS(* EXCLUDE (reading_id))) FROM readings GROUP BY reading_id)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan({c})) AS nans, count(*) FILTER (WHERE isinf({c})) AS infinities,
+       min({c}) FILTER (WHERE NOT {_bad(c)}) AS finite_min, max({c}) FILTER (WHERE NOT {_bad(c)}) AS finite_max,
+       avg({c}) FILTER (WHERE NOT {_bad(c)}) AS finite_mean FROM d""" for c in _FEATURES) + """
+UNION ALL
+SELECT 'status_code', count(*), count(*) FILTER (WHERE status_code IS NULL), 0, 0,
+       min(status_code)::DOUBLE, max(status_code)::DOUBLE, avg(status_code) FROM d"""
+
+FEATURE_LIST = """
+SELECT (row_number() OVER ())::INTEGER AS position, column_name AS feature,
+       CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'SMALLINT' THEN 'smallint'
+            ELSE lower(column_type) END AS source_type
+FROM (DESCRIBE SELECT * FROM readings)
+WHERE column_name NOT IN ('reading_id', 'Maintenance_Label')
+  AND column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')"""
+
+SPLIT_LABEL_COUNTS = _USABLE_CTE + """,
+cls AS (SELECT label, count(*) AS n_c FROM usable GROUP BY label),
+tot AS (SELECT sum(n_c) AS n, ceil(0.2 * sum(n_c))::BIGINT AS t FROM cls),
+quota AS (
+    SELECT c.label, c.n_c, (t.t * c.n_c) // t.n AS q, (t.t * c.n_c) % t.n AS rem, t.t
+    FROM cls c, tot t
+),
+ranked AS (
+    SELECT *, row_number() OVER (ORDER BY rem DESC, label DESC) AS r,
+           t - sum(q) OVER () AS leftover FROM quota
+),
+test AS (SELECT label, n_c, q + CASE WHEN r <= leftover THEN 1 ELSE 0 END AS test_rows FROM ranked),
+train AS (SELECT label, n_c - test_rows AS train_rows FROM test)
+SELECT 'all' AS split, label::INTEGER AS label, n_c::BIGINT AS rows FROM test
+UNION ALL SELECT 'train', label::INTEGER, train_rows::BIGINT FROM train
+UNION ALL SELECT 'test', label::INTEGER, test_rows::BIGINT FROM test
+UNION ALL SELECT 'resampled', label::INTEGER, (SELECT max(train_rows) FROM train)::BIGINT FROM train"""
+
+_BOARDS_CTE = _SWEEP_CTE + """,
+cls_thresholds AS (
+    SELECT model, 0.5::DOUBLE AS threshold FROM best WHERE model IN ('RandomForest', 'GBDT')
+    UNION ALL
+    SELECT model, threshold FROM best WHERE model IN ('RandomForest', 'GBDT')
+),
+cls_conf AS (
+    SELECT t.model, t.threshold,
+           count(*) FILTER (WHERE s.score >= t.threshold AND s.label = 1) AS tp,
+           count(*) FILTER (WHERE s.score >= t.threshold AND s.label = 0) AS fp,
+           count(*) FILTER (WHERE s.score < t.threshold AND s.label = 1) AS fn,
+           count(*) FILTER (WHERE s.score < t.threshold AND s.label = 0) AS tn
+    FROM cls_thresholds t JOIN scored s ON s.model = t.model
+    GROUP BY ALL
+),
+supervised AS (
+    SELECT c.model || '@' || printf('%.2f', c.threshold) AS model, c.threshold,
+           (c.tp + c.tn)::DOUBLE / (c.tp + c.fp + c.fn + c.tn) AS accuracy,
+           CASE WHEN c.tp + c.fp > 0 THEN c.tp::DOUBLE / (c.tp + c.fp) ELSE 0.0 END AS precision,
+           CASE WHEN c.tp + c.fn > 0 THEN c.tp::DOUBLE / (c.tp + c.fn) ELSE 0.0 END AS recall,
+           CASE WHEN 2 * c.tp + c.fp + c.fn > 0 THEN (2 * c.tp)::DOUBLE / (2 * c.tp + c.fp + c.fn) ELSE 0.0 END AS f1,
+           a.roc_auc, a.pr_auc
+    FROM cls_conf c JOIN areas a USING (model)
+),
+anomaly AS (
+    SELECT b.model, b.accuracy, b.precision, b.recall, b.f1, a.roc_auc, a.pr_auc, b.threshold AS best_thr
+    FROM best b JOIN areas a USING (model) WHERE b.model NOT IN ('RandomForest', 'GBDT')
+)"""
+
+CLASSIFIER_BOARD = "WITH" + _BOARDS_CTE + """
+SELECT * FROM supervised ORDER BY f1 DESC, model, threshold"""
+
+DETECTOR_BOARD = "WITH" + _BOARDS_CTE + """
+SELECT * FROM anomaly ORDER BY f1 DESC, model"""
+
+ROUNDED_BOARDS = "WITH" + _BOARDS_CTE + """
+SELECT board, model, round_even(threshold * 1e4, 0) / 1e4 AS threshold,
+       round_even(accuracy * 1e4, 0) / 1e4 AS accuracy, round_even(precision * 1e4, 0) / 1e4 AS precision,
+       round_even(recall * 1e4, 0) / 1e4 AS recall, round_even(f1 * 1e4, 0) / 1e4 AS f1,
+       round_even(roc_auc * 1e4, 0) / 1e4 AS roc_auc, round_even(pr_auc * 1e4, 0) / 1e4 AS pr_auc
+FROM (
+    SELECT 'supervised' AS board, 0 AS b, model, threshold, accuracy, precision, recall, f1, roc_auc, pr_auc
+    FROM supervised
+    UNION ALL
+    SELECT 'anomaly', 1, model, best_thr, accuracy, precision, recall, f1, roc_auc, pr_auc FROM anomaly
+) ORDER BY b, f1 DESC, model, threshold"""
+
+HOURLY_TURBINE_COUNTS = "WITH" + _READINGS_CTE + """,
+d AS (SELECT reading_id, any_value(COLUMNS(* EXCLUDE (reading_id))) FROM readings GROUP BY reading_id)
+SELECT upper(regexp_replace(d.Turbine_ID, '^\\s+|\\s+$', '', 'g')) AS turbine,
+       date_trunc('hour', d.ts) AS hour, count(*) AS readings, sum(l.label)::BIGINT AS positives,
+       max(d.vibration_rms_mm_s) FILTER (WHERE NOT (""" + _bad("d.vibration_rms_mm_s") + """)) AS max_vibration
+FROM d JOIN labelled l USING (reading_id)
+GROUP BY 1, 2"""
+
+ALERTS_AT_HALF = "WITH" + _SCORED_CTE + """
+SELECT model, reading_id, score, 0.5::DOUBLE AS threshold, label::INTEGER AS label, Turbine_ID
+FROM scored WHERE model IN ('RandomForest', 'GBDT') AND score >= 0.5::DOUBLE"""
+
 __all__ = [
     "LABELS_PER_READING", "LATEST_SCORE_PER_PAIR", "ROC_AUC_PER_MODEL",
     "AVERAGE_PRECISION_PER_MODEL", "ROC_POINTS", "PR_POINTS", "PROBABILITY_SWEEP",
@@ -430,5 +560,7 @@ __all__ = [
     "DETECTOR_SCORE_TABLE", "WIDE_SCORES", "PREDICTIONS_AT_BEST_F1",
     "LABEL_RATE_PER_TURBINE", "MONTHLY_AREAS", "SITE_AREAS", "REGISTRY_PER_READING",
     "DENSE_TIME_ORDER", "QUARANTINED_READINGS", "CURATED_READINGS",
-    "CURATED_READINGS_SHORT",
+    "CURATED_READINGS_SHORT", "MINORITY_NEIGHBORS", "KERNEL_PARAMETERS", "SENSOR_PROFILE",
+    "FEATURE_LIST", "SPLIT_LABEL_COUNTS", "CLASSIFIER_BOARD", "DETECTOR_BOARD",
+    "ROUNDED_BOARDS", "HOURLY_TURBINE_COUNTS", "ALERTS_AT_HALF",
 ]
