@@ -24,7 +24,7 @@ def classifier_leaderboard(scored: DataFrame, sweep: DataFrame, areas: DataFrame
     best = best_f1(sweep).select("model", F.col("threshold"))
     fixed = sweep.select("model").distinct().select("model", F.lit(float(cutoff)).alias("threshold"))
     wanted = fixed.unionByName(best)
-    at = metrics_at_thresholds(scored, wanted)
+    at = metrics_at_thresholds(scored, wanted, per_group=2)
     rows = wanted.dropDuplicates().join(at, ["model", "threshold"])
     # a cutoff equal to the best threshold gives two rows, as two evaluations
     dup = wanted.groupBy("model", "threshold").count()

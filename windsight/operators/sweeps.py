@@ -147,7 +147,8 @@ def score_sweep(scored: DataFrame, keys=("model",), approximate: bool = False) -
     return sweep(scored, grids, keys, PERCENTILE_GRID_POINTS)
 
 
-def metrics_at_thresholds(scored: DataFrame, thresholds: DataFrame, keys=("model",)) -> DataFrame:
+def metrics_at_thresholds(scored: DataFrame, thresholds: DataFrame, keys=("model",),
+                          per_group: int | None = None) -> DataFrame:
     """Confusion counts and metrics at the given (keys, threshold) pairs.
 
     ``thresholds`` may hold several thresholds per group; they are packed
@@ -157,7 +158,7 @@ def metrics_at_thresholds(scored: DataFrame, thresholds: DataFrame, keys=("model
     keys = list(keys)
     packed = thresholds.groupBy(*keys).agg(
         F.sort_array(F.collect_set("threshold")).alias("grid"))
-    swept = sweep(scored, packed, keys)
+    swept = sweep(scored, packed, keys, per_group)
     return swept.drop("grid_index")
 
 

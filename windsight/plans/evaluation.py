@@ -8,6 +8,7 @@ are the current score of each (model, reading) with the reading's 0/1 label
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +19,28 @@ from windsight.sources.tables import read_model_scores, read_readings
 
 
 def scored(spark: SparkSession, data_dir: str, models=None, exclude_models=None,
-           extra=()) -> DataFrame:
-    return latest_scores(read_model_scores(spark, data_dir), read_readings(spark, data_dir),
-                         models=models, exclude_models=exclude_models, extra=extra)
+           extra=(), reused: bool = False) -> DataFrame:
+    """Current scores with labels; ``reused`` persists them for jobs that
+    read them several times (sweep, areas and metrics), so the scoring log
+    is shuffled and joined once per job."""
+    out = latest_scores(read_model_scores(spark, data_dir), read_readings(spark, data_dir),
+                        models=models, exclude_models=exclude_models, extra=extra)
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if reused else out
 
 
-def classifier_scores(spark, data_dir, extra=()) -> DataFrame:
-    return scored(spark, data_dir, models=CLASSIFIERS, extra=extra)
+def classifier_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFrame:
+    return scored(spark, data_dir, models=CLASSIFIERS, extra=extra, reused=reused)
 
 
-def detector_scores(spark, data_dir, extra=()) -> DataFrame:
-    return scored(spark, data_dir, exclude_models=CLASSIFIERS, extra=extra)
+def detector_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFrame:
+    return scored(spark, data_dir, exclude_models=CLASSIFIERS, extra=extra, reused=reused)
 
 
 def model_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's sweep: the probability grid for classifiers, the
     percentile grid for every other model."""
     prob = sweeps.probability_sweep(classifier_scores(spark, data_dir))
-    det = sweeps.score_sweep(detector_scores(spark, data_dir))
+    det = sweeps.score_sweep(detector_scores(spark, data_dir, reused=True))
     return prob.unionByName(det)
 
 
@@ -87,7 +92,7 @@ def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics_at_threshold(spark: SparkSession, data_dir: str,
                                         threshold: float = 0.5) -> DataFrame:
-    s = scored(spark, data_dir)
+    s = scored(spark, data_dir, reused=True)
     conf = sweeps.confusion_at_threshold(s, threshold)
     areas = curves.ranking_areas(s).select("model", "roc_auc", "pr_auc")
     return conf.join(areas, "model", "left")
@@ -121,13 +126,13 @@ def alert_threshold_policy(spark: SparkSession, data_dir: str, policy: str = "be
 
 
 def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = classifier_scores(spark, data_dir)
+    s = classifier_scores(spark, data_dir, reused=True)
     sweep = sweeps.probability_sweep(s)
     return leaderboards.classifier_leaderboard(s, sweep, curves.ranking_areas(s))
 
 
 def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = detector_scores(spark, data_dir)
+    s = detector_scores(spark, data_dir, reused=True)
     return leaderboards.detector_leaderboard(sweeps.score_sweep(s), curves.ranking_areas(s))
 
 
@@ -167,7 +172,7 @@ def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     from windsight.operators.alerts import apply_thresholds
-    s = scored(spark, data_dir)
+    s = scored(spark, data_dir, reused=True)
     best = thresholds.best_f1(model_sweeps(spark, data_dir)).select("model", "threshold")
     return apply_thresholds(s, best).select("model", "reading_id", "score", "label",
                                             "threshold", "predicted")
