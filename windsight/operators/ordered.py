@@ -21,12 +21,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET_COL = "_range"
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
 SAMPLE_PER_RANGE = 40
 SAMPLE_SEED = 7
+MIN_ROWS_PER_RANGE = 1000
 
 
 def count_at_or_below(df: DataFrame, bounds: Column, length: int, value: Column,
@@ -80,12 +82,12 @@ def _literal(value, dtype: T.DataType) -> Column:
 def add_range_numbers(df: DataFrame, keys: list[str], order: list[str],
                       descending: bool = False,
                       rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                      total_rows: int | None = None) -> DataFrame:
+                      total_rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_range``: a number that never decreases along (keys, order).
 
-    The number of ranges grows with the row count so each holds about
-    ``rows_per_range`` rows; a small input gets a single range and no
-    sampling at all.
+    Returns the frame and the number of ranges.  The number of ranges grows
+    with the row count so each holds about ``rows_per_range`` rows; a small
+    input gets a single range and no sampling at all.
     """
     parts = [_orderable(df, c, False) for c in keys] + \
             [_orderable(df, c, descending) for c in order]
@@ -93,13 +95,17 @@ def add_range_numbers(df: DataFrame, keys: list[str], order: list[str],
     sort_key = F.struct(*[p.alias(n) for p, n in zip(parts, names)])
     n = df.count() if total_rows is None else total_rows
     ranges = min(MAX_RANGES, max(1, math.ceil(n / max(1, rows_per_range))))
+    if not keys:
+        # without groups a single range would be one task; use every core
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        ranges = max(ranges, min(cores, n // MIN_ROWS_PER_RANGE))
     if ranges <= 1:
-        return df.withColumn(BUCKET_COL, F.lit(0))
+        return df.withColumn(BUCKET_COL, F.lit(0)), 1
     fraction = min(1.0, SAMPLE_PER_RANGE * ranges / max(1, n))
     keyed = df.select(sort_key.alias("sk")).select("sk.*")
     sample = keyed.sample(False, fraction, seed=SAMPLE_SEED).orderBy(*names).collect()
     if not sample:
-        return df.withColumn(BUCKET_COL, F.lit(0))
+        return df.withColumn(BUCKET_COL, F.lit(0)), 1
     types = [f.dataType for f in keyed.schema.fields]
     picks = []
     for i in range(1, ranges):
@@ -109,7 +115,7 @@ def add_range_numbers(df: DataFrame, keys: list[str], order: list[str],
     bounds = F.array(*[
         F.struct(*[_literal(v, t).alias(nm) for v, t, nm in zip(row, types, names)])
         for row in picks])
-    return count_at_or_below(df, bounds, len(picks), sort_key, BUCKET_COL)
+    return count_at_or_below(df, bounds, len(picks), sort_key, BUCKET_COL), len(picks) + 1
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str],
@@ -136,19 +142,39 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], values: lis
     ``descending`` reverses the order (numeric order columns only).
     """
     keys, order = list(keys), list(order)
-    ranged = add_range_numbers(df, keys, order, descending, rows_per_range, total_rows)
-    totals = ranged.groupBy(*keys, BUCKET_COL).agg(
-        *[F.sum(v).alias(f"_tot_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, BUCKET_COL,
-        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}")
-          for v in values])
-    joined = null_safe_join(ranged, offsets, keys + [BUCKET_COL])
+    ranged, ranges = add_range_numbers(df, keys, order, descending, rows_per_range, total_rows)
     sort_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     inside = Window.partitionBy(*keys, BUCKET_COL).orderBy(*sort_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    if ranges == 1:
+        out = ranged
+        for v in values:
+            out = out.withColumn(f"{prefix}{v}", F.sum(v).over(inside))
+        return out.drop(BUCKET_COL)
+    totals = ranged.groupBy(*keys, BUCKET_COL).agg(
+        *[F.sum(v).alias(f"_tot_{v}") for v in values])
+    if keys:
+        before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(
+            Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *keys, BUCKET_COL,
+            *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}")
+              for v in values])
+        joined = null_safe_join(ranged, offsets, keys + [BUCKET_COL])
+    else:
+        # one row per range (at most MAX_RANGES): prefix sums on the driver
+        rows = totals.orderBy(BUCKET_COL).collect()
+        running = {v: 0 for v in values}
+        table = []
+        for r in rows:
+            table.append((r[BUCKET_COL], *[running[v] for v in values]))
+            for v in values:
+                running[v] += r[f"_tot_{v}"] or 0
+        schema = StructType([StructField(BUCKET_COL, IntegerType())] +
+                            [StructField(f"_off_{v}", ranged.schema[v].dataType)
+                             for v in values])
+        offsets = df.sparkSession.createDataFrame(table, schema)
+        joined = ranged.join(F.broadcast(offsets), BUCKET_COL)
     out = joined
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(inside))
