@@ -61,6 +61,3 @@ def bad_feature_names(df: DataFrame, features: list[str]) -> Column:
     flags = bad_feature_flags(df, features)
     return F.concat_ws(",", *[F.when(flag, F.lit(name)) for name, flag in zip(features, flags)])
 
-
-def features_as_double(features: list[str]) -> list[Column]:
-    return [F.col(c).cast("double").alias(c) for c in features]

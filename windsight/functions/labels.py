@@ -33,6 +33,3 @@ def label_flag(raw: Column) -> Column:
     positive = F.coalesce(positive_infinity | (number > F.lit(0.0)), F.lit(False))
     return positive.cast("int")
 
-
-def with_label(df, raw_col: str = "Maintenance_Label", out_col: str = "label"):
-    return df.withColumn(out_col, label_flag(F.col(raw_col)))

@@ -69,12 +69,6 @@ def combined_alerts(wide: DataFrame, rf_pick: tuple, gbdt_pick: tuple, carry=())
         F.lit(rf_policy).alias("rf_policy"), F.lit(gb_policy).alias("gbdt_policy"), *carry)
 
 
-def empty_alerts(spark, rf_pick=(0.0, ""), gbdt_pick=(0.0, "")) -> DataFrame:
-    schema = ("row_index bigint, true_label int, prob_rf double, prob_gbdt double, "
-              "rf_trigger int, gbdt_trigger int, Turbine_ID string, triggered_by string, "
-              "rf_threshold_used double, gbdt_threshold_used double, rf_policy string, "
-              "gbdt_policy string")
-    return spark.createDataFrame([], schema)
 
 
 def alert_counts(per_model: DataFrame, combined: DataFrame) -> DataFrame:

@@ -44,10 +44,6 @@ def model_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prob.unionByName(det)
 
 
-def reading_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(reading_id, Maintenance_Label, label) per distinct reading."""
-    return reading_labels(read_readings(spark, data_dir)).select(
-        "reading_id", "Maintenance_Label", "label")
 
 
 def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,13 +91,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be checked with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -108,5 +101,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-__all__ = ["build_session", "shared_root", "new_run_folder", "path_exists",
-           "local_path", "ship_package"]
+__all__ = ["build_session", "shared_root", "new_run_folder", "path_exists", "ship_package"]
