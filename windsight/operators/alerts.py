@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsight.functions.text import DEFAULT_SITE_NAME, alert_message, triggered_by, turbine_key
+from windsight.operators.ordered import null_safe_join
 
 RF, GBDT = "RandomForest", "GBDT"
 
@@ -114,3 +115,20 @@ def alerts_per_turbine(alerts_with_ts: DataFrame) -> DataFrame:
         F.count_if(trig == "RF,GBDT").alias("both"),
         F.count_if(F.col("true_label") == 1).alias("confirmed"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def turbine_alert_precision(alerts: DataFrame, scored_readings: DataFrame) -> DataFrame:
+    """Per normalised turbine key: readings scored by both classifiers,
+    alerts raised, alerts confirmed by a maintenance label, and the share
+    confirmed (null without alerts).  Both inputs are pre-aggregated per
+    turbine before they are joined, so a hot turbine costs one row."""
+    key = turbine_key(F.col("Turbine_ID")).alias("turbine")
+    scored = scored_readings.groupBy(key).agg(F.count(F.lit(1)).alias("scored"))
+    raised = alerts.groupBy(key).agg(F.count(F.lit(1)).alias("alerts"),
+                                     F.count_if(F.col("true_label") == 1).alias("confirmed"))
+    out = null_safe_join(scored, raised, ["turbine"], "left")
+    alerts_n = F.coalesce(F.col("alerts"), F.lit(0)).cast("long")
+    confirmed = F.coalesce(F.col("confirmed"), F.lit(0)).cast("long")
+    return out.select("turbine", F.col("scored").cast("long").alias("scored"),
+                      alerts_n.alias("alerts"), confirmed.alias("confirmed"),
+                      F.when(alerts_n > 0, confirmed / alerts_n).alias("precision"))

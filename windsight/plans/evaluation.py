@@ -39,8 +39,10 @@ def detector_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFram
 def model_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's sweep: the probability grid for classifiers, the
     percentile grid for every other model."""
-    prob = sweeps.probability_sweep(classifier_scores(spark, data_dir))
-    det = sweeps.score_sweep(detector_scores(spark, data_dir, reused=True))
+    s = scored(spark, data_dir, reused=True)
+    classifier = F.col("model").isin(list(CLASSIFIERS))
+    prob = sweeps.probability_sweep(s.filter(classifier))
+    det = sweeps.score_sweep(s.filter(~classifier))
     return prob.unionByName(det)
 
 

@@ -550,6 +550,21 @@ ALERTS_AT_HALF = "WITH" + _SCORED_CTE + """
 SELECT model, reading_id, score, 0.5::DOUBLE AS threshold, label::INTEGER AS label, Turbine_ID
 FROM scored WHERE model IN ('RandomForest', 'GBDT') AND score >= 0.5::DOUBLE"""
 
+ALERT_PRECISION_PER_TURBINE = "WITH" + _ALERTS_CTE + """,
+scored_both AS (
+    SELECT upper(regexp_replace(Turbine_ID, '^\\s+|\\s+$', '', 'g')) AS turbine, count(*) AS scored
+    FROM wide WHERE prob_rf IS NOT NULL AND prob_gbdt IS NOT NULL GROUP BY 1
+),
+raised AS (
+    SELECT upper(regexp_replace(Turbine_ID, '^\\s+|\\s+$', '', 'g')) AS turbine, count(*) AS alerts,
+           count(*) FILTER (WHERE true_label = 1) AS confirmed
+    FROM combined GROUP BY 1
+)
+SELECT s.turbine, s.scored, coalesce(r.alerts, 0) AS alerts, coalesce(r.confirmed, 0) AS confirmed,
+       CASE WHEN coalesce(r.alerts, 0) > 0 THEN r.confirmed::DOUBLE / r.alerts END AS precision
+FROM scored_both s LEFT JOIN raised r ON r.turbine IS NOT DISTINCT FROM s.turbine"""
+
+
 __all__ = [
     "LABELS_PER_READING", "LATEST_SCORE_PER_PAIR", "ROC_AUC_PER_MODEL",
     "AVERAGE_PRECISION_PER_MODEL", "ROC_POINTS", "PR_POINTS", "PROBABILITY_SWEEP",
@@ -562,5 +577,5 @@ __all__ = [
     "DENSE_TIME_ORDER", "QUARANTINED_READINGS", "CURATED_READINGS",
     "CURATED_READINGS_SHORT", "MINORITY_NEIGHBORS", "KERNEL_PARAMETERS", "SENSOR_PROFILE",
     "FEATURE_LIST", "SPLIT_LABEL_COUNTS", "CLASSIFIER_BOARD", "DETECTOR_BOARD",
-    "ROUNDED_BOARDS", "HOURLY_TURBINE_COUNTS", "ALERTS_AT_HALF",
+    "ROUNDED_BOARDS", "HOURLY_TURBINE_COUNTS", "ALERTS_AT_HALF", "ALERT_PRECISION_PER_TURBINE",
 ]
