@@ -219,8 +219,10 @@ def supervised_maintenance_run(spark: SparkSession, data_dir: str, policy: str =
     test = test_rows(p).select("reading_id", "label", "Turbine_ID", *p.features)
     scored = classifiers.positive_probability(forest, test, "prob_rf")
     scored = classifiers.positive_probability(boosting, scored, "prob_gbdt")
-    wide = scored.select("reading_id", "label", "Turbine_ID", "prob_rf", "prob_gbdt") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # score once into a table of the run; every export reads it back
+    wide = spark.read.parquet(_persist_table(
+        scored.select("reading_id", "label", "Turbine_ID", "prob_rf", "prob_gbdt"),
+        f"{out_dir}/scored_test_rows"))
     long = _long_scores(wide, {"RandomForest": "prob_rf", "GBDT": "prob_gbdt"})
     sweep = sweeps.probability_sweep(long).persist(StorageLevel.MEMORY_AND_DISK)
     for model, name in (("RandomForest", "rf"), ("GBDT", "gbdt")):
