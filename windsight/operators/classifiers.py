@@ -20,6 +20,9 @@ FEATURES_COL = "_features"
 FOREST_TREES = 400
 FOREST_DEPTH = 12       # MLlib grows the forest on the driver; 2^12 leaves per tree at most
 FOREST_BINS = 128
+# Memory per executor for split statistics: more nodes are split per pass
+# over the data (1 GB took a 400-tree forest from ~90 s to ~55 s at sf0.01).
+NODE_MEMORY_MB = 1024
 SEED = 42
 
 # Boosting presets: rounds, depth, learning rate, row and column sampling.
@@ -51,7 +54,8 @@ def random_forest(features: list[str], trees: int = FOREST_TREES, depth: int = F
     rf = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol="label", numTrees=trees,
                                 maxDepth=depth, maxBins=bins, impurity="gini",
                                 featureSubsetStrategy="sqrt", bootstrap=True,
-                                subsamplingRate=1.0, seed=seed, cacheNodeIds=True)
+                                subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
+                                maxMemoryInMB=NODE_MEMORY_MB)
     return Pipeline(stages=[assembler(features), rf])
 
 
@@ -63,7 +67,7 @@ def boosted_trees(features: list[str], preset: str = "shallow", seed: int = SEED
     params = dict(BOOSTING_PRESETS[preset], **overrides)
     gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", lossType="logistic",
                         maxBins=FOREST_BINS, seed=seed, checkpointInterval=10,
-                        cacheNodeIds=True, **params)
+                        cacheNodeIds=True, maxMemoryInMB=NODE_MEMORY_MB, **params)
     return Pipeline(stages=[assembler(features), gbt])
 
 
