@@ -1,4 +1,4 @@
-"""Curves, areas, sweeps and picks on the ten-row fixture and edge cases."""
+"""Curves, areas, sweeps and picks on ten hand-scored rows and edge cases."""
 
 import pytest
 from pyspark.sql import functions as F

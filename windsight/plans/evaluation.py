@@ -125,8 +125,10 @@ def alert_threshold_policy(spark: SparkSession, data_dir: str, policy: str = "be
 
 def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     s = classifier_scores(spark, data_dir, reused=True)
-    sweep = sweeps.probability_sweep(s)
-    return leaderboards.classifier_leaderboard(s, sweep, curves.ranking_areas(s))
+    # the sweep (19 rows per model) and the areas are read several times
+    sweep = sweeps.probability_sweep(s).persist(StorageLevel.MEMORY_AND_DISK)
+    areas = curves.ranking_areas(s).persist(StorageLevel.MEMORY_AND_DISK)
+    return leaderboards.classifier_leaderboard(s, sweep, areas)
 
 
 def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
