@@ -9,10 +9,12 @@ are the current score of each (model, reading) with the reading's 0/1 label
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsight.operators import curves, leaderboards, sweeps, thresholds
+from windsight.operators.alerts import apply_thresholds
+from windsight.operators.approximate import binned_roc_auc
 from windsight.operators.scores import (CLASSIFIERS, latest_scores, minmax_rescale,
                                         reading_labels, wide_scores)
 from windsight.sources.tables import read_model_scores, read_readings
@@ -148,7 +150,6 @@ def top50_anomalies(spark: SparkSession, data_dir: str, k: int = 50) -> DataFram
     ships at most k rows per model to the final ranking.
     """
     s = detector_scores(spark, data_dir, extra=("Turbine_ID",))
-    from pyspark.sql import Window
     w = Window.partitionBy("model").orderBy(F.col("score").desc(), F.col("reading_id"))
     top = s.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.select("model", F.col("rank").cast("int"), F.col("reading_id").alias("row_index"),
@@ -171,7 +172,6 @@ def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    from windsight.operators.alerts import apply_thresholds
     s = scored(spark, data_dir, reused=True)
     best = thresholds.best_f1(model_sweeps(spark, data_dir)).select("model", "threshold")
     return apply_thresholds(s, best).select("model", "reading_id", "score", "label",
@@ -179,5 +179,4 @@ def apply_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 4096) -> DataFrame:
-    from windsight.operators.approximate import binned_roc_auc
     return binned_roc_auc(scored(spark, data_dir), bins)

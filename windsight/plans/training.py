@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsight.operators import alerts as alert_ops
@@ -280,7 +280,6 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str,
     _export_summary(picks_ops.threshold_summary(sweep), f"{out_dir}/top_thresholds_anomaly")
     write_result(leaderboards.detector_leaderboard(sweep, curves.ranking_areas(long)),
                  f"{out_dir}/anomaly_results", True)
-    from pyspark.sql import Window
     rank = Window.partitionBy("model").orderBy(F.col("score").desc(), "reading_id")
     top = long.join(wide.select("reading_id", "Turbine_ID"), "reading_id") \
         .withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= 50)

@@ -20,9 +20,11 @@ from pyspark.sql.types import _parse_datatype_string
 from windsight.functions.features import numeric_features
 from windsight.functions.text import DEFAULT_SITE_NAME, alert_message, format_generated_at
 from windsight.operators import alerts as alert_ops
-from windsight.operators import classifiers
+from windsight.operators import classifiers, sweeps
+from windsight.operators import thresholds as picks
 from windsight.operators.prepare import label_and_flag
 from windsight.operators.scores import CLASSIFIERS, is_finite, reading_labels
+from windsight.plans import training
 from windsight.session import new_run_folder
 from windsight.sources.tables import read_readings
 from windsight.streaming.common import (event_time, latest_per_key, read_batches, run_available,
@@ -140,8 +142,6 @@ def stream_score_readings(spark: SparkSession, data_dir: str, rf_threshold: floa
     """Score the readings stream with the classifiers fitted on this input;
     thresholds default to each model's best-F1 threshold on its held-out
     probabilities."""
-    from windsight.plans import training
-    from windsight.operators import sweeps, thresholds as picks
     p = training.prepared(spark, data_dir)
     forest, boosting = training.fitted_forest(spark, p), training.fitted_boosting(spark, p)
     if rf_threshold is None or gbdt_threshold is None:
