@@ -35,3 +35,20 @@ def test_approximate_alerting_turbines_track_the_exact_count(spark, sf001):
             assert approx[site]["alerted"] == 0.0
         else:
             assert abs(approx[site]["alerted"] - row["alerted"]) <= 0.05 * row["alerted"]
+
+
+def test_combined_alerts_are_exactly_the_union_of_model_alerts(spark, sf001):
+    per_model = alerting.model_alerts(spark, sf001).toPandas()
+    combined = alerting.combined_alerts(spark, sf001).toPandas()
+    scored = alerting.classifier_scored(spark, sf001).toPandas()
+    both = set(scored.groupby("reading_id").filter(lambda g: g["model"].nunique() == 2)["reading_id"])
+    either = set(per_model["reading_id"]) & both
+    assert set(combined["row_index"]) == either and combined["row_index"].is_unique
+
+
+def test_recall_never_rises_with_the_threshold(spark, sf001):
+    from windsight.plans import evaluation
+    sweep = evaluation.model_sweeps(spark, sf001).toPandas()
+    for _, grp in sweep.groupby("model"):
+        recall = grp.sort_values("grid_index")["recall"].tolist()
+        assert all(a >= b for a, b in zip(recall, recall[1:]))
