@@ -67,7 +67,7 @@ def boosted_trees(features: list[str], preset: str = "shallow", seed: int = SEED
     params = dict(BOOSTING_PRESETS[preset], **overrides)
     gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", lossType="logistic",
                         maxBins=FOREST_BINS, seed=seed, checkpointInterval=10,
-                        cacheNodeIds=True, maxMemoryInMB=NODE_MEMORY_MB, **params)
+                        cacheNodeIds=False, maxMemoryInMB=NODE_MEMORY_MB, **params)
     return Pipeline(stages=[assembler(features), gbt])
 
 
