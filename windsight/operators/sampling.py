@@ -140,16 +140,17 @@ def _block_top_k(features: list[str], k: int):
         d2 = _squared_distances(q, t)
         d2[qid[:, None] == tid[None, :]] = np.inf
         kk = min(k, t.shape[0])
-        # order by (distance, neighbour id): sort ids first, then a stable sort
-        order_t = np.argsort(tid, kind="stable")
-        d2s = d2[:, order_t]
-        idx = np.argsort(d2s, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(q.shape[0]), kk)
-        cols = idx.ravel()
-        dist = d2s[rows, cols]
-        keep = np.isfinite(dist)
-        return pd.DataFrame({"reading_id": qid[rows][keep],
-                             "neighbor_id": tid[order_t][cols][keep],
+        # keep every target within the k-th smallest distance (ties included),
+        # then order only those by (distance, neighbour id)
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
+        rows, cols = np.nonzero((d2 <= kth) & np.isfinite(d2))
+        dist = d2[rows, cols]
+        order = np.lexsort((tid[cols], dist, rows))
+        rows, cols, dist = rows[order], cols[order], dist[order]
+        first = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(len(rows)) - first) < kk
+        return pd.DataFrame({"reading_id": qid[rows[keep]],
+                             "neighbor_id": tid[cols[keep]],
                              "distance": np.sqrt(dist[keep])})
     return run
 
