@@ -48,22 +48,27 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that modelling must reject, with the offending features named in file order."""
     return prepare.quarantine_list(read_readings(spark, data_dir))
 
 
 def sensor_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, NaN and infinite counts and the finite range of every feature, checked before training."""
     return prepare.sensor_profile(read_readings(spark, data_dir))
 
 
 def numeric_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features the readings schema yields, in file order, with their source types."""
     return prepare.feature_table(read_readings(spark, data_dir))
 
 
 def row_index_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable, dense 0-based number for every distinct reading in (ts, reading_id) order."""
     return prepare.row_index(read_readings(spark, data_dir))
 
 
 def attach_turbine_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry and farm attributes for every distinct reading, matched on the normalised asset key."""
     readings = one_per_reading(read_readings(spark, data_dir).select("reading_id", "Turbine_ID"))
     out = registry.attach_registry(readings, read_turbines(spark, data_dir),
                                    read_sites(spark, data_dir))
@@ -71,17 +76,20 @@ def attach_turbine_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turbine_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance label rate per turbine over distinct readings, to spot assets needing attention."""
     labelled = reading_labels(read_readings(spark, data_dir), extra=("Turbine_ID",))
     return fleet.turbine_label_rates(labelled)
 
 
 def monthly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC and average precision of each model per calendar month, to watch for drift."""
     s = latest_scores(read_model_scores(spark, data_dir), read_readings(spark, data_dir),
                       extra=("ts",))
     return fleet.monthly_quality(s)
 
 
 def site_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC and average precision of each model per wind farm; unmatched readings form the null farm."""
     s = latest_scores(read_model_scores(spark, data_dir), read_readings(spark, data_dir),
                       extra=("Turbine_ID",))
     withsite = registry.attach_registry(s, read_turbines(spark, data_dir),

@@ -31,10 +31,12 @@ def scored(spark: SparkSession, data_dir: str, models=None, exclude_models=None,
 
 
 def classifier_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFrame:
+    """Current scores of the two classifiers."""
     return scored(spark, data_dir, models=CLASSIFIERS, extra=extra, reused=reused)
 
 
 def detector_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFrame:
+    """Current scores of every model other than the two classifiers (the anomaly detectors)."""
     return scored(spark, data_dir, exclude_models=CLASSIFIERS, extra=extra, reused=reused)
 
 
@@ -56,42 +58,51 @@ def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve per model, ties counted half, with class totals."""
     return curves.ranking_areas(scored(spark, data_dir)).select(
         "model", "positives", "negatives", "roc_auc")
 
 
 def average_precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision per model (the step-wise precision-recall area, exported as pr_auc)."""
     return curves.ranking_areas(scored(spark, data_dir)).select("model", "positives", "pr_auc")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False and true positive rates at every distinct score of every model, plus the origin."""
     return curves.roc_points(scored(spark, data_dir))
 
 
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every distinct score of every model, plus the end point."""
     return curves.pr_points(scored(spark, data_dir))
 
 
 def probability_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each classifier at the 19 probability thresholds."""
     return sweeps.probability_sweep(classifier_scores(spark, data_dir))
 
 
 def percentile_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's 31 thresholds, evenly spaced between its exact 5th and 95th percentiles."""
     grids = sweeps.percentile_grids(detector_scores(spark, data_dir))
     return sweeps.percentile_grid_points(grids)
 
 
 def approx_percentile_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector grid from approximate percentiles, for score sets too large to sort."""
     grids = sweeps.percentile_grids(detector_scores(spark, data_dir), approximate=True)
     return sweeps.percentile_grid_points(grids)
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each detector at its 31 grid thresholds."""
     return sweeps.score_sweep(detector_scores(spark, data_dir))
 
 
 def classification_metrics_at_threshold(spark: SparkSession, data_dir: str,
                                         threshold: float = 0.5) -> DataFrame:
+    """Confusion counts, the four threshold metrics and both areas of every model at one threshold."""
     s = scored(spark, data_dir, reused=True)
     conf = sweeps.confusion_at_threshold(s, threshold)
     areas = curves.ranking_areas(s).select("model", "roc_auc", "pr_auc")
@@ -99,33 +110,40 @@ def classification_metrics_at_threshold(spark: SparkSession, data_dir: str,
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each model's scores in 40 equal-width bins, empty bins included."""
     return sweeps.histogram(scored(spark, data_dir))
 
 
 def minmax_rescaled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores rescaled into [0, 1) by its own range (the fallback probability)."""
     return minmax_rescale(scored(spark, data_dir))
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's sweep threshold with the highest F1 (ties to the lowest threshold)."""
     return thresholds.best_f1(model_sweeps(spark, data_dir))
 
 
 def best_recall_at_min_precision(spark: SparkSession, data_dir: str,
                                  floor: float = 0.5) -> DataFrame:
+    """Each model's highest-recall sweep threshold among those meeting a precision floor."""
     return thresholds.floor_pick(model_sweeps(spark, data_dir), floor)
 
 
 def top_threshold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of operating points per model: best F1 and the picks at precision 0.3 and 0.5."""
     return thresholds.threshold_summary(model_sweeps(spark, data_dir))
 
 
 def alert_threshold_policy(spark: SparkSession, data_dir: str, policy: str = "best_f1",
                            min_precision: float = 0.5) -> DataFrame:
+    """Each classifier's alert threshold and policy tag under best-F1 or minimum precision."""
     sweep = sweeps.probability_sweep(classifier_scores(spark, data_dir))
     return thresholds.alert_thresholds(sweep, policy, min_precision)
 
 
 def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier at the 0.5 cutoff and at its best-F1 cutoff on six metrics, sorted by F1."""
     s = classifier_scores(spark, data_dir, reused=True)
     # the sweep (19 rows per model) and the areas are read several times
     sweep = sweeps.probability_sweep(s).persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,11 +152,13 @@ def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector at its best-F1 cutoff of the percentile sweep, with both areas, sorted by F1."""
     s = detector_scores(spark, data_dir, reused=True)
     return leaderboards.detector_leaderboard(sweeps.score_sweep(s), curves.ranking_areas(s))
 
 
 def report_leaderboards_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both leaderboards for the report, doubles rounded to four places, halves to even."""
     return leaderboards.rounded_report(classifier_leaderboard(spark, data_dir),
                                        detector_leaderboard(spark, data_dir))
 
@@ -157,6 +177,7 @@ def top50_anomalies(spark: SparkSession, data_dir: str, k: int = 50) -> DataFram
 
 
 def anomaly_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading scored by a detector, both detector scores side by side, by isolation score."""
     s = scored(spark, data_dir, models=("IsolationForest", "OneClassSVM"), extra=("Turbine_ID",))
     wide = wide_scores(s, ("IsolationForest", "OneClassSVM"), extra=("Turbine_ID",))
     return wide.select(F.col("reading_id").alias("row_index"), F.col("label").alias("true_label"),
@@ -165,6 +186,7 @@ def anomaly_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scored reading with one score column per model, for side-by-side comparison."""
     models = ("RandomForest", "GBDT", "IsolationForest", "OneClassSVM")
     s = scored(spark, data_dir, models=models)
     return wide_scores(s, models).select("reading_id", "label", "prob_rf", "prob_gbdt",
@@ -172,6 +194,7 @@ def align_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored reading marked predicted or not at its model's best-F1 threshold."""
     s = scored(spark, data_dir, reused=True)
     best = thresholds.best_f1(model_sweeps(spark, data_dir)).select("model", "threshold")
     return apply_thresholds(s, best).select("model", "reading_id", "score", "label",
@@ -179,4 +202,5 @@ def apply_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 4096) -> DataFrame:
+    """ROC AUC per model from equal-depth score bins: no sort, within 1% of the exact area."""
     return binned_roc_auc(scored(spark, data_dir), bins)

@@ -47,6 +47,7 @@ def _key(spark: SparkSession, data_dir: str, *params) -> tuple:
 
 
 def usable_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
+    """Curated readings with no bad feature, and the feature names."""
     readings = read_readings(spark, data_dir)
     features = prepare.feature_columns(readings)
     return prepare.usable(readings, keep=("Turbine_ID",)), features
@@ -66,10 +67,12 @@ def prepared(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE,
 
 
 def train_rows(p: Prepared) -> DataFrame:
+    """Rows of the training split."""
     return p.split.filter(F.col("split") == "train")
 
 
 def test_rows(p: Prepared) -> DataFrame:
+    """Rows of the held-out split."""
     return p.split.filter(F.col("split") == "test")
 
 
@@ -83,6 +86,7 @@ def resampled(spark: SparkSession, p: Prepared, k: int = K_NEIGHBORS, seed: int
 
 
 def fitted_forest(spark: SparkSession, p: Prepared, trees: int = classifiers.FOREST_TREES):
+    """The random forest fitted on training plus SMOTE rows (fitted once per input)."""
     name = ("forest", trees)
     if name not in p.models:
         train = resampled(spark, p)
@@ -92,6 +96,7 @@ def fitted_forest(spark: SparkSession, p: Prepared, trees: int = classifiers.FOR
 
 
 def fitted_boosting(spark: SparkSession, p: Prepared, preset: str = "shallow"):
+    """Boosted trees fitted on training plus SMOTE rows with a preset (fitted once per input)."""
     name = ("boosting", preset)
     if name not in p.models:
         train = resampled(spark, p)
@@ -106,6 +111,7 @@ def healthy_train(p: Prepared) -> DataFrame:
 
 
 def fitted_isolation_forest(spark: SparkSession, p: Prepared, trees: int = 300):
+    """The isolation forest fitted on healthy training rows (fitted once per input)."""
     name = ("isolation_forest", trees)
     if name not in p.models:
         p.models[name] = fit_isolation_forest(healthy_train(p), p.features, trees=trees, seed=SEED)
@@ -114,6 +120,7 @@ def fitted_isolation_forest(spark: SparkSession, p: Prepared, trees: int = 300):
 
 def fitted_one_class_svm(spark: SparkSession, p: Prepared,
                          contamination: float = CONTAMINATION):
+    """The one-class SVM fitted on healthy training rows (fitted once per input)."""
     name = ("one_class_svm", contamination)
     if name not in p.models:
         p.models[name] = fit_one_class_svm(healthy_train(p), p.features, contamination,
@@ -124,31 +131,37 @@ def fitted_one_class_svm(spark: SparkSession, p: Prepared,
 # Jobs of (spark, data_dir) -------------------------------------------------
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable reading assigned to train or test, exact test counts per class."""
     return prepared(spark, data_dir).split.select("reading_id", "label", "split")
 
 
 def label_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per class in the full, train, test and resampled sets."""
     return sampling.split_label_counts(prepared(spark, data_dir).split)
 
 
 def minority_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five exact nearest minority readings of every minority reading."""
     usable, features = usable_readings(spark, data_dir)
     minority = usable.filter(F.col("label") == 1)
     return sampling.nearest_neighbors(minority, features, K_NEIGHBORS)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five nearest minority neighbours (random-projection hashing), linear cost."""
     usable, features = usable_readings(spark, data_dir)
     minority = usable.filter(F.col("label") == 1)
     return sampling.lsh_neighbors(minority, features, K_NEIGHBORS)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows plus synthetic minority rows until both classes have the majority's count."""
     p = prepared(spark, data_dir)
     return resampled(spark, p).select("reading_id", "is_synthetic", "label", *p.features)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out readings with the forest's maintenance probability."""
     p = prepared(spark, data_dir)
     model = fitted_forest(spark, p)
     scored = classifiers.positive_probability(model, test_rows(p), "prob_rf")
@@ -156,6 +169,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_trees_scores(spark: SparkSession, data_dir: str, preset: str = "shallow") -> DataFrame:
+    """Held-out readings with the boosted trees' maintenance probability."""
     p = prepared(spark, data_dir)
     model = fitted_boosting(spark, p, preset)
     scored = classifiers.positive_probability(model, test_rows(p), "prob_gbdt")
@@ -163,6 +177,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str, preset: str = "shal
 
 
 def feature_importance_top15(spark: SparkSession, data_dir: str, top_k: int = 15) -> DataFrame:
+    """The top sensors of each fitted classifier by impurity importance."""
     p = prepared(spark, data_dir)
     rf = classifiers.importances(fitted_forest(spark, p), p.features, "RandomForest", spark, top_k)
     gb = classifiers.importances(fitted_boosting(spark, p), p.features, "GBDT", spark, top_k)
@@ -170,6 +185,7 @@ def feature_importance_top15(spark: SparkSession, data_dir: str, top_k: int = 15
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out readings with their isolation-forest anomaly score."""
     p = prepared(spark, data_dir)
     model = fitted_isolation_forest(spark, p)
     rows = test_rows(p).select("reading_id", "label", *p.features)
@@ -178,11 +194,13 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_class_svm_parameters(spark: SparkSession, data_dir: str,
                              contamination: float = CONTAMINATION) -> DataFrame:
+    """Kernel width and outlier share of the one-class boundary for the healthy readings."""
     usable, features = usable_readings(spark, data_dir)
     return kernel_parameters(usable.filter(F.col("label") == 0), features, contamination)
 
 
 def one_class_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out readings with their one-class SVM score (positive outside the boundary)."""
     p = prepared(spark, data_dir)
     model = fitted_one_class_svm(spark, p)
     rows = test_rows(p).select("reading_id", "label", *p.features)

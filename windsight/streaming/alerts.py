@@ -60,6 +60,7 @@ def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def threshold_alert_table(spark: SparkSession, data_dir: str, out_dir: str,
                           thresholds: dict) -> DataFrame:
+    """The current alerts of the score log: latest usable score per pair at or above its threshold."""
     scores = current_scores(spark, out_dir)
     limits = spark.createDataFrame([(m, float(t)) for m, t in thresholds.items()],
                                    "model string, threshold double")
@@ -71,6 +72,7 @@ def threshold_alert_table(spark: SparkSession, data_dir: str, out_dir: str,
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, thresholds: dict | None = None,
                             out_dir: str | None = None) -> DataFrame:
+    """Stream the scoring log and return the current per-(model, reading) alert table."""
     thresholds = thresholds or DEFAULT_THRESHOLDS
     out_dir = out_dir or new_run_folder(spark, "stream-threshold-alerts")
     score_log_stream(spark, data_dir, list(thresholds), out_dir, f"{out_dir}/_checkpoint")
@@ -79,6 +81,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, thresholds: dict
 
 def message_table(spark: SparkSession, data_dir: str, out_dir: str, rf_threshold: float,
                   gbdt_threshold: float, site_name: str, generated_at: str) -> DataFrame:
+    """Messages for readings whose current classifier scores reach either fixed threshold."""
     scores = current_scores(spark, out_dir)
     wide = scores.groupBy("reading_id").agg(
         F.max(F.when(F.col("model") == "RandomForest", F.col("score"))).alias("prob_rf"),
@@ -98,6 +101,7 @@ def _messages_with_ids(alerts: DataFrame, generated_at: str, site_name: str) ->
 def stream_alert_messages(spark: SparkSession, data_dir: str, rf_threshold: float = 0.5,
                           gbdt_threshold: float = 0.5, site_name: str = DEFAULT_SITE_NAME,
                           generated_at=None, out_dir: str | None = None) -> DataFrame:
+    """Stream the scoring log and return one ready-to-send message per alerting reading."""
     out_dir = out_dir or new_run_folder(spark, "stream-alert-messages")
     score_log_stream(spark, data_dir, CLASSIFIERS, out_dir, f"{out_dir}/_checkpoint")
     return message_table(spark, data_dir, out_dir, rf_threshold, gbdt_threshold, site_name,
@@ -132,6 +136,7 @@ ALERT_SCHEMA = ("row_index bigint, true_label int, prob_rf double, prob_gbdt dou
 
 
 def alert_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Alert rows appended by the scoring stream so far."""
     rows = read_batches(spark, f"{out_dir}/alerts", _parse_datatype_string(ALERT_SCHEMA))
     return rows.drop("batch_id")
 

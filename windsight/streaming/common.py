@@ -85,4 +85,5 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 
 def persisted(df: DataFrame) -> DataFrame:
+    """Keep a micro-batch for its several writes."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

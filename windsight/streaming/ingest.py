@@ -71,6 +71,7 @@ def ingested_table(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Stream the readings table into curated and quarantine tables; return the result."""
     out_dir = out_dir or new_run_folder(spark, "stream-ingest")
     ingest_stream(spark, data_dir, out_dir, f"{out_dir}/_checkpoint")
     schema = label_and_flag(spark.read.parquet(f"{data_dir}/readings.parquet"),
@@ -116,12 +117,14 @@ def hourly_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint:
 
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current hourly counts: the latest logged update of each (turbine, hour)."""
     updates = read_batches(spark, f"{out_dir}/updates", _parse_datatype_string(HOURLY_SCHEMA))
     return latest_per_key(updates, ["turbine", "hour"], ["batch_id"]).drop("batch_id")
 
 
 def stream_hourly_turbine_counts(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
+    """Stream readings into hourly per-turbine counts and return the current table."""
     out_dir = out_dir or new_run_folder(spark, "stream-hourly")
     hourly_stream(spark, data_dir, out_dir, f"{out_dir}/_checkpoint")
     return hourly_table(spark, out_dir)
