@@ -108,4 +108,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words("windows").alias("n_repeat_words"), "score")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LOWEST_SCORE))
+    # A row number that is never negative keeps a filter on the verdict above
+    # the counts; pushed below them, it would compute them anew for each use.
+    judged = (F.col("score") >= LOWEST_SCORE) & (F.monotonically_increasing_id() >= 0)
+    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & judged)
