@@ -196,7 +196,8 @@ def jaccard_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     dealt = (near.join(sizes, "label").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.col("member").alias("doc_id"), F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    members = docs.join(dealt, "doc_id").repartition("block").sortWithinPartitions("block")
+    # Both sides grow with the corpus, so neither is ever sent whole to every task.
+    members = docs.join(dealt.hint("merge"), "doc_id").repartition("block").sortWithinPartitions("block")
     linked = connected_groups(_linked_in_blocks(members, shingle, percent))
 
     labels = classes.join(linked.withColumnRenamed("member", "head"), "head", "left").select(
