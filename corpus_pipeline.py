@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsight.llm import decontaminate, jaccard_join, jobs, packing, quality_rules, suffix_dedup, token_counts
+from windsight.llm import dac_tokens, decontaminate, jaccard_join, jobs, packing, quality_rules, suffix_dedup
+from windsight.llm.groups import written
 from windsight.llm.text_blocks import read_text_table
 from windsight.session import new_run_folder
 
@@ -22,27 +23,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     groups = jaccard_join.jaccard_groups(docs)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("component_id != doc_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 or more words that an earlier document or place has."""
     cut = suffix_dedup.without_repeats(suffix_dedup.passage_texts(docs))
     others = docs.drop("text", "n_chars")
-    return cut.join(others, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cut.hint("merge").join(others, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     benchmark = read_text_table(spark, data_dir, "benchmark", "item_id", "text")
     leaks = decontaminate.contaminated_words(docs, benchmark).where("size(items) > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deal the documents into training batches of about equal length."""
-    model = token_counts.read_model(jobs.tokenizer_file(jobs.PIECE_MODEL))
-    return packing.pack_documents(token_counts.token_counts(docs, model, jobs.CONTEXT_TOKENS, keep_steps=False))
+    return packing.pack_documents(written(dac_tokens.token_lengths(docs, jobs.word_tokenizer()), "token-lengths"))
 
 
 STAGES = [

@@ -136,6 +136,24 @@ class WordEncoder:
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
+def _encoder(tokenizer: str) -> WordEncoder:
+    """The worker's own encoder for this tokenizer."""
+    key = hash(tokenizer)
+    return _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(tokenizer))
+
+
+def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every whole text, without an end id; null and empty texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def rows(batch: pa.RecordBatch) -> dict:
+        encoder = _encoder(shared.value)
+        sizes = [len(encoder.encode(t or "")) // 4 for t in batch.column("text").to_pylist()]
+        return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64())}
+
+    return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), rows, "doc_id long, n_tokens long")
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Encode every whole text, append ``end_id`` and write segments to the new folder ``path``.
 
@@ -147,8 +165,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(shared.value))
+        encoder = _encoder(shared.value)
         end, doc_ids, codes, size, number = struct.pack("<I", end_id), [], [], 0, 0
 
         def segment() -> pa.RecordBatch:

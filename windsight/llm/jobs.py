@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, packing, quality_rules, suffix_dedup, token_counts,
                            url_rules)
+from windsight.llm.groups import written
 from windsight.llm.text_blocks import read_text_table
 from windsight.session import new_run_folder
 
@@ -28,6 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def word_tokenizer() -> str:
+    with open(tokenizer_file(WORD_MODEL), encoding="utf-8") as file:
+        return file.read()
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents", "doc_id", "text")
 
@@ -57,8 +63,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as directly addressable token ids, and check what the files hold."""
     path = new_run_folder(spark, "token-ids")
-    with open(tokenizer_file(WORD_MODEL), encoding="utf-8") as file:
-        dac_tokens.write_tokens(documents(spark, data_dir), file.read(), WORD_END_ID, path)
+    dac_tokens.write_tokens(documents(spark, data_dir), word_tokenizer(), WORD_END_ID, path)
     return dac_tokens.read_documents(spark, path)
 
 
@@ -84,7 +89,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length bucket and training batch of every document."""
-    return packing.pack_documents(document_token_counts(spark, data_dir))
+    return packing.pack_documents(written(dac_tokens.token_lengths(documents(spark, data_dir), word_tokenizer()), "token-lengths"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

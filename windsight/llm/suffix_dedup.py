@@ -155,7 +155,7 @@ def passage_texts(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFram
         return {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "n_words": pa.array(counts, pa.int64()),
                 "removed": pa.array(masks, pa.binary())}
 
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(repeats, "doc_id", "left")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(repeats.hint("merge"), "doc_id", "left")
     return map_batches(texts, rows, "doc_id long, text string, n_words long, removed binary")
 
 
