@@ -32,7 +32,7 @@ SEGMENT_IDS = 1 << 20
 #: Documents per written file, on average.
 FILE_DOCS = 20_000
 #: Words that a worker remembers before it starts over.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 SEGMENT_SCHEMA = "file int, segment int, first_doc long, n_ids long, doc_ids binary, ends binary, codes binary"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from windsight.session import ship_package
 
 #: Distinct words whose hashes a Python worker remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

@@ -21,7 +21,7 @@ from windsight.llm.text_blocks import map_batches
 
 SPACE = "▁"
 #: Entries that a worker remembers per table before it starts over.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 class PrefixCounter:
