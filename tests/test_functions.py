@@ -65,7 +65,7 @@ def test_message_keeps_text_and_fills_missing(spark):
     assert "Triggered by model model(s)." in got[1]
 
 
-def holdout_quotas_share_by_largest_remainder():
+def test_holdout_quotas_share_by_largest_remainder():
     assert holdout_quotas({0: 9199, 1: 801}, 0.2) == {0: 1840, 1: 160}
     q = holdout_quotas({0: 7, 1: 5}, 0.5)
     assert sum(q.values()) == 6 and q == {0: 3, 1: 3} or q == {0: 4, 1: 2}

@@ -25,7 +25,7 @@ COMBINED_COLUMNS = ("row_index", "true_label", "prob_rf", "prob_gbdt", "rf_trigg
 def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each scored row with its model's threshold and ``predicted`` =
     score >= threshold.  ``thresholds`` has one row per model."""
-    out = scored.join(thresholds.select("model", "threshold"), "model")
+    out = scored.join(F.broadcast(thresholds.select("model", "threshold")), "model")
     return out.withColumn("predicted", (F.col("score") >= F.col("threshold")).cast("int"))
 
 

@@ -26,7 +26,7 @@ def binned_roc_auc(scored: DataFrame, bins: int = DEFAULT_BINS, accuracy: int =
     bounds = scored.groupBy(*keys).agg(
         F.array_sort(F.array_distinct(F.percentile_approx("score", probs, accuracy)))
         .alias("_bounds"))
-    placed = scored.select(*keys, "score", "label").join(bounds, keys)
+    placed = scored.select(*keys, "score", "label").join(F.broadcast(bounds), keys)
     placed = count_at_or_below(placed, F.col("_bounds"), bins - 1, F.col("score"), "_bin")
     counts = placed.groupBy(*keys, "_bin").agg(
         F.sum("label").cast("long").alias("pos"),

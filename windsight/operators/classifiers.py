@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 FEATURES_COL = "_features"
 FOREST_TREES = 400
-FOREST_DEPTH = 12       # MLlib grows the forest on the driver; 2^12 leaves per tree at most
+FOREST_DEPTH = 16
+#: Labelled rows that a classifier is fitted on at most, those with the lowest
+#: key hash.  It bounds the trees, which are grown on the driver.
+FIT_ROWS = 2_000_000
+#: Rows of one partition; the layout follows the data, not the cluster.
+PARTITION_ROWS = 20_000
 FOREST_BINS = 128
 # Memory per executor for split statistics: more nodes are split per pass
 # over the data (1 GB took a 400-tree forest from ~90 s to ~55 s at sf0.01).
@@ -39,7 +44,7 @@ BOOSTING_PRESETS = {
 def stable_layout(rows: DataFrame, key_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Hash-partition and sort rows by ``key_cols`` so seeded sampling sees
     the same rows in the same places on every run."""
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(1, -(-rows.count() // PARTITION_ROWS))
     return rows.repartition(n, *key_cols).sortWithinPartitions(*key_cols)
 
 
@@ -73,7 +78,10 @@ def boosted_trees(features: list[str], preset: str = "shallow", seed: int = SEED
 
 def fit(pipeline: Pipeline, train: DataFrame, key_cols: list[str]) -> PipelineModel:
     """Fit on a stable, persisted layout of the training rows."""
-    laid = stable_layout(train, key_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    n = train.count()
+    if n > FIT_ROWS:
+        train = train.filter(F.pmod(F.xxhash64(*key_cols), F.lit(n)) < FIT_ROWS)
+    laid = stable_layout(train, key_cols, -(-min(n, FIT_ROWS) // PARTITION_ROWS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(laid)
     finally:

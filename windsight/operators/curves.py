@@ -14,10 +14,10 @@ ever sorted inside a single task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windsight.session import written
 from windsight.operators.ordered import DEFAULT_ROWS_PER_RANGE, null_safe_join, running_totals
 
 
@@ -31,7 +31,7 @@ def score_counts(scored: DataFrame, keys=("model",)) -> DataFrame:
 def curve_base(scored: DataFrame, keys=("model",),
                rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """(keys, score, pos, neg, tp, fp) with tp/fp counting rows scored >= score."""
-    counts = score_counts(scored, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = written(score_counts(scored, keys), "score-counts")
     cum = running_totals(counts, list(keys), ["score"], ["pos", "neg"], descending=True,
                          rows_per_range=rows_per_range)
     return cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")

@@ -37,7 +37,10 @@ from windsight.operators.sampling import draw_key
 DEFAULT_LANDMARKS = 256
 DEFAULT_CONTAMINATION = 0.05
 NU_MIN, NU_MAX = 0.01, 0.49
+#: The hinge is smoothed over this width at first, then over the spread of the
+#: fitted decision values, which tells how finely they must be told apart.
 SMOOTHING = 0.05
+SPREAD_SHARE = 0.25
 
 
 def clamp_nu(contamination: float) -> float:
@@ -173,7 +176,7 @@ def fit_one_class_svm(rows: DataFrame, features: list[str],
     r = projection.shape[1]
     shared = spark.sparkContext.broadcast((marks, projection, gamma))
 
-    def partial_sums(theta: np.ndarray) -> tuple[float, np.ndarray]:
+    def partial_sums(theta: np.ndarray, width: float) -> tuple[float, np.ndarray]:
         weights = spark.sparkContext.broadcast(theta)
 
         def run(batches):
@@ -185,35 +188,38 @@ def fit_one_class_svm(rows: DataFrame, features: list[str],
                 if pdf.empty:
                     continue
                 z = nystrom_features(pdf[features].to_numpy(dtype="float64"), mk, proj, gm)
-                val, der = _smoothed_hinge(rho - z @ w, SMOOTHING)
+                val, der = _smoothed_hinge(rho - z @ w, width)
                 loss += float(val.sum())
                 grad_w -= der @ z
                 grad_rho += float(der.sum())
-            yield pd.DataFrame({"loss": [loss], "grad": [grad_w.tolist()], "grad_rho": [grad_rho]})
+            yield pd.DataFrame({"place": np.arange(r + 2), "part": [*grad_w, grad_rho, loss]})
 
-        parts = base.mapInPandas(run, "loss double, grad array<double>, grad_rho double").collect()
+        # Executors add up each place, so the driver gets one vector however many partitions there are.
+        sums = dict(base.mapInPandas(run, "place int, part double").groupBy("place").agg(F.sum("part")).collect())
         weights.unpersist()
-        loss = sum(p["loss"] for p in parts)
-        gw = np.sum([np.asarray(p["grad"]) for p in parts], axis=0) if parts else np.zeros(r)
-        gr = sum(p["grad_rho"] for p in parts)
+        gw, gr, loss = np.array([sums.get(i, 0.0) for i in range(r)]), sums.get(r, 0.0), sums.get(r + 1, 0.0)
         scale = 1.0 / (nu * n)
         w, rho = theta[:-1], theta[-1]
         value = 0.5 * w @ w - rho + scale * loss
         grad = np.concatenate([w + scale * gw, [-1.0 + scale * gr]])
         return value, grad
 
-    theta = _lbfgs(partial_sums, np.concatenate([np.full(r, 1.0 / np.sqrt(r)), [0.0]]),
-                   iterations=iterations)
-    w = theta[:-1]
-    wshared = spark.sparkContext.broadcast(w)
+    def decisions(w: np.ndarray) -> DataFrame:
+        def project(batches):
+            mk, proj, gm = shared.value
+            for pdf in batches:
+                z = nystrom_features(pdf[features].to_numpy(dtype="float64"), mk, proj, gm)
+                yield pd.DataFrame({"_s": z @ w if len(pdf) else np.zeros(0)})
 
-    def project(batches):
-        mk, proj, gm = shared.value
-        for pdf in batches:
-            z = nystrom_features(pdf[features].to_numpy(dtype="float64"), mk, proj, gm)
-            yield pd.DataFrame({"_s": z @ wshared.value if len(pdf) else np.zeros(0)})
+        return base.mapInPandas(project, "_s double")
 
-    s = base.mapInPandas(project, "_s double")
+    theta, width = np.concatenate([np.full(r, 1.0 / np.sqrt(r)), [0.0]]), SMOOTHING
+    for _ in range(2):
+        theta = _lbfgs(lambda x, width=width: partial_sums(x, width), theta, iterations=iterations)
+        spread = decisions(theta[:-1]).agg(F.stddev_pop("_s")).first()[0]
+        width = min(width, SPREAD_SHARE * spread) or width
+    w = theta[:-1]
+    s = decisions(w)
     rho = float(s.agg(F.percentile_approx("_s", nu, 100000)).first()[0])
     base.unpersist()
     return OneClassSVMModel(landmarks=marks, projection=projection, gamma=gamma, weights=w,

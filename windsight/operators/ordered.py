@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from windsight.functions.times import wall_micros
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET_COL = "_range"
@@ -59,13 +61,9 @@ def _orderable(df: DataFrame, name: str, descending: bool) -> Column:
     elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
         out = col.cast("double")
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        if descending:
-            raise ValueError("descending order is supported for numeric columns only")
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        out = wall_micros(col) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(col)
     elif isinstance(dtype, T.DateType):
-        if descending:
-            raise ValueError("descending order is supported for numeric columns only")
-        return F.date_format(col, "yyyy-MM-dd")
+        out = F.unix_date(col).cast("long")
     elif isinstance(dtype, T.BooleanType):
         out = col.cast("int").cast("long")
     else:

@@ -12,11 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windsight.session import ship_package
+from windsight.session import ship_package, written
 from windsight.operators.ordered import dense_index
 
 DRAW_BITS = 16          # hash prefix buckets used to find each class's quota
@@ -39,6 +38,8 @@ def holdout_quotas(class_counts: dict, test_size: float) -> dict:
     n = sum(class_counts.values())
     if n == 0:
         raise ValueError("no rows to split")
+    if len(class_counts) < 2:
+        raise ValueError(f"only class {next(iter(class_counts))} has rows; cannot stratify")
     small = [c for c, k in class_counts.items() if k < 2]
     if small:
         raise ValueError(f"class(es) {small} have fewer than 2 rows; cannot stratify")
@@ -70,9 +71,8 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     """
     counts = class_counts(df, label)
     quotas = holdout_quotas(counts, test_size)
-    keyed = (df.withColumn("_draw", draw_key(F.col(id_col), seed, "split"))
-             .withColumn("_bucket", F.shiftright("_draw", 64 - DRAW_BITS) + F.lit(1 << (DRAW_BITS - 1)))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    keyed = written(df.withColumn("_draw", draw_key(F.col(id_col), seed, "split"))
+             .withColumn("_bucket", F.shiftright("_draw", 64 - DRAW_BITS) + F.lit(1 << (DRAW_BITS - 1))), "split-draws")
     per_bucket = keyed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     quota_col = F.lit(None).cast("long")
@@ -273,7 +273,7 @@ def smote(train: DataFrame, features: list[str], k: int = 5, seed: int = 42,
                         F.col(label).cast("int").alias("label"),
                         *[F.col(c).cast("double").alias(c) for c in features])
     if deficit == 0:
-        return real
+        return real.withColumn("_synthetic_id", F.lit(None).cast("long"))
     minor = real.filter(F.col("label") == minority).select("reading_id", *features)
     if neighbors is None:
         neighbors = nearest_neighbors(minor, features, k)

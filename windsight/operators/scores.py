@@ -89,6 +89,6 @@ def wide_scores(scored: DataFrame, models=tuple(SCORE_COLUMNS), extra=()) -> Dat
 def minmax_rescale(scored: DataFrame) -> DataFrame:
     """(score - min) / (max - min + 1e-9) within each model; constant gives 0."""
     bounds = scored.groupBy("model").agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    out = scored.join(bounds, "model")
+    out = scored.join(F.broadcast(bounds), "model")  # one row a model
     scaled = (F.col("score") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1e-9))
     return out.select("model", "reading_id", "score", scaled.alias("scaled"))

@@ -11,10 +11,10 @@ give the confusion counts at every threshold.  A row fires at ``t`` when
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windsight.session import written
 from windsight.functions.grids import (PERCENTILE_GRID_HI, PERCENTILE_GRID_LO,
                                        PERCENTILE_GRID_POINTS, even_grid_column,
                                        probability_grid)
@@ -44,13 +44,15 @@ def sweep(scored: DataFrame, grids: DataFrame, keys=("model",),
     """Metrics at every grid point.
 
     ``grids`` has one row per group: (keys, grid array<double>, ascending).
+    Grids are sent to every task: there is one for each model (and site or
+    month), however many rows were scored.
     Output: (keys, grid_index, threshold, accuracy, precision, recall, f1),
     every grid point present for every group that has rows.
     """
     keys = list(keys)
     if length is None:
         length = int(grids.select(F.max(F.size("grid"))).first()[0] or 0)
-    placed = null_safe_join(scored.select(*keys, "score", "label"), grids, keys)
+    placed = null_safe_join(scored.select(*keys, "score", "label"), F.broadcast(grids), keys)
     placed = count_at_or_below(placed, F.col("grid"), length, F.col("score"), "_reached")
     counts = placed.groupBy(*keys, "_reached").agg(
         F.sum("label").cast("long").alias("_pos"), F.count(F.lit(1)).alias("_rows"))
@@ -93,8 +95,7 @@ def exact_percentiles(scored: DataFrame, probs, keys=("model",),
     then a filter on the rank interval ``[cum - cnt, cum)``.
     """
     keys = list(keys)
-    counts = (scored.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("cnt"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = written(scored.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("cnt")), "score-counts")
     cum = running_totals(counts, keys, ["score"], ["cnt"], rows_per_range=rows_per_range)
     sizes = counts.groupBy(*keys).agg(F.sum("cnt").alias("_n"))
     cum = null_safe_join(cum, sizes, keys)
@@ -190,7 +191,7 @@ def histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS, keys=("model",)) ->
     hi = F.when(same, F.col("_mx") + F.lit(0.5)).otherwise(F.col("_mx"))
     edges = rng.select(*keys, even_grid_column(lo, hi, bins + 1).alias("edges"))
     inner = F.slice("edges", 2, bins - 1)
-    placed = null_safe_join(scored.select(*keys, "score"), edges, keys)
+    placed = null_safe_join(scored.select(*keys, "score"), F.broadcast(edges), keys)
     placed = count_at_or_below(placed.withColumn("_inner", inner), F.col("_inner"), bins - 1,
                                F.col("score"), "bin")
     counts = placed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))

@@ -8,10 +8,10 @@ are the current score of each (model, reading) with the reading's 0/1 label
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windsight.session import written
 from windsight.operators import curves, leaderboards, sweeps, thresholds
 from windsight.operators.alerts import apply_thresholds
 from windsight.operators.approximate import binned_roc_auc
@@ -22,12 +22,12 @@ from windsight.sources.tables import read_model_scores, read_readings
 
 def scored(spark: SparkSession, data_dir: str, models=None, exclude_models=None,
            extra=(), reused: bool = False) -> DataFrame:
-    """Current scores with labels; ``reused`` persists them for jobs that
+    """Current scores with labels; ``reused`` writes them to a run table for jobs that
     read them several times (sweep, areas and metrics), so the scoring log
     is shuffled and joined once per job."""
     out = latest_scores(read_model_scores(spark, data_dir), read_readings(spark, data_dir),
                         models=models, exclude_models=exclude_models, extra=extra)
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if reused else out
+    return written(out, "current-scores") if reused else out
 
 
 def classifier_scores(spark, data_dir, extra=(), reused: bool = False) -> DataFrame:
@@ -146,8 +146,8 @@ def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier at the 0.5 cutoff and at its best-F1 cutoff on six metrics, sorted by F1."""
     s = classifier_scores(spark, data_dir, reused=True)
     # the sweep (19 rows per model) and the areas are read several times
-    sweep = sweeps.probability_sweep(s).persist(StorageLevel.MEMORY_AND_DISK)
-    areas = curves.ranking_areas(s).persist(StorageLevel.MEMORY_AND_DISK)
+    sweep = written(sweeps.probability_sweep(s), "sweep")
+    areas = written(curves.ranking_areas(s), "areas")
     return leaderboards.classifier_leaderboard(s, sweep, areas)
 
 

@@ -2,7 +2,7 @@
 classifiers, the two anomaly detectors, and the whole supervised and
 detector runs with their exports.
 
-Fitted models and the split are kept per Spark application and input, so
+Fitted models and the split are kept per Spark application and input files, so
 several jobs in one session reuse one fit (a fit is by far the most
 expensive step).  Nothing else is kept between calls.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +20,9 @@ from windsight.operators import thresholds as picks_ops
 from windsight.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
 from windsight.operators.one_class_svm import (fit_one_class_svm, kernel_parameters,
                                                score_one_class_svm)
-from windsight.session import new_run_folder, shared_root
+from windsight.session import input_state, new_run_folder, shared_root, written
 from windsight.sources.csv_io import write_result
-from windsight.sources.tables import read_readings
+from windsight.sources.tables import READINGS, read_readings, table_path
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -36,6 +35,7 @@ class Prepared:
     """Usable readings with their split, and fitted models, for one input."""
     features: list
     split: DataFrame
+    state: tuple  # the input's files when it was split
     models: dict = field(default_factory=dict)
 
 
@@ -55,14 +55,14 @@ def usable_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
 
 def prepared(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE,
              seed: int = SEED) -> Prepared:
-    """The usable readings split into train and test (persisted)."""
+    """The usable readings split into train and test, anew when the input's files change."""
     key = _key(spark, data_dir, test_size, seed)
-    if key not in _PREPARED:
+    state = input_state(spark, table_path(data_dir, READINGS))
+    if key not in _PREPARED or _PREPARED[key].state != state:
         shared_root(spark)
         usable, features = usable_readings(spark, data_dir)
         split = sampling.stratified_split(usable, test_size, seed)
-        split = split.persist(StorageLevel.MEMORY_AND_DISK)
-        _PREPARED[key] = Prepared(features=features, split=split)
+        _PREPARED[key] = Prepared(features=features, split=written(split, "holdout-split"), state=state)
     return _PREPARED[key]
 
 
@@ -77,11 +77,11 @@ def test_rows(p: Prepared) -> DataFrame:
 
 
 def resampled(spark: SparkSession, p: Prepared, k: int = K_NEIGHBORS, seed: int = SEED) -> DataFrame:
-    """Training rows plus SMOTE rows, persisted with the prepared input."""
+    """Training rows plus SMOTE rows, written once for the prepared input."""
     name = ("smote", k, seed)
     if name not in p.models:
         out = sampling.smote(train_rows(p), p.features, k, seed)
-        p.models[name] = out.persist(StorageLevel.MEMORY_AND_DISK)
+        p.models[name] = written(out, "training-rows")
     return p.models[name]
 
 
@@ -242,7 +242,7 @@ def supervised_maintenance_run(spark: SparkSession, data_dir: str, policy: str =
         scored.select("reading_id", "label", "Turbine_ID", "prob_rf", "prob_gbdt"),
         f"{out_dir}/scored_test_rows"))
     long = _long_scores(wide, {"RandomForest": "prob_rf", "GBDT": "prob_gbdt"})
-    sweep = sweeps.probability_sweep(long).persist(StorageLevel.MEMORY_AND_DISK)
+    sweep = written(sweeps.probability_sweep(long), "sweep")
     for model, name in (("RandomForest", "rf"), ("GBDT", "gbdt")):
         write_result(sweep.filter(F.col("model") == model).orderBy("grid_index")
                      .select("threshold", "accuracy", "precision", "recall", "f1"),
@@ -290,7 +290,7 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str,
         f"{out_dir}/scored_test_rows")
     wide = spark.read.parquet(table_path)
     long = _long_scores(wide, {"IsolationForest": "iso_score", "OneClassSVM": "ocsvm_score"})
-    sweep = sweeps.score_sweep(long).persist(StorageLevel.MEMORY_AND_DISK)
+    sweep = written(sweeps.score_sweep(long), "sweep")
     for model in ("IsolationForest", "OneClassSVM"):
         write_result(sweep.filter(F.col("model") == model).orderBy("grid_index")
                      .select("threshold", "accuracy", "precision", "recall", "f1"),

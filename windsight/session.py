@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +59,29 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a new run folder and read it back.
+
+    Steps that read a result several times share it this way: a lost executor
+    costs nothing, and a later call never sees the result of an earlier input,
+    as it could with a cached frame.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file under ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(target, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 _SHIPPED: set = set()
 
 
@@ -101,4 +124,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-__all__ = ["build_session", "shared_root", "new_run_folder", "path_exists", "ship_package"]
+__all__ = ["build_session", "shared_root", "new_run_folder", "written", "input_state", "path_exists", "ship_package"]

@@ -29,6 +29,7 @@ from pyspark.sql.types import _parse_datatype_string
 from windsight.functions.features import numeric_features
 from windsight.functions.labels import label_flag
 from windsight.functions.text import turbine_key
+from windsight.functions.times import wall_clock, wall_hours
 from windsight.operators.prepare import PASS_THROUGH, label_and_flag
 from windsight.operators.scores import is_finite
 from windsight.session import new_run_folder
@@ -97,7 +98,8 @@ def hourly_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint:
     vib = F.col("vibration_rms_mm_s").cast("double")
     keyed = stream.select(
         turbine_key(F.col("Turbine_ID")).alias("turbine"),
-        event_time(F.date_trunc("hour", F.col("ts"))).alias("_hour"),
+        # whole hours since the epoch, so that no session time zone shifts them
+        F.timestamp_seconds(wall_hours(F.col("ts")) * 3600).alias("_hour"),
         "reading_id",
         label_flag(F.col("Maintenance_Label")).alias("label"),
         F.when(is_finite(vib), vib).alias("vibration"))
@@ -107,7 +109,7 @@ def hourly_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint:
         F.count(F.lit(1)).alias("readings"),
         F.sum("label").cast("long").alias("positives"),
         F.max("vibration").alias("max_vibration"))
-    counts = counts.select("turbine", F.col("_hour").cast("timestamp_ntz").alias("hour"),
+    counts = counts.select("turbine", wall_clock(F.unix_seconds("_hour")).alias("hour"),
                            "readings", "positives", "max_vibration")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
