@@ -28,11 +28,11 @@ from windsight.session import ship_package
 
 RANK_EVERY = 512
 #: Ids after which a segment is closed; a longer document has a segment of its own.
-SEGMENT_IDS = 1 << 20
+SEGMENT_IDS = 1 << 18
 #: Documents per written file, on average.
 FILE_DOCS = 20_000
-#: Words that a worker remembers before it starts over.
-REMEMBERED = 300_000
+#: Words, and their parts, that a worker remembers before it starts over.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 300_000
 SEGMENT_SCHEMA = "file int, segment int, first_doc long, n_ids long, doc_ids binary, ends binary, codes binary"
 
 
@@ -95,28 +95,35 @@ class WordEncoder:
     """Ids of whole texts by a tokenizer that drops white space, word by word."""
 
     #: A word of plain letters, perhaps with marks that can't be part of a contraction.
-    PLAIN = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+    PLAIN = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    #: How byte-level vocabularies write each byte: printable ones as they are, the others from code point 256 on.
+    BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in {*range(33, 127), *range(161, 173), *range(174, 256)})}
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
-    def _ids(self, part: str) -> bytes:
+    def _ids(self, part: str, plain: bool = False) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            if len(self.parts) >= REMEMBERED:
+            if len(self.parts) >= REMEMBERED_PARTS:
                 self.parts.clear()
                 self.parts[""] = b""
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            found = self.parts[part] = np.array(ids, "<u4").tobytes()
+            if plain:  # nothing to normalise or split, so it goes straight to the merges
+                written = part if part.isascii() else part.encode().decode("latin-1").translate(self.BYTES)
+                ids = [t.id for t in self.model.tokenize(written)]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            found = self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def _word(self, word: str) -> bytes:
         # The tokenizer parts letters from marks and lower-cases them, so they are looked up apart.
         if (m := self.PLAIN.fullmatch(word)) and "<|" not in word:
-            return self._ids(m[1]) + self._ids(m[2].lower()) + self._ids(m[3])
+            return self._ids(m[1], True) + self._ids(m[2].lower(), True) + self._ids(m[3], True)
         return self._ids(word)
 
     def encode(self, text: str) -> bytes:
@@ -125,7 +132,7 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) >= REMEMBERED:
+            if len(self.known) >= REMEMBERED_WORDS:
                 self.known.clear()
             for word in words:
                 if word not in self.known:
@@ -177,9 +184,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
 
         for batch in batches:
-            for file, doc, text in zip(*(batch.column(c).to_pylist() for c in ("file", "doc_id", "text"))):
+            for file, doc, text in zip(batch.column("file").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text")):
                 doc_ids.append(doc)
-                codes.append(encoder.encode(text or "") + end)
+                codes.append(encoder.encode(text.as_py() or "") + end)
                 size += len(codes[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment()
@@ -213,8 +220,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     def rows(batch: pa.RecordBatch) -> dict:
         out = {"file": [], "segment": [], "doc_id": [], "begins": [], "n_tokens": [], "ids_crc32": []}
-        for file, segment, doc_ids, ends, codes in zip(*(c.to_pylist() for c in batch.columns)):
-            ids, stops = CodedIds(codes).all(), np.frombuffer(ends, np.int64)
+        for file, segment, doc_ids, ends, codes in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column("codes")):
+            ids, stops = CodedIds(codes.as_py()).all(), np.frombuffer(ends, np.int64)
             begins = np.concatenate([[0], stops[:-1]])
             out["file"].append(np.full(len(stops), file, np.int32))
             out["segment"].append(np.full(len(stops), segment, np.int32))
