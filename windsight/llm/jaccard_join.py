@@ -29,9 +29,9 @@ from windsight.session import ship_package
 KEY_SHINGLES = 4
 #: Chance that two sets with just the asked similarity share no key.
 MISSED = 1e-7
-#: Sets compared in one tree.  Larger neighbourhoods are dealt into blocks, and
-#: each pair of blocks is compared apart.
-BLOCK_SETS = 3000
+#: Sets and shingles of a block.  Larger neighbourhoods are dealt into blocks, and
+#: each pair of blocks is compared in a tree of its own.
+BLOCK_SETS, BLOCK_SHINGLES = 3000, 500_000
 
 
 def hash_orders(percent: int) -> np.ndarray:
@@ -68,18 +68,20 @@ class SetTree:
     """A prefix tree of ordered sets, with the groups of linked sets.
 
     A node is ``[children, sets that end here, longest path below, smallest set
-    below, one set below or -1 when they are of several groups]``.
+    below, one set below or -1 when they are of several groups]``.  A child
+    with one set below is that set's number, not a node, so a tree has few more
+    nodes than sets and shared beginnings.
     """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sets, self.percent = sets, percent
+        self.sizes, self.percent = list(map(len, sets)), percent
         self.group = list(range(len(sets)))
         values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # Common shingles come first, so that near copies share their path.  Those of one set only match nothing.
-        rank = np.empty(len(values), np.int64)
+        rank = np.empty(len(values), np.int32)
         rank[np.lexsort((values, -counts))] = np.arange(len(values))
-        ends = np.cumsum([len(s) for s in sets])
-        self.paths = [np.sort(rank[i[counts[i] > 1]]).tolist() for i in np.split(inverse, ends[:-1])]
+        ends = np.cumsum(self.sizes)
+        self.paths = [np.sort(rank[i[counts[i] > 1]]) for i in np.split(inverse, ends[:-1])]
         self.root = [{}, [], 0, 1 << 60, None]
 
     def find(self, a: int) -> int:
@@ -93,30 +95,46 @@ class SetTree:
 
     def link_all(self) -> list[int]:
         """Each set's group, named by a member."""
-        for x in sorted(range(len(self.sets)), key=lambda i: len(self.sets[i])):
-            size, path = len(self.sets[x]), self.paths[x]
+        for x in sorted(range(len(self.sizes)), key=self.sizes.__getitem__):
             # Its overlap with a set of at least needed size can't exceed its shared shingles.
-            if 100 * len(path) >= self.percent * size:
-                self._walk(x, size, path)
-                self._insert(x, size, path)
-        return [self.find(i) for i in range(len(self.sets))]
-
-    def _insert(self, x: int, size: int, path: list[int]) -> None:
-        node = self.root
-        for token in [*path, None]:
-            node[2], node[3] = max(node[2], len(path)), min(node[3], size)
-            node[4] = x if node[4] is None or node[4] >= 0 and self.find(node[4]) == self.find(x) else -1
-            if token is None:
-                node[1].append(x)
-            else:
-                node = node[0].setdefault(token, [{}, [], 0, 1 << 60, None])
-
-    def _walk(self, x: int, size: int, path: list[int]) -> None:
+            if 100 * len(self.paths[x]) >= self.percent * self.sizes[x]:
+                self._walk(x)
+                self._insert(x)
+        return [self.find(i) for i in range(len(self.sizes))]
+
+    def _add_below(self, node: list, x: int, depth: int) -> int | list | None:
+        """Count ``x`` in a node; return the child that it goes on to, if one is there."""
+        path = self.paths[x]
+        node[2], node[3] = max(node[2], len(path)), min(node[3], self.sizes[x])
+        node[4] = x if node[4] is None or node[4] >= 0 and self.find(node[4]) == self.find(x) else -1
+        if depth == len(path):
+            node[1].append(x)
+            return None
+        child = node[0].setdefault(int(path[depth]), x)
+        return None if child is x else child
+
+    def _insert(self, x: int) -> None:
+        node, depth = self.root, 0
+        while (child := self._add_below(node, x, depth)) is not None:
+            if isinstance(child, int):  # two sets go this way now
+                other, child = child, [{}, [], 0, 1 << 60, None]
+                self._add_below(child, other, depth + 1)
+                node[0][int(self.paths[x][depth])] = child
+            node, depth = child, depth + 1
+
+    def _walk(self, x: int) -> None:
+        size, path = self.sizes[x], self.paths[x].tolist()
         place = {token: i for i, token in enumerate(path)}
-        length = len(path)
+        tokens, length = set(path), len(path)
         stack = [(self.root, 0, 0, 0)]  # node, its depth, overlap so far, place in x's path
         while stack:
             node, depth, overlap, at = stack.pop()
+            if isinstance(node, int):
+                rest, needed = self.paths[node][depth:], self.needed(size, self.sizes[node])
+                if (overlap + min(length - at, len(rest)) >= needed and self.find(node) != self.find(x)
+                        and overlap + len(tokens.intersection(rest.tolist())) >= needed):
+                    self.group[self.find(node)] = self.find(x)
+                continue
             children, ending, longest, shortest, sole = node
             if sole is None or sole >= 0 and self.find(sole) == self.find(x):
                 continue
@@ -124,7 +142,7 @@ class SetTree:
             if overlap + min(length - at, longest - depth) < self.needed(size, shortest):
                 continue
             for y in ending:
-                if overlap >= self.needed(size, len(self.sets[y])):
+                if overlap >= self.needed(size, self.sizes[y]):
                     self.group[self.find(y)] = self.find(x)
             for token, child in children.items():
                 found = place.get(token)
@@ -191,7 +209,9 @@ def jaccard_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     near = connected_groups(keyed.join(shared, "key").select("key", F.col("doc_id").alias("member")))
 
-    sizes = near.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = (near.join(filled.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
+             .groupBy("label").agg(blocks.alias("blocks")))
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     dealt = (near.join(sizes, "label").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
