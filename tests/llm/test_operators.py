@@ -53,7 +53,7 @@ def _rows(df):
 
 @pytest.mark.parametrize("length, gram", [(20, 6), (50, 12)])
 def test_repeated_passages(docs, texts, empty, length, gram):
-    found, seen = _rows(suffix_dedup.removal_report(suffix_dedup.passage_texts(docs, length, gram))), set()
+    found, seen = _rows(suffix_dedup.removal_report(docs, length, gram)), set()
     assert len(found) == len(texts)
     for i, text in texts.items():
         words = (text or "").encode().split()
@@ -64,7 +64,7 @@ def test_repeated_passages(docs, texts, empty, length, gram):
             seen.add(window)
         kept = b" ".join(w for j, w in enumerate(words) if j not in removed)
         assert tuple(found[i]) == (i, len(words), len(removed), hashlib.sha256(kept).hexdigest())
-    assert suffix_dedup.removal_report(suffix_dedup.passage_texts(empty, length, gram)).isEmpty()
+    assert suffix_dedup.removal_report(empty, length, gram).isEmpty()
 
 
 def test_kept_text_keeps_its_white_space():
@@ -199,3 +199,23 @@ def test_main_text(spark, data_root):
     found = _rows(main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), trees))
     wanted = "Title & more\nFirst part goes on\nSecond part of the text"
     assert [found[i].text for i in (0, 1, 2, 8, 9)] == [wanted] * 3 + ["", ""] and found[0].n_chars == len(wanted)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_set_tree_links_like_comparing_every_pair(percent):
+    draw = np.random.default_rng(percent)
+    sets = {}
+    for base in draw.integers(0, 1 << 60, (8, 20)):
+        for _ in range(12):
+            changed = np.where(draw.random(20) < 0.1, draw.integers(0, 50, 20), base)[:draw.integers(1, 21)]
+            values = np.unique(changed.astype(np.uint64))
+            sets[values.tobytes()] = values
+    sets = list(sets.values())
+    groups = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            both = len(np.intersect1d(one, other))
+            if 100 * both >= percent * (len(one) + len(other) - both):
+                groups = [groups[b] if g == groups[a] else g for g in groups]
+    found = jaccard_join.SetTree(sets, percent).link_all()
+    assert len(set(zip(found, groups))) == len(set(found)) == len(set(groups))

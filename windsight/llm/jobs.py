@@ -45,7 +45,7 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier runs of 20 words."""
-    return suffix_dedup.removal_report(suffix_dedup.passage_texts(documents(spark, data_dir), length=20, gram=6))
+    return suffix_dedup.removal_report(documents(spark, data_dir), length=20, gram=6)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def written_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages of 50 or more words."""
-    return suffix_dedup.removal_report(suffix_dedup.passage_texts(documents(spark, data_dir)))
+    return suffix_dedup.removal_report(documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,33 +130,23 @@ def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
             .mapInArrow(_compare, "doc_id long, start int, size int"))
 
 
-def passage_texts(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFrame:
-    """Every document with its repeated passages of ``length`` or more words.
-
-    A word is repeated when a window of ``length`` words around it also starts
-    earlier; windows are judged on the input.  Returns ``doc_id``, ``text``,
-    ``n_words`` and ``removed`` (one byte a word, 1 where repeated).  A null or
-    empty text has no words.  Later copies of a whole text lose all words, if
-    they have as many as a window.
-    """
+def _with_repeats(docs: DataFrame, length: int, gram: int) -> DataFrame:
+    """``doc_id`` and ``text`` with the places of the document's repeated windows."""
     repeats = repeated_windows(docs, length, gram).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").join(repeats.hint("merge"), "doc_id", "left")
 
-    def rows(batch: pa.RecordBatch) -> dict:
-        masks, counts = [], []
-        for text, starts, sizes in zip(text_bytes(batch), batch.column("starts").to_pylist(), batch.column("sizes").to_pylist()):
-            n = len(text.split())
-            edges = np.zeros(n + 1, np.int64)
-            if starts:
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, np.array(starts) + np.array(sizes) + length - 1, -1)
-            masks.append((np.cumsum(edges[:-1]) > 0).tobytes())
-            counts.append(n)
-        return {"doc_id": batch.column("doc_id"), "text": batch.column("text"), "n_words": pa.array(counts, pa.int64()),
-                "removed": pa.array(masks, pa.binary())}
-
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(repeats.hint("merge"), "doc_id", "left")
-    return map_batches(texts, rows, "doc_id long, text string, n_words long, removed binary")
+
+def _removed_words(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
+    """For each text of :func:`_with_repeats`, a mask of the words that lie in a repeated window."""
+    masks = []
+    for text, starts, sizes in zip(text_bytes(batch), batch.column("starts").to_pylist(), batch.column("sizes").to_pylist()):
+        edges = np.zeros(len(text.split()) + 1, np.int64)
+        if starts:
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, np.array(starts) + np.array(sizes) + length - 1, -1)
+        masks.append(np.cumsum(edges[:-1]) > 0)
+    return masks
 
 
 def kept_text(text: str, removed: bytes) -> str:
@@ -169,25 +159,34 @@ def kept_text(text: str, removed: bytes) -> str:
     return b"".join(pieces).decode()
 
 
-def without_repeats(passages: DataFrame) -> DataFrame:
-    """``doc_id`` and the kept ``text`` of :func:`passage_texts`; documents that lost every word are left out."""
+def without_repeats(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFrame:
+    """``doc_id`` and ``text`` of every document without its repeated passages.
+
+    A word is repeated when a window of ``length`` words around it also starts
+    earlier, in a smaller ``doc_id`` or before in the document; windows are
+    judged on the input.  Documents that lost every word are left out; a text
+    without words stays, null as empty.
+    """
 
     def rows(batch: pa.RecordBatch) -> dict:
-        texts = [kept_text(t or "", m) for t, m in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
-        gone = [bool(m) and all(m) for m in batch.column("removed").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "text": texts, "gone": gone}
+        masks = _removed_words(batch, length)
+        return {"doc_id": batch.column("doc_id"),
+                "text": [kept_text(t or "", m.tobytes()) for t, m in zip(batch.column("text").to_pylist(), masks)],
+                "gone": [bool(len(m) and m.all()) for m in masks]}
 
-    return map_batches(passages.select("doc_id", "text", "removed"), rows, "doc_id long, text string, gone boolean").where("not gone").drop("gone")
+    return map_batches(_with_repeats(docs, length, gram), rows, "doc_id long, text string, gone boolean").where("not gone").drop("gone")
 
 
-def removal_report(passages: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and a digest of the kept words joined by single spaces."""
+def removal_report(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed`` and a digest of the kept words joined
+    by single spaces, with words removed as in :func:`without_repeats`.  A null
+    or empty text has no words."""
 
     def rows(batch: pa.RecordBatch) -> dict:
-        removed = [np.frombuffer(m, bool) for m in batch.column("removed").to_pylist()]
-        kept = [b" ".join(np.array(t.split(), object)[~m]) if m.any() else b" ".join(t.split()) for t, m in zip(text_bytes(batch), removed)]
-        return {"doc_id": batch.column("doc_id"), "n_words": batch.column("n_words"),
-                "n_removed": pa.array([int(m.sum()) for m in removed], pa.int64()),
+        masks = _removed_words(batch, length)
+        kept = [b" ".join(np.array(t.split(), object)[~m]) if m.any() else b" ".join(t.split()) for t, m in zip(text_bytes(batch), masks)]
+        return {"doc_id": batch.column("doc_id"), "n_words": pa.array(list(map(len, masks)), pa.int64()),
+                "n_removed": pa.array([int(m.sum()) for m in masks], pa.int64()),
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
 
-    return map_batches(passages, rows, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return map_batches(_with_repeats(docs, length, gram), rows, "doc_id long, n_words long, n_removed long, kept_sha256 string")
