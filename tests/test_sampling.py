@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from windsight.operators import sampling
+from windsight.operators import neighbors, sampling
+from windsight.plans import training
 
 FEATURES = ["a", "b", "c"]
 
@@ -50,9 +51,9 @@ def _brute_knn(pdf, k):
     return out
 
 
-def test_exact_neighbours_match_brute_force_across_blocks(spark):
+def test_exact_neighbours_match_brute_force_across_cells(spark):
     df = _points(spark, 300)
-    got = sampling.nearest_neighbors(df, FEATURES, k=5, block_rows=40).toPandas()
+    got = neighbors.nearest_neighbors(df, FEATURES, k=5, cell_points=40).toPandas()
     want = _brute_knn(df.toPandas(), 5)
     assert len(got) == 5 * 300
     for rid, grp in got.groupby("reading_id"):
@@ -62,10 +63,10 @@ def test_exact_neighbours_match_brute_force_across_blocks(spark):
             == want[rid]
 
 
-def test_lsh_neighbours_are_true_distances_and_mostly_exact(spark):
+def test_approximate_neighbours_are_true_distances_and_mostly_exact(spark):
     df = _points(spark, 300, seed=4, dup=False).withColumn("a", F.col("a") * 3.0)
-    exact = sampling.nearest_neighbors(df, FEATURES, k=5).toPandas()
-    approx = sampling.lsh_neighbors(df, FEATURES, k=5, tables=10).toPandas()
+    exact = neighbors.nearest_neighbors(df, FEATURES, k=5).toPandas()
+    approx = neighbors.approximate_neighbors(df, FEATURES, k=5, cell_points=100).toPandas()
     assert (approx["reading_id"] != approx["neighbor_id"]).all()
     assert not approx.duplicated(["reading_id", "neighbor_id"]).any()
     kth = exact.groupby("reading_id")["distance"].max()
@@ -74,6 +75,23 @@ def test_lsh_neighbours_are_true_distances_and_mostly_exact(spark):
     assert hits.sum() >= 0.9 * len(exact)
 
 
+def test_approximate_neighbours_of_real_minority_readings(spark, sf001):
+    usable, features = training.usable_readings(spark, sf001)
+    minority = usable.where("label = 1")
+    keys = ["reading_id", "neighbor_id"]
+    exact = neighbors.nearest_neighbors(minority, features, cell_points=300).select(keys)
+    approx = neighbors.approximate_neighbors(minority, features, cell_points=300).select(keys)
+    assert exact.join(approx, keys).count() >= 0.9 * exact.count()
+
+
+def test_many_copies_of_one_point(spark):
+    # made up for the test: a third of all points are equal
+    df = _points(spark, 300).withColumns({c: F.when(F.col("reading_id") % 9 < 3, 1.0).otherwise(F.col(c)) for c in FEATURES})
+    got = neighbors.nearest_neighbors(df, FEATURES, k=5, cell_points=20).toPandas().sort_values(["reading_id", "neighbor_rank"])
+    want = _brute_knn(df.toPandas(), 5)
+    assert {r: list(g["neighbor_id"]) for r, g in got.groupby("reading_id")} == {r: [n for n, _ in near] for r, near in want.items()}
+
+
 def test_smote_balances_on_neighbour_segments(spark):
     df = _points(spark, 400)
     out = sampling.smote(df, FEATURES, k=5, seed=42).toPandas()

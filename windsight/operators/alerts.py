@@ -37,11 +37,11 @@ def picks_by_model(picks: DataFrame) -> dict:
 
 def model_alerts(scored: DataFrame, picks: DataFrame) -> DataFrame:
     """(model, reading_id, predicted_prob, predicted_label, true_label,
-    Turbine_ID) for rows whose score reaches the model's threshold."""
+    Turbine_ID if known) for rows whose score reaches the model's threshold."""
     fired = apply_thresholds(scored, picks).filter(F.col("predicted") == 1)
     return fired.select("model", "reading_id", F.col("score").alias("predicted_prob"),
                         F.lit(1).alias("predicted_label"), F.col("label").alias("true_label"),
-                        "Turbine_ID")
+                        *[c for c in ("Turbine_ID",) if c in fired.columns])
 
 
 def combined_alerts(wide: DataFrame, rf_pick: tuple, gbdt_pick: tuple, carry=()) -> DataFrame:
@@ -49,22 +49,23 @@ def combined_alerts(wide: DataFrame, rf_pick: tuple, gbdt_pick: tuple, carry=())
 
     ``wide`` has reading_id, label, prob_rf, prob_gbdt, Turbine_ID; readings
     lacking either probability are left out.  ``*_pick`` is
-    (threshold, policy tag).  ``carry`` names extra columns of ``wide`` to
+    (threshold, policy tag).  Without Turbine_ID the result lacks it too.  ``carry`` names extra columns of ``wide`` to
     keep after the standard ones.
     """
     rf_thr, rf_policy = rf_pick
     gb_thr, gb_policy = gbdt_pick
+    asset = [c for c in ("Turbine_ID",) if c in wide.columns]
     both = wide.filter(F.col("prob_rf").isNotNull() & F.col("prob_gbdt").isNotNull())
     rf_trigger = (F.col("prob_rf") >= F.lit(float(rf_thr))).cast("int")
     gb_trigger = (F.col("prob_gbdt") >= F.lit(float(gb_thr))).cast("int")
     out = both.select(
         F.col("reading_id").alias("row_index"), F.col("label").alias("true_label"),
         "prob_rf", "prob_gbdt", rf_trigger.alias("rf_trigger"), gb_trigger.alias("gbdt_trigger"),
-        "Turbine_ID", *carry)
+        *asset, *carry)
     out = out.filter((F.col("rf_trigger") == 1) | (F.col("gbdt_trigger") == 1))
     return out.select(
         "row_index", "true_label", "prob_rf", "prob_gbdt", "rf_trigger", "gbdt_trigger",
-        "Turbine_ID", triggered_by(F.col("rf_trigger"), F.col("gbdt_trigger")).alias("triggered_by"),
+        *asset, triggered_by(F.col("rf_trigger"), F.col("gbdt_trigger")).alias("triggered_by"),
         F.lit(float(rf_thr)).alias("rf_threshold_used"),
         F.lit(float(gb_thr)).alias("gbdt_threshold_used"),
         F.lit(rf_policy).alias("rf_policy"), F.lit(gb_policy).alias("gbdt_policy"), *carry)

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES_COL = "_features"
+SCALED_COL = "_scaled_features"
 FOREST_TREES = 400
 FOREST_DEPTH = 16
 #: Labelled rows that a classifier is fitted on at most, those with the lowest
 #: key hash.  It bounds the trees, which are grown on the driver.
 FIT_ROWS = 2_000_000
 #: Rows of one partition; the layout follows the data, not the cluster.
-PARTITION_ROWS = 20_000
+PARTITION_ROWS = 4_000
 FOREST_BINS = 128
 # Memory per executor for split statistics: more nodes are split per pass
 # over the data (1 GB took a 400-tree forest from ~90 s to ~55 s at sf0.01).
@@ -76,6 +77,13 @@ def boosted_trees(features: list[str], preset: str = "shallow", seed: int = SEED
     return Pipeline(stages=[assembler(features), gbt])
 
 
+def linear_margin(features: list[str], regularisation: float = 0.001, rounds: int = 100) -> Pipeline:
+    """A linear support vector machine on standardised features: margins, no probabilities."""
+    scaler = StandardScaler(inputCol=FEATURES_COL, outputCol=SCALED_COL, withMean=True)
+    svm = LinearSVC(featuresCol=SCALED_COL, labelCol="label", regParam=regularisation, maxIter=rounds)
+    return Pipeline(stages=[assembler(features), scaler, svm])
+
+
 def fit(pipeline: Pipeline, train: DataFrame, key_cols: list[str]) -> PipelineModel:
     """Fit on a stable, persisted layout of the training rows."""
     n = train.count()
@@ -88,11 +96,37 @@ def fit(pipeline: Pipeline, train: DataFrame, key_cols: list[str]) -> PipelineMo
         laid.unpersist()
 
 
+def with_margin(model: PipelineModel, rows: DataFrame, out: str) -> DataFrame:
+    """``rows`` with ``out`` = the model's signed margin, higher for class 1."""
+    return _without_model_columns(model.transform(rows).withColumn(out, vector_to_array("rawPrediction")[1]))
+
+
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str) -> DataFrame:
-    """``rows`` with ``out`` = the model's probability of class 1."""
+    """``rows`` with ``out`` = the model's probability of class 1.
+
+    A model without probabilities gives its margins, rescaled by their range
+    over ``rows``; one without margins too gives its 0/1 predictions.
+    """
     scored = model.transform(rows)
-    return scored.withColumn(out, vector_to_array(F.col("probability"))[1]) \
-        .drop(FEATURES_COL, "rawPrediction", "probability", "prediction")
+    if "probability" in scored.columns:
+        scored = scored.withColumn(out, vector_to_array("probability")[1])
+    elif "rawPrediction" in scored.columns:
+        scored = rescale(scored.withColumn(out, vector_to_array("rawPrediction")[1]), out, out)
+    else:
+        scored = scored.withColumn(out, F.col("prediction").cast("double"))
+    return _without_model_columns(scored)
+
+
+def rescale(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """``rows`` with ``out`` = ``column`` moved into [0, 1) by its own range; 0 if constant."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return rows.withColumn(out, F.lit(None).cast("double"))
+    return rows.withColumn(out, (F.col(column) - F.lit(low)) / F.lit(high - low + 1e-9))
+
+
+def _without_model_columns(scored: DataFrame) -> DataFrame:
+    return scored.drop(FEATURES_COL, SCALED_COL, "rawPrediction", "probability", "prediction")
 
 
 def importances(model: PipelineModel, features: list[str], name: str, spark,
@@ -111,5 +145,5 @@ def importances(model: PipelineModel, features: list[str], name: str, spark,
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = ["random_forest", "boosted_trees", "fit", "positive_probability", "importances",
+__all__ = ["random_forest", "boosted_trees", "linear_margin", "fit", "with_margin", "positive_probability", "rescale", "importances",
            "stable_layout", "BOOSTING_PRESETS"]

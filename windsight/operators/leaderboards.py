@@ -63,3 +63,10 @@ def rounded_report(classifiers: DataFrame, detectors: DataFrame, digits: int = 4
     return ordered.select("board", "model",
                           *[round_half_even(F.col(c), digits).alias(c)
                             for c in ("threshold",) + METRICS])
+
+
+def rounded_picks(summary: DataFrame, classifiers: tuple, digits: int = 4) -> DataFrame:
+    """The threshold summary with its report section first and every double rounded half to even."""
+    section = F.when(F.col("model").isin(*classifiers), "supervised").otherwise("anomaly")
+    numbers = [round_half_even(F.col(c), digits).alias(c) for c in summary.columns if c != "model"]
+    return summary.select(section.alias("section"), "model", *numbers)

@@ -60,12 +60,12 @@ def usable(readings: DataFrame, keep=("Turbine_ID",)) -> DataFrame:
 
 
 def quarantine_list(readings: DataFrame) -> DataFrame:
-    """(reading_id, Turbine_ID, bad_columns) for every rejected reading."""
+    """(reading_id, Turbine_ID if known, bad_columns) for every rejected reading."""
     features = feature_columns(readings)
-    distinct = one_per_reading(readings.select("reading_id", "Turbine_ID", *features))
+    keys = [c for c in ("reading_id", "Turbine_ID") if c in readings.columns]
+    distinct = one_per_reading(readings.select(*keys, *features))
     bad = any_bad_feature(distinct, features)
-    return distinct.filter(bad).select("reading_id", "Turbine_ID",
-                                       bad_feature_names(distinct, features).alias("bad_columns"))
+    return distinct.filter(bad).select(*keys, bad_feature_names(distinct, features).alias("bad_columns"))
 
 
 def sensor_profile(readings: DataFrame) -> DataFrame:

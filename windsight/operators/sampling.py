@@ -1,5 +1,4 @@
-"""Exact stratified hold-out, exact and approximate minority neighbours, and
-SMOTE oversampling, all as Spark jobs.
+"""Exact stratified hold-out and SMOTE oversampling, both as Spark jobs.
 
 Deterministic draws come from ``xxhash64`` of the row identity and a seed,
 never from ``rand``: the same input and seed give the same rows whatever
@@ -10,16 +9,14 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windsight.session import ship_package, written
+from windsight.operators.neighbors import nearest_neighbors
 from windsight.operators.ordered import dense_index
+from windsight.session import written
 
 DRAW_BITS = 16          # hash prefix buckets used to find each class's quota
-NEIGHBOR_BLOCK_ROWS = 2048
 
 
 def draw_key(id_col: Column, seed: int, purpose: str) -> Column:
@@ -118,137 +115,6 @@ def split_label_counts(split: DataFrame, label: str = "label") -> DataFrame:
     return split.sparkSession.createDataFrame(rows, "split string, label int, rows bigint")
 
 
-def _squared_distances(q: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Squared distances summed feature by feature, in feature order."""
-    acc = np.zeros((q.shape[0], t.shape[0]))
-    for j in range(q.shape[1]):
-        diff = q[:, j][:, None] - t[:, j][None, :]
-        acc += diff * diff
-    return acc
-
-
-def _block_top_k(features: list[str], k: int):
-    def run(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or targets.empty:
-            return pd.DataFrame({"reading_id": pd.Series(dtype="int64"),
-                                 "neighbor_id": pd.Series(dtype="int64"),
-                                 "distance": pd.Series(dtype="float64")})
-        q = queries[features].to_numpy(dtype="float64")
-        t = targets[[f"t_{c}" for c in features]].to_numpy(dtype="float64")
-        qid = queries["reading_id"].to_numpy()
-        tid = targets["t_reading_id"].to_numpy()
-        d2 = _squared_distances(q, t)
-        d2[qid[:, None] == tid[None, :]] = np.inf
-        kk = min(k, t.shape[0])
-        # keep every target within the k-th smallest distance (ties included),
-        # then order only those by (distance, neighbour id)
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1:kk]
-        rows, cols = np.nonzero((d2 <= kth) & np.isfinite(d2))
-        dist = d2[rows, cols]
-        order = np.lexsort((tid[cols], dist, rows))
-        rows, cols, dist = rows[order], cols[order], dist[order]
-        first = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(len(rows)) - first) < kk
-        return pd.DataFrame({"reading_id": qid[rows[keep]],
-                             "neighbor_id": tid[cols[keep]],
-                             "distance": np.sqrt(dist[keep])})
-    return run
-
-
-def nearest_neighbors(points: DataFrame, features: list[str], k: int = 5,
-                      block_rows: int = NEIGHBOR_BLOCK_ROWS) -> DataFrame:
-    """Exact k nearest other points: (reading_id, neighbor_rank, neighbor_id,
-    distance), ties by smaller neighbour id.
-
-    Points are hashed into blocks of about ``block_rows``.  Every (query
-    block, target block) pair meets in one cogrouped task that keeps only
-    the k best targets per query, so no pair list is ever materialised; the
-    per-block winners are then merged per query.  The cost is quadratic in
-    the number of points, as any exact search is; ``lsh_neighbors`` is the
-    approximate alternative for very large sets.
-    """
-    ship_package(points.sparkSession)
-    n = points.count()
-    if n < k + 1:
-        raise ValueError(f"{n} points; need more than k = {k}")
-    blocks = max(1, math.ceil(n / block_rows))
-    base = points.select("reading_id", *[F.col(c).cast("double").alias(c) for c in features]) \
-        .withColumn("_blk", F.pmod(draw_key(F.col("reading_id"), 0, "block"), F.lit(blocks)))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = base.withColumn("_other", every) \
-        .withColumn("_pair", F.col("_blk") * F.lit(blocks) + F.col("_other"))
-    targets = base.withColumn("_other", every) \
-        .withColumn("_pair", F.col("_other") * F.lit(blocks) + F.col("_blk"))
-    cols = ["reading_id", *features]
-    # the target side gets its own column names: both sides share a lineage
-    tcols = [F.col(c).alias(f"t_{c}") for c in cols]
-    found = (queries.select("_pair", *cols).groupBy("_pair")
-             .cogroup(targets.select(F.col("_pair").alias("t_pair"), *tcols).groupBy("t_pair"))
-             .applyInPandas(lambda q, t: _block_top_k(features, k)(q, t),
-                            "reading_id long, neighbor_id long, distance double"))
-    best = Window.partitionBy("reading_id").orderBy("distance", "neighbor_id")
-    ranked = found.withColumn("neighbor_rank", F.row_number().over(best)) \
-        .filter(F.col("neighbor_rank") <= k)
-    return ranked.select("reading_id", F.col("neighbor_rank").cast("int"), "neighbor_id",
-                         "distance")
-
-
-def lsh_neighbors(points: DataFrame, features: list[str], k: int = 5, tables: int = 8,
-                  bucket_length: float | None = None, seed: int = 42,
-                  block_rows: int = NEIGHBOR_BLOCK_ROWS) -> DataFrame:
-    """Approximate k nearest neighbours with random-projection hashing.
-
-    Each of ``tables`` hash tables projects the points on a random direction
-    and cuts the line into buckets of ``bucket_length``; candidates are the
-    points sharing a bucket in some table.  Within each (table, bucket) the
-    exact top k is kept (large buckets are cut into bounded blocks the same
-    way as the exact search), and candidates from all tables are merged per
-    point, so each reported distance is the true one.  The work grows
-    linearly with the number of points rather than quadratically.
-    """
-    ship_package(points.sparkSession)
-    d = len(features)
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(tables, d))
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    base = points.select("reading_id", *[F.col(c).cast("double").alias(c) for c in features])
-    if bucket_length is None:
-        spread = base.agg(*[F.stddev_pop(c).alias(c) for c in features]).first()
-        scale = math.sqrt(sum((spread[c] or 0.0) ** 2 for c in features)) or 1.0
-        bucket_length = scale / 4.0
-    proj = [F.floor(sum(F.col(c) * F.lit(float(directions[t, j]))
-                        for j, c in enumerate(features)) / F.lit(bucket_length))
-            for t in range(tables)]
-    keyed = base.withColumn("_keys", F.array(*[F.struct(F.lit(t).alias("t"), p.cast("long").alias("b"))
-                                               for t, p in enumerate(proj)]))
-    keyed = keyed.select("reading_id", *features, F.explode("_keys").alias("_k"))
-    keyed = keyed.select("reading_id", *features, F.col("_k.t").alias("_t"), F.col("_k.b").alias("_b"))
-    sizes = keyed.groupBy("_t", "_b").agg(F.count(F.lit(1)).alias("_size"))
-    keyed = keyed.join(sizes, ["_t", "_b"])
-    nblk = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("long")
-    keyed = keyed.withColumn("_nblk", nblk).withColumn(
-        "_blk", F.pmod(draw_key(F.col("reading_id"), seed, "lsh-block"), F.col("_nblk")))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nblk") - F.lit(1)))
-    group = [F.col("_t"), F.col("_b")]
-    queries = keyed.withColumn("_other", every).withColumn(
-        "_pair", F.struct(*group, F.col("_blk").alias("q"), F.col("_other").alias("o")))
-    targets = keyed.withColumn("_other", every).withColumn(
-        "_pair", F.struct(*group, F.col("_other").alias("q"), F.col("_blk").alias("o")))
-    cols = ["reading_id", *features]
-    # the target side gets its own column names: both sides share a lineage
-    tcols = [F.col(c).alias(f"t_{c}") for c in cols]
-    found = (queries.select("_pair", *cols).groupBy("_pair")
-             .cogroup(targets.select(F.col("_pair").alias("t_pair"), *tcols).groupBy("t_pair"))
-             .applyInPandas(lambda q, t: _block_top_k(features, k)(q, t),
-                            "reading_id long, neighbor_id long, distance double"))
-    found = found.dropDuplicates(["reading_id", "neighbor_id"])
-    best = Window.partitionBy("reading_id").orderBy("distance", "neighbor_id")
-    ranked = found.withColumn("neighbor_rank", F.row_number().over(best)) \
-        .filter(F.col("neighbor_rank") <= k)
-    return ranked.select("reading_id", F.col("neighbor_rank").cast("int"), "neighbor_id",
-                         "distance")
-
-
 def smote(train: DataFrame, features: list[str], k: int = 5, seed: int = 42,
           label: str = "label", neighbors: DataFrame | None = None) -> DataFrame:
     """Training rows plus synthetic minority rows until the classes balance.
@@ -305,5 +171,4 @@ def smote(train: DataFrame, features: list[str], k: int = 5, seed: int = 42,
     return real.unionByName(synth)
 
 
-__all__ = ["stratified_split", "split_label_counts", "holdout_quotas", "nearest_neighbors",
-           "lsh_neighbors", "smote", "draw_key", "unit_draw"]
+__all__ = ["stratified_split", "split_label_counts", "holdout_quotas", "smote", "draw_key", "unit_draw"]

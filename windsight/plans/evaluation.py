@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windsight.session import written
+from windsight.session import new_run_folder, written
 from windsight.operators import curves, leaderboards, sweeps, thresholds
 from windsight.operators.alerts import apply_thresholds
 from windsight.operators.approximate import binned_roc_auc
 from windsight.operators.scores import (CLASSIFIERS, latest_scores, minmax_rescale,
                                         reading_labels, wide_scores)
+from windsight.sources.csv_io import write_result
 from windsight.sources.tables import read_model_scores, read_readings
 
 
@@ -163,6 +164,18 @@ def report_leaderboards_rounded(spark: SparkSession, data_dir: str) -> DataFrame
                                        detector_leaderboard(spark, data_dir))
 
 
+def report_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report's tables: rounded threshold picks (returned), rounded leaderboards and the
+    20 highest-scoring readings of each detector, all exported as CSV."""
+    out_dir = out_dir or new_run_folder(spark, "report-tables")
+    picks = written(leaderboards.rounded_picks(top_threshold_summary(spark, data_dir), CLASSIFIERS), "picks")
+    for section in ("supervised", "anomaly"):
+        write_result(picks.where(F.col("section") == section).orderBy("model"), f"{out_dir}/top_thresholds_{section}", True)
+    write_result(report_leaderboards_rounded(spark, data_dir), f"{out_dir}/leaderboards", True)
+    write_result(top50_anomalies(spark, data_dir, k=20).orderBy("model", "rank"), f"{out_dir}/top_anomalies", True)
+    return picks
+
+
 def top50_anomalies(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k highest-scoring readings per detector (ties to smaller id).
 

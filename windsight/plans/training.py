@@ -14,14 +14,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windsight.functions.text import format_generated_at
 from windsight.operators import alerts as alert_ops
-from windsight.operators import classifiers, curves, leaderboards, prepare, sampling, sweeps
+from windsight.operators import classifiers, curves, leaderboards, neighbors, prepare, sampling, sweeps
 from windsight.operators import thresholds as picks_ops
 from windsight.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
 from windsight.operators.one_class_svm import (fit_one_class_svm, kernel_parameters,
                                                score_one_class_svm)
 from windsight.session import input_state, new_run_folder, shared_root, written
 from windsight.sources.csv_io import write_result
+from windsight.sources.csv_readings import read_numbered_readings
 from windsight.sources.tables import READINGS, read_readings, table_path
 
 TEST_SIZE = 0.2
@@ -66,6 +68,13 @@ def prepared(spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE,
     return _PREPARED[key]
 
 
+def prepared_readings(readings: DataFrame) -> Prepared:
+    """A split of readings that come from elsewhere than the tables; kept by the caller alone."""
+    shared_root(readings.sparkSession)
+    split = sampling.stratified_split(prepare.usable(readings), TEST_SIZE, SEED)
+    return Prepared(features=prepare.feature_columns(readings), split=written(split, "holdout-split"), state=())
+
+
 def train_rows(p: Prepared) -> DataFrame:
     """Rows of the training split."""
     return p.split.filter(F.col("split") == "train")
@@ -144,14 +153,14 @@ def minority_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exact nearest minority readings of every minority reading."""
     usable, features = usable_readings(spark, data_dir)
     minority = usable.filter(F.col("label") == 1)
-    return sampling.nearest_neighbors(minority, features, K_NEIGHBORS)
+    return neighbors.nearest_neighbors(minority, features, K_NEIGHBORS)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate five nearest minority neighbours (random-projection hashing), linear cost."""
+    """Approximate five nearest minority neighbours (cells under several rotations), for large sets."""
     usable, features = usable_readings(spark, data_dir)
     minority = usable.filter(F.col("label") == 1)
-    return sampling.lsh_neighbors(minority, features, K_NEIGHBORS)
+    return neighbors.approximate_neighbors(minority, features, K_NEIGHBORS)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +185,19 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str, preset: str = "shal
     return scored.select("reading_id", "label", "prob_gbdt")
 
 
+def margin_classifier_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of a classifier that yields margins: held-out readings with margin, the margin
+    rescaled to a probability, the best-F1 threshold over those, and whether it is reached."""
+    p = prepared(spark, data_dir)
+    train = resampled(spark, p)
+    model = classifiers.fit(classifiers.linear_margin(p.features), train, ["is_synthetic", "reading_id", "_synthetic_id"])
+    scored = written(classifiers.with_margin(model, test_rows(p), "margin").select("reading_id", "label", "margin"), "margins")
+    scored = classifiers.rescale(scored, "margin", "prob")
+    sweep = sweeps.probability_sweep(_long_scores(scored, {"LinearSVM": "prob"}))
+    threshold = picks_ops.best_f1(sweep).first()["threshold"]
+    return scored.withColumn("threshold", F.lit(threshold)).withColumn("alert", (F.col("prob") >= threshold).cast("int"))
+
+
 def feature_importance_top15(spark: SparkSession, data_dir: str, top_k: int = 15) -> DataFrame:
     """The top sensors of each fitted classifier by impurity importance."""
     p = prepared(spark, data_dir)
@@ -209,9 +231,13 @@ def one_class_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole runs -----------------------------------------------------------------
 
+def _asset(rows: DataFrame) -> list[str]:
+    return [c for c in ("Turbine_ID",) if c in rows.columns]
+
+
 def _long_scores(wide: DataFrame, columns: dict) -> DataFrame:
-    """(model, reading_id, score, label) from one score column per model."""
-    parts = [wide.select(F.lit(m).alias("model"), "reading_id", F.col(c).alias("score"), "label")
+    """(model, reading_id, score, label, Turbine_ID if known) from one score column per model."""
+    parts = [wide.select(F.lit(m).alias("model"), "reading_id", F.col(c).alias("score"), "label", *_asset(wide))
              for m, c in columns.items()]
     out = parts[0]
     for part in parts[1:]:
@@ -228,18 +254,42 @@ def _export_summary(summary: DataFrame, path: str) -> None:
 def supervised_maintenance_run(spark: SparkSession, data_dir: str, policy: str = "best_f1",
                                min_precision: float = 0.5, preset: str = "shallow",
                                out_dir: str | None = None) -> DataFrame:
-    """Split, SMOTE, both classifiers, sweeps, picks, leaderboard, alerts
+    """Quarantine, split, SMOTE, both classifiers, sweeps, picks, leaderboard, alerts
     and importances; returns the combined alert table over test rows."""
     out_dir = out_dir or new_run_folder(spark, "supervised-run")
-    p = prepared(spark, data_dir)
+    write_result(prepare.quarantine_list(read_readings(spark, data_dir)), f"{out_dir}/quarantined_readings")
+    return _maintenance_alerts(spark, prepared(spark, data_dir), policy, min_precision, preset, out_dir)
+
+
+def csv_maintenance_run(spark: SparkSession, csv_path: str, policy: str = "best_f1", min_precision: float = 0.5,
+                        preset: str = "shallow", out_dir: str | None = None, generated_at=None) -> DataFrame:
+    """The supervised run over a plain CSV export of readings, which need not hold a
+    reading identity or Turbine_ID: rows are known by their position in the file.
+
+    Also writes one message per alert when the file names the turbines.
+    """
+    out_dir = out_dir or new_run_folder(spark, "csv-run")
+    readings = read_numbered_readings(spark, csv_path)
+    write_result(prepare.quarantine_list(readings), f"{out_dir}/quarantined_readings")
+    alerts = _maintenance_alerts(spark, prepared_readings(readings), policy, min_precision, preset, out_dir)
+    if "Turbine_ID" in alerts.columns:
+        messages = alert_ops.alert_messages(alerts, format_generated_at(generated_at))
+        write_result(messages, f"{out_dir}/sms_alert_recipients")
+    return alerts
+
+
+def _maintenance_alerts(spark: SparkSession, p: Prepared, policy: str, min_precision: float, preset: str,
+                        out_dir: str) -> DataFrame:
+    """Fit both classifiers, score the held-out readings and write every export."""
     write_result(sampling.split_label_counts(p.split), f"{out_dir}/label_counts", True)
     forest, boosting = fitted_forest(spark, p), fitted_boosting(spark, p, preset)
-    test = test_rows(p).select("reading_id", "label", "Turbine_ID", *p.features)
+    asset = _asset(p.split)
+    test = test_rows(p).select("reading_id", "label", *asset, *p.features)
     scored = classifiers.positive_probability(forest, test, "prob_rf")
     scored = classifiers.positive_probability(boosting, scored, "prob_gbdt")
     # score once into a table of the run; every export reads it back
     wide = spark.read.parquet(_persist_table(
-        scored.select("reading_id", "label", "Turbine_ID", "prob_rf", "prob_gbdt"),
+        scored.select("reading_id", "label", *asset, "prob_rf", "prob_gbdt"),
         f"{out_dir}/scored_test_rows"))
     long = _long_scores(wide, {"RandomForest": "prob_rf", "GBDT": "prob_gbdt"})
     sweep = written(sweeps.probability_sweep(long), "sweep")
@@ -254,11 +304,10 @@ def supervised_maintenance_run(spark: SparkSession, data_dir: str, policy: str =
     chosen = alert_ops.picks_by_model(picks_ops.alert_thresholds(sweep, policy, min_precision))
     table = spark.createDataFrame([(m, float(t), pol) for m, (t, pol) in chosen.items()],
                                   "model string, threshold double, policy string")
-    per_model = alert_ops.model_alerts(long.join(wide.select("reading_id", "Turbine_ID"),
-                                                 "reading_id"), F.broadcast(table))
+    per_model = alert_ops.model_alerts(long, table)
     for model, name in (("RandomForest", "RF"), ("GBDT", "GBDT")):
         write_result(per_model.filter(F.col("model") == model)
-                     .select("predicted_prob", "predicted_label", "true_label", "Turbine_ID"),
+                     .select("predicted_prob", "predicted_label", "true_label", *asset),
                      f"{out_dir}/supervised_alerts_{name}")
     combined = alert_ops.combined_alerts(wide, chosen["RandomForest"], chosen["GBDT"])
     write_result(combined, f"{out_dir}/supervised_alerts_union")
@@ -299,8 +348,7 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str,
     write_result(leaderboards.detector_leaderboard(sweep, curves.ranking_areas(long)),
                  f"{out_dir}/anomaly_results", True)
     rank = Window.partitionBy("model").orderBy(F.col("score").desc(), "reading_id")
-    top = long.join(wide.select("reading_id", "Turbine_ID"), "reading_id") \
-        .withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= 50)
+    top = long.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= 50)
     for model in ("IsolationForest", "OneClassSVM"):
         write_result(top.filter(F.col("model") == model).orderBy("rank")
                      .select(F.col("reading_id").alias("row_index"), "score",
