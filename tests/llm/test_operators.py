@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -67,6 +68,28 @@ def test_repeated_passages(docs, texts, empty, length, gram):
     assert suffix_dedup.removal_report(empty, length, gram).isEmpty()
 
 
+def test_common_grams_do_not_change_the_repeats(docs, monkeypatch):
+    plain = _rows(suffix_dedup.removal_report(docs, 20, 6))
+    monkeypatch.setattr(suffix_dedup, "SOUGHT_SHARE", 1.0)
+    monkeypatch.setattr(suffix_dedup, "COMMON_SUFFIXES", 2)
+    assert len(suffix_dedup.common_grams(docs, 20, 6)) > 10
+    assert _rows(suffix_dedup.removal_report(docs, 20, 6)) == plain
+
+
+def test_windows_around_a_common_gram_are_dealt_apart_and_whole():
+    draw = np.random.RandomState(5)
+    passage = list(draw.choice(WORDS, 12))
+    texts = [" ".join([*draw.choice(WORDS, 60), *passage, *draw.choice(WORDS, 60)]) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    runs = [suffix_dedup.minimiser_runs(suffix_dedup.hash_words(t.encode().split()), 20, 6) for t in texts]
+    grams, counts = np.unique(np.concatenate([heads for _, heads, _ in runs]), return_counts=True)
+    assert counts.max() > 100
+    found = suffix_dedup._suffixes(batch, 20, 6, grams[counts > 10])
+    assert max(Counter(found.column("gram").to_pylist()).values()) < 10
+    carried = np.frombuffer(b"".join(found.column("windows").to_pylist()), np.uint64)
+    assert set(carried.tolist()) == set(np.concatenate([windows for *_, windows in runs]).tolist())
+
+
 def test_kept_text_keeps_its_white_space():
     assert suffix_dedup.kept_text("a  b\nc d", bytes([0, 1, 0, 0])) == "a  c d"
 

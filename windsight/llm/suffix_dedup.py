@@ -8,9 +8,10 @@ the earliest comes first.  Neighbours are extended to the left and the right
 over the windows around the minimiser, and every window that an earlier
 neighbour also has is a repeat.
 
-A suffix carries a short hash of each window that belongs to its minimiser in
-place of its words.  These are only compared among suffixes with the same first
-gram, so 32 bits suffice.
+A suffix carries a 64-bit hash of each window that belongs to its minimiser in
+place of its words.  The first gram only decides where suffixes meet.  Suffixes
+with a very common first gram are cut into their windows, which are dealt by
+their own hashes: equal windows still meet, but no task gets all the rest.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from pyspark.sql import functions as F
 from windsight.llm.text_blocks import cover, gram_hashes, hash_words, map_batches, mix, text_bytes
 from windsight.session import ship_package
 
-_SUFFIX = [("gram", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("windows", pa.binary())]
+#: Share of the documents in which common grams are sought, and how many suffixes must begin with one there.
+SOUGHT_SHARE, COMMON_SUFFIXES = 0.001, 20
+
+_SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("windows", pa.binary())]
 
 
 def minimiser_runs(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,16 +49,41 @@ def minimiser_runs(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarra
     return np.append(starts, len(windows)), grams[places[starts]], windows
 
 
-def _suffixes(batch: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
-    """The kept suffixes of a batch of documents.
+def common_grams(docs: DataFrame, length: int, gram: int) -> np.ndarray:
+    """Hashes of grams that begin very many suffixes.
+
+    They are sought in a sample, which only decides how suffixes are dealt:
+    any choice gives the same repeats.
+    """
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = [minimiser_runs(hash_words(text.split()), length, gram)[1] for text in text_bytes(batch)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["gram"])
+
+    counts = docs.select("text").sample(SOUGHT_SHARE, 1).mapInArrow(heads, "gram long").groupBy("gram").count()
+    return np.array([row.gram for row in counts.where(F.col("count") >= COMMON_SUFFIXES).collect()], np.int64).view(np.uint64)
+
+
+def _first_places(values: np.ndarray) -> np.ndarray:
+    """Mask of the values that do not occur before."""
+    first = np.zeros(len(values), bool)
+    first[np.unique(values, return_index=True)[1]] = True
+    return first
+
+
+def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray) -> pa.RecordBatch:
+    """The kept suffixes of a batch of documents, those with ``common`` grams cut into windows.
 
     Runs that an earlier document of the batch has word for word are repeats
     for sure: they travel as places only, without windows to compare.
     """
     ids = batch.column("doc_id").to_numpy()
     docs, grams, starts, sizes, windows = [], [], [], [], []
-    for i, text in zip(np.argsort(ids, kind="stable").tolist(), map(text_bytes(batch).__getitem__, np.argsort(ids, kind="stable"))):
-        edges, heads, hashes = minimiser_runs(hash_words(text.split()), length, gram)
+    texts = text_bytes(batch)
+    for i in np.argsort(ids, kind="stable").tolist():
+        edges, heads, hashes = minimiser_runs(hash_words(texts[i].split()), length, gram)
         if len(heads):
             docs.append(np.full(len(heads), ids[i]))
             grams.append(heads)
@@ -67,16 +96,30 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     ends = np.cumsum(sizes)
     with np.errstate(over="ignore"):
         totals = np.concatenate([[np.uint64(0)], np.cumsum(mix(windows + (np.arange(len(windows)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)))])
-        content = mix(totals[ends] - totals[ends - sizes] + grams)
-    first = np.zeros(len(content), bool)
-    first[np.unique(content, return_index=True)[1]] = True
+        first = _first_places(mix(totals[ends] - totals[ends - sizes] + grams))
+    windows = windows[np.repeat(first, sizes)]
+    held = np.where(first, sizes, 0)  # windows that travel with each run
+
+    cut = first & np.isin(grams, common)
+    if cut.any():
+        parts = np.where(cut, sizes, 1)
+        run = np.repeat(np.arange(len(parts)), parts)
+        starts = starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts)
+        docs, grams, cut = docs[run], grams[run], cut[run]
+        sizes, held = np.where(cut, 1, sizes[run]), np.where(cut, 1, held[run])
+        single = windows[(np.cumsum(held) - held)[cut]]
+        grams[cut] = single
+        new = np.ones(len(run), bool)
+        new[cut] = _first_places(single)
+        windows, held = windows[np.repeat(new, held)], np.where(new, held, 0)
+
     # Places alone may go to any task, so they are spread by document and place.
-    key = np.where(first, grams, mix(content + docs.astype(np.uint64) + starts.astype(np.uint64))).view(np.int64)
-    short = windows.astype(np.uint32)[np.repeat(first, sizes)]
-    offsets = np.concatenate([[0], np.cumsum(np.where(first, sizes, 0))]).astype(np.int32) * 4
-    binary = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(short.tobytes())])
-    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(docs), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), binary],
-                                      [name for name, _ in _SUFFIX])
+    with np.errstate(over="ignore"):
+        key = np.where(held > 0, grams, mix(mix(docs.astype(np.uint64)) + starts.astype(np.uint64)))
+    offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32) * 8
+    binary = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(windows.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs), pa.array(starts.astype(np.int32)),
+                                       pa.array(sizes.astype(np.int32)), binary], [name for name, _ in _SUFFIX])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,23 +131,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, docs, starts, sizes = (batch.column(i).to_numpy() for i in range(4))
         binary = batch.column("windows")
         offsets = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, 4 * binary.offset)
-        short = np.frombuffer(binary.buffers()[2] or b"", np.uint32, (offsets[-1] - offsets[0]) // 4, offsets[0]).astype(np.uint64)
-        counts = np.diff(offsets) // 4
+        windows = np.frombuffer(binary.buffers()[2] or b"", np.uint64, (offsets[-1] - offsets[0]) // 8, offsets[0])
+        counts = np.diff(offsets) // 8
         owner = np.repeat(np.arange(len(grams)), counts)
-        with np.errstate(over="ignore"):
-            keys = mix(mix(grams.view(np.uint64))[owner] + short)
-        repeated = np.ones(len(keys), bool)
-        repeated[np.unique(keys, return_index=True)[1]] = False
+        repeated = ~_first_places(windows)
         if grams[0] == last:
             head = int(np.searchsorted(owner, np.searchsorted(grams, last, "right")))
-            repeated[:head] |= np.isin(keys[:head], seen)
+            repeated[:head] |= np.isin(windows[:head], seen)
         else:
             seen = np.empty(0, np.uint64)
         tail = int(np.searchsorted(owner, np.searchsorted(grams, grams[-1])))
-        seen = np.union1d(seen, keys[tail:]) if grams[-1] == last else np.unique(keys[tail:])
+        seen = np.union1d(seen, windows[tail:]) if grams[-1] == last else np.unique(windows[tail:])
         last = grams[-1]
 
-        place = starts[owner] + np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+        place = starts[owner] + np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
         place, owner = place[repeated], owner[repeated]
         new = np.concatenate([[True], (np.diff(place) != 1) | (np.diff(owner) != 0)]) if len(place) else np.empty(0, bool)
         firsts = np.flatnonzero(new)
@@ -118,12 +158,13 @@ def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """``doc_id``, ``start`` and ``size``: runs of windows of ``length`` words
     that also start earlier, in a smaller ``doc_id`` or before in the document."""
     ship_package(docs.sparkSession)
-    kinds = "gram long, doc_id long, start int, size int, windows binary"
+    common = common_grams(docs, length, gram)
+    kinds = "gram int, doc_id long, start int, size int, windows binary"
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield _suffixes(batch, length, gram)
+                yield _suffixes(batch, length, gram, common)
 
     kept = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("text is not null").mapInArrow(suffixes, kinds)
     return (kept.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
