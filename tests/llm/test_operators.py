@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, packing, quality_rules, suffix_dedup, token_counts,
                            url_rules)
 
@@ -68,6 +69,22 @@ def test_repeated_passages(docs, texts, empty, length, gram):
     assert suffix_dedup.removal_report(empty, length, gram).isEmpty()
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_rows_alike_keep_their_first_and_rows_without_an_id_stay(spark, parts):
+    draw = np.random.RandomState(4)
+    one, two, three, short = (" ".join(draw.choice(WORDS, n)) for n in (80, 90, 70, 10))
+    rows = [(1, one, "a"), (1, one, "a"), (1, two, "b"), (2, short, "c"), (2, short, "c"), (None, three, "d"), (None, three, "d"), (None, one, "e"),
+            (None, short, "f"), (3, f"{short} {two}", "g"), (None, None, "h")]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, source string, n_chars int").repartition(parts)
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert kept.columns == docs.columns
+    wanted = [(1, one, "a"), (1, two, "b"), (2, short, "c"), (2, short, "c"), (None, three, "d"), (None, short, "f"), (3, f"{short} ", "g"), (None, "", "h")]
+    assert Counter(map(tuple, kept.collect())) == Counter((*r, len(r[1])) for r in wanted)
+    report = suffix_dedup.removal_report(docs)
+    assert Counter((r.doc_id, r.n_words, r.n_removed) for r in report.collect()) == Counter(
+        [(1, 80, 0), (1, 80, 80), (1, 90, 0), (2, 10, 0), (2, 10, 0), (None, 70, 0), (None, 70, 70), (None, 80, 80), (None, 10, 0), (3, 100, 90), (None, 0, 0)])
+
+
 def test_common_grams_do_not_change_the_repeats(docs, monkeypatch):
     plain = _rows(suffix_dedup.removal_report(docs, 20, 6))
     monkeypatch.setattr(suffix_dedup, "SOUGHT_SHARE", 1.0)
@@ -80,7 +97,7 @@ def test_windows_around_a_common_gram_are_dealt_apart_and_whole():
     draw = np.random.RandomState(5)
     passage = list(draw.choice(WORDS, 12))
     texts = [" ".join([*draw.choice(WORDS, 60), *passage, *draw.choice(WORDS, 60)]) for _ in range(300)]
-    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "digest": list(range(300)), "text": texts})
     runs = [suffix_dedup.minimiser_runs(suffix_dedup.hash_words(t.encode().split()), 20, 6) for t in texts]
     grams, counts = np.unique(np.concatenate([heads for _, heads, _ in runs]), return_counts=True)
     assert counts.max() > 100

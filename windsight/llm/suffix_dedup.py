@@ -22,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from windsight.llm.text_blocks import cover, gram_hashes, hash_words, map_batches, mix, text_bytes
 from windsight.session import ship_package
@@ -31,7 +32,7 @@ from windsight.session import ship_package
 #: Share of the documents in which common grams are sought, and how many suffixes must begin with one there.
 SOUGHT_SHARE, COMMON_SUFFIXES = 0.001, 20
 
-_SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("windows", pa.binary())]
+_SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("windows", pa.binary())]
 
 
 def minimiser_runs(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,20 +80,24 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray)
     Runs that an earlier document of the batch has word for word are repeats
     for sure: they travel as places only, without windows to compare.
     """
-    ids = batch.column("doc_id").to_numpy()
-    docs, grams, starts, sizes, windows = [], [], [], [], []
+    ids, marks = batch.column("doc_id").to_numpy(), batch.column("digest").to_numpy()
+    order = np.lexsort((marks, ids))
+    again = (np.diff(ids[order], prepend=0) == 0) & (np.diff(marks[order], prepend=0) == 0)
+    again[0] = False
+    docs, digests, grams, starts, sizes, windows = [], [], [], [], [], []
     texts = text_bytes(batch)
-    for i in np.argsort(ids, kind="stable").tolist():
+    for i in order[~again].tolist():
         edges, heads, hashes = minimiser_runs(hash_words(texts[i].split()), length, gram)
         if len(heads):
             docs.append(np.full(len(heads), ids[i]))
+            digests.append(np.full(len(heads), marks[i]))
             grams.append(heads)
             starts.append(edges[:-1])
             sizes.append(np.diff(edges))
             windows.append(hashes)
     if not docs:
         return pa.RecordBatch.from_pylist([], pa.schema(_SUFFIX))
-    docs, grams, starts, sizes, windows = map(np.concatenate, (docs, grams, starts, sizes, windows))
+    docs, digests, grams, starts, sizes, windows = map(np.concatenate, (docs, digests, grams, starts, sizes, windows))
     ends = np.cumsum(sizes)
     with np.errstate(over="ignore"):
         totals = np.concatenate([[np.uint64(0)], np.cumsum(mix(windows + (np.arange(len(windows)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)))])
@@ -105,7 +110,7 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray)
         parts = np.where(cut, sizes, 1)
         run = np.repeat(np.arange(len(parts)), parts)
         starts = starts[run] + np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts)
-        docs, grams, cut = docs[run], grams[run], cut[run]
+        docs, digests, grams, cut = docs[run], digests[run], grams[run], cut[run]
         sizes, held = np.where(cut, 1, sizes[run]), np.where(cut, 1, held[run])
         single = windows[(np.cumsum(held) - held)[cut]]
         grams[cut] = single
@@ -115,25 +120,36 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray)
 
     # Places alone may go to any task, so they are spread by document and place.
     with np.errstate(over="ignore"):
-        key = np.where(held > 0, grams, mix(mix(docs.astype(np.uint64)) + starts.astype(np.uint64)))
+        key = np.where(held > 0, grams, mix(mix((docs ^ digests).astype(np.uint64)) + starts.astype(np.uint64)))
     offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32) * 8
     binary = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(windows.tobytes())])
-    return pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs), pa.array(starts.astype(np.int32)),
-                                       pa.array(sizes.astype(np.int32)), binary], [name for name, _ in _SUFFIX])
+    return pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs), pa.array(digests),
+                                       pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), binary], [name for name, _ in _SUFFIX])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of repeated windows among sorted suffixes."""
+    """Places of repeated windows among sorted suffixes.
+
+    Rows with the same id and text send the same suffixes; only the first of these counts.
+    """
     last, seen = None, np.empty(0, np.uint64)  # first gram of the last suffix, and its windows so far
+    before = None  # document and place of the last suffix with windows
     for batch in batches:
         if not batch.num_rows:
             continue
-        grams, docs, starts, sizes = (batch.column(i).to_numpy() for i in range(4))
+        grams, docs, digests, starts, sizes = (batch.column(i).to_numpy() for i in range(5))
         binary = batch.column("windows")
         offsets = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, 4 * binary.offset)
         windows = np.frombuffer(binary.buffers()[2] or b"", np.uint64, (offsets[-1] - offsets[0]) // 8, offsets[0])
         counts = np.diff(offsets) // 8
         owner = np.repeat(np.arange(len(grams)), counts)
+        full = np.flatnonzero(counts)
+        names = np.stack([docs, digests, starts.astype(np.int64)])[:, full]
+        again = np.zeros(len(grams), bool)
+        if len(full):
+            again[full[1:]] = (names[:, 1:] == names[:, :-1]).all(axis=0)
+            again[full[0]] = before == tuple(names[:, 0])
+            before = tuple(names[:, -1])
         repeated = ~_first_places(windows)
         if grams[0] == last:
             head = int(np.searchsorted(owner, np.searchsorted(grams, last, "right")))
@@ -144,46 +160,62 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.union1d(seen, windows[tail:]) if grams[-1] == last else np.unique(windows[tail:])
         last = grams[-1]
 
+        repeated &= ~again[owner]
         place = starts[owner] + np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
         place, owner = place[repeated], owner[repeated]
         new = np.concatenate([[True], (np.diff(place) != 1) | (np.diff(owner) != 0)]) if len(place) else np.empty(0, bool)
         firsts = np.flatnonzero(new)
         known = counts == 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([docs[known], docs[owner[firsts]]])), pa.array(np.concatenate([starts[known], place[firsts]]).astype(np.int32)),
-             pa.array(np.concatenate([sizes[known], np.diff(np.append(firsts, len(place)))]).astype(np.int32))], ["doc_id", "start", "size"])
+            [pa.array(np.concatenate([docs[known], docs[owner[firsts]]])), pa.array(np.concatenate([digests[known], digests[owner[firsts]]])),
+             pa.array(np.concatenate([starts[known], place[firsts]]).astype(np.int32)),
+             pa.array(np.concatenate([sizes[known], np.diff(np.append(firsts, len(place)))]).astype(np.int32))], ["doc_id", "digest", "start", "size"])
 
 
 def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``size``: runs of windows of ``length`` words
-    that also start earlier, in a smaller ``doc_id`` or before in the document."""
+    """``doc_id``, ``digest``, ``start`` and ``size``: runs of windows of ``length`` words
+    that also start earlier, in a smaller ``doc_id`` and ``digest`` or before in the document.
+
+    ``docs`` has ``doc_id``, ``digest`` and ``text``; rows alike in all three count as one.
+    """
     ship_package(docs.sparkSession)
     common = common_grams(docs, length, gram)
-    kinds = "gram int, doc_id long, start int, size int, windows binary"
+    kinds = "gram int, doc_id long, digest long, start int, size int, windows binary"
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield _suffixes(batch, length, gram, common)
 
-    kept = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("text is not null").mapInArrow(suffixes, kinds)
-    return (kept.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
-            .mapInArrow(_compare, "doc_id long, start int, size int"))
+    kept = docs.where("text is not null").mapInArrow(suffixes, kinds)
+    return (kept.repartition("gram").sortWithinPartitions("gram", "doc_id", "digest", "start")
+            .mapInArrow(_compare, "doc_id long, digest long, start int, size int"))
 
 
 def _with_repeats(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """``doc_id`` and ``text`` with the places of the document's repeated windows."""
-    repeats = repeated_windows(docs, length, gram).groupBy("doc_id").agg(
+    """``text``, the other columns as ``document``, the places of the text's
+    repeated windows, and whether the row has the id and text of another before it.
+
+    An id need not be unique or set: a row is known by its id and a digest of
+    its text.  Rows without an id come last.
+    """
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("document"), "text",
+                       F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("digest"))
+    repeats = repeated_windows(rows.select("doc_id", "digest", "text"), length, gram).groupBy("doc_id", "digest").agg(
         F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").join(repeats.hint("merge"), "doc_id", "left")
+    alike = Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64("document"))
+    return (rows.withColumn("again", F.row_number().over(alike) > 1).join(repeats.hint("merge"), ["doc_id", "digest"], "left")
+            .select("document", "text", "again", "starts", "sizes"))
 
 
 def _removed_words(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
     """For each text of :func:`_with_repeats`, a mask of the words that lie in a repeated window."""
     masks = []
-    for text, starts, sizes in zip(text_bytes(batch), batch.column("starts").to_pylist(), batch.column("sizes").to_pylist()):
+    for text, again, starts, sizes in zip(text_bytes(batch), *(batch.column(c).to_pylist() for c in ("again", "starts", "sizes"))):
         edges = np.zeros(len(text.split()) + 1, np.int64)
-        if starts:
+        if again and len(edges) > length:
+            edges[0] = 1
+        elif starts:
             np.add.at(edges, starts, 1)
             np.add.at(edges, np.array(starts) + np.array(sizes) + length - 1, -1)
         masks.append(np.cumsum(edges[:-1]) > 0)
@@ -201,21 +233,25 @@ def kept_text(text: str, removed: bytes) -> str:
 
 
 def without_repeats(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFrame:
-    """``doc_id`` and ``text`` of every document without its repeated passages.
+    """Every document, with all its columns, without the repeated passages of its ``text``.
 
     A word is repeated when a window of ``length`` words around it also starts
     earlier, in a smaller ``doc_id`` or before in the document; windows are
-    judged on the input.  Documents that lost every word are left out; a text
-    without words stays, null as empty.
+    judged on the input.  Rows with the same id and text follow one another, so
+    the first stays; rows without an id come last.  Documents that lost every
+    word are left out; a text without words stays, null as empty.
     """
 
     def rows(batch: pa.RecordBatch) -> dict:
         masks = _removed_words(batch, length)
-        return {"doc_id": batch.column("doc_id"),
+        return {"document": batch.column("document"),
                 "text": [kept_text(t or "", m.tobytes()) for t, m in zip(batch.column("text").to_pylist(), masks)],
                 "gone": [bool(len(m) and m.all()) for m in masks]}
 
-    return map_batches(_with_repeats(docs, length, gram), rows, "doc_id long, text string, gone boolean").where("not gone").drop("gone")
+    found = _with_repeats(docs, length, gram)
+    schema = StructType([found.schema["document"], StructField("text", StringType()), StructField("gone", BooleanType())])
+    return map_batches(found, rows, schema).where("not gone").select(
+        *(F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns))
 
 
 def removal_report(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFrame:
@@ -230,4 +266,5 @@ def removal_report(docs: DataFrame, length: int = 50, gram: int = 12) -> DataFra
                 "n_removed": pa.array([int(m.sum()) for m in masks], pa.int64()),
                 "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
 
-    return map_batches(_with_repeats(docs, length, gram), rows, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    found = _with_repeats(docs.select("doc_id", "text"), length, gram).withColumn("doc_id", F.col("document.doc_id").cast("long")).drop("document")
+    return map_batches(found, rows, "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windsight.session import ship_package
 
@@ -25,11 +26,11 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str, *columns: str
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
-def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Apply ``rows`` to every Arrow batch; it returns the output columns by
-    name, in the order and types of the DDL ``schema``."""
+    name, in the order and types of ``schema``, a struct or DDL of plain types."""
     ship_package(df.sparkSession)
-    names = [part.split()[0] for part in schema.split(",")]
+    names = schema.names if isinstance(schema, StructType) else [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
