@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -189,6 +190,12 @@ def test_quality_counts(docs, texts):
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words)) and not (row.base_failed and row.kept)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.when(F.xxhash64("id") < 0, "soon").otherwise("late").alias("text"))
+    weights = quality_rules.bucket_weights(docs, docs)
+    assert spark.range(1).select(F.array_distinct(weights)).first()[0] == [0.0]
+
+
 def test_held_out_verdicts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{n}.parquet") for n in ("documents", "labels"))
     judged = quality_rules.judge_documents(docs, labels.where("quality = 1 and toxic = 0 and doc_id % 2 = 0"))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 #: Buckets that words are hashed into; fixed, so the weights fit in one literal.
 BUCKETS = 1 << 16
-#: Trusted documents used at most, those with the lowest id hash.
-TRUSTED_DOCS = 200_000
 #: Standard errors by which a bucket's log ratio is shrunk towards zero.
 SHRINK = 4.0
 #: Documents with a lower mean log ratio are rejected.
@@ -45,9 +43,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     ``trusted`` holds the ``doc_id`` of documents known to be good.  Without
     any, every weight is 0.
     """
-    chosen = (trusted.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).withColumn("good", F.lit(True)))
-    words = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True))
+    words = (docs.select("doc_id", "text").join(known, "doc_id", "left")
              .select("good", F.explode(scored_words(F.col("text"))).alias("word")))
     counts = words.groupBy(bucket_of(F.col("word")).alias("bucket")).agg(
         F.count(F.lit(1)).alias("raw"), F.count("good").alias("good"))
