@@ -196,6 +196,14 @@ def test_every_trusted_document_counts(spark):
     assert spark.range(1).select(F.array_distinct(weights)).first()[0] == [0.0]
 
 
+def test_a_bad_pair_of_ordinary_words_lowers_the_score(spark):
+    texts = ["red apple blue stone " * 5, "red stone blue apple " * 5]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(2000)], "doc_id long, text string")
+    judged = quality_rules.judge_documents(docs, docs.where("doc_id % 2 = 0")).groupBy("document.text").agg(F.min("score"))
+    scores = _rows(judged)
+    assert scores[texts[1]][1] < -0.02 < 0 < scores[texts[0]][1]
+
+
 def test_held_out_verdicts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{n}.parquet") for n in ("documents", "labels"))
     judged = quality_rules.judge_documents(docs, labels.where("quality = 1 and toxic = 0 and doc_id % 2 = 0"))

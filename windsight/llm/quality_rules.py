@@ -1,8 +1,8 @@
 """Quality rules: plain counts, and a hashed n-gram likelihood ratio.
 
-The ratio compares two multinomials over hashed words: trusted documents and
-the raw corpus.  A document's score is the mean log ratio of its words, so a
-long document is judged like a short one.  A bucket counts only as far as its
+The ratio compares two multinomials over hashed words and word pairs: trusted
+documents and the raw corpus.  A document's score is the mean log ratio of its
+words plus that of its pairs, so a long document is judged like a short one.  A bucket counts only as far as its
 ratio exceeds chance: rare words would add noise otherwise.
 
 Everything here is built-in column functions; no Python runs on executors.
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Buckets that words are hashed into; fixed, so the weights fit in one literal.
+from windsight.llm.groups import written
+
+#: Buckets that words are hashed into, and as many for pairs; fixed, so the weights fit in one literal.
 BUCKETS = 1 << 16
 #: Standard errors by which a bucket's log ratio is shrunk towards zero.
 SHRINK = 4.0
@@ -33,26 +35,36 @@ def scored_words(text: Column) -> Column:
     return split_words(F.replace(F.replace(F.lower(text), F.lit("."), F.lit("")), F.lit(","), F.lit("")))
 
 
-def bucket_of(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+def word_buckets(words: str) -> Column:
+    return F.expr(f"transform({words}, w -> int(pmod(xxhash64(w), {BUCKETS})))")
+
+
+def pair_buckets(words: str) -> Column:
+    """Buckets of neighbouring words, which follow those of single words."""
+    return F.expr(f"transform(slice({words}, 2, greatest(size({words}) - 1, 0)), "
+                  f"(w, i) -> int({BUCKETS} + pmod(xxhash64(get({words}, i), w), {BUCKETS})))")
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> Column:
-    """Log ratio per bucket as an array literal, from the words of all documents.
+    """Log ratio per bucket as an array literal, from the words and pairs of all documents.
 
+    A pair counts once a document, or one that a single document repeats would weigh against it.
     ``trusted`` holds the ``doc_id`` of documents known to be good.  Without
     any, every weight is 0.
     """
     known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True))
     words = (docs.select("doc_id", "text").join(known, "doc_id", "left")
-             .select("good", F.explode(scored_words(F.col("text"))).alias("word")))
-    counts = words.groupBy(bucket_of(F.col("word")).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("raw"), F.count("good").alias("good"))
-    share = counts.agg((F.sum("good") / F.sum("raw")).alias("share")).first()[0] or 0.0
-    expected = F.col("raw") * share + 0.5
+             .select("good", scored_words(F.col("text")).alias("scored")))
+    counts = (words.select("good", F.explode(F.concat(word_buckets("scored"), F.array_distinct(pair_buckets("scored")))).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("good")))
+    counts = written(counts, "word-counts")
+    paired = F.col("bucket") >= BUCKETS
+    shares = {row.paired: row.share or 0.0 for row in counts.groupBy(paired.alias("paired")).agg((F.sum("good") / F.sum("raw")).alias("share")).collect()}
+    share = shares.get(False, 0.0)
+    expected = F.col("raw") * F.when(paired, shares.get(True, 0.0)).otherwise(share) + 0.5
     ratio = F.log((F.col("good") + 0.5) / expected)
     shrunk = F.signum(ratio) * F.greatest(F.abs(ratio) - SHRINK / F.sqrt(expected), F.lit(0.0))
-    weights = ["0"] * BUCKETS
+    weights = ["0"] * (2 * BUCKETS)
     if share:
         for row in counts.select("bucket", F.round(shrunk, 5).alias("weight")).where("weight != 0").collect():
             weights[row.bucket] = f"{row.weight:.5f}"
@@ -87,6 +99,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Repeated rows are judged alike.
     """
     weights = bucket_weights(docs, trusted)
+
+    def mean_weight(buckets: Column, count: Column) -> Column:
+        return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(weights, b), lambda total: total / F.greatest(count, F.lit(1)))
+
     texts = docs.select(F.struct("*").alias("document")).withColumn("text", F.coalesce("document.text", F.lit("")))
     words = texts.select("document", "text", split_words(F.col("text")).alias("words"), scored_words(F.col("text")).alias("scored"))
     counted = words.select(
@@ -95,8 +111,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        F.aggregate("scored", F.lit(0.0), lambda total, w: total + F.get(weights, bucket_of(w)),
-                    lambda total: total / F.greatest(F.size("scored"), F.lit(1))).alias("score"))
+        (mean_weight(word_buckets("scored"), F.size("scored")) + mean_weight(pair_buckets("scored"), F.size("scored") - 1)).alias("score"))
     later = ", ".join(f"get(hashes, i + {k})" for k in range(1, WINDOW))
     counted = counted.withColumn("windows", F.expr(
         f"transform(slice(hashes, 1, greatest(size(hashes) - {WINDOW - 1}, 0)), (h, i) -> xxhash64(h, {later}))"))
