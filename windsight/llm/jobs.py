@@ -7,15 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, packing, quality_rules, suffix_dedup, token_counts,
-                           url_rules)
+from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, minmax_dedup, packing, quality_rules, stratified_search,
+                           suffix_dedup, token_alignment, token_counts, url_rules)
 from windsight.llm.groups import written
 from windsight.llm.text_blocks import read_text_table
 from windsight.session import new_run_folder
 
 #: Tokens that a model reads at once.
 CONTEXT_TOKENS = 4096
-PIECE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json"
+PIECE_MODEL, WORD_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
 WORD_END_ID = 2
 
 #: Host, path and verdict of the fixed URL rules.
@@ -29,8 +29,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def word_tokenizer() -> str:
-    with open(tokenizer_file(WORD_MODEL), encoding="utf-8") as file:
+def word_tokenizer(name: str = WORD_MODEL) -> str:
+    """A tokenizer's JSON text."""
+    with open(tokenizer_file(name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -102,3 +103,20 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.jaccard_groups(documents(spark, data_dir), shingle=3, percent=90)
+
+
+def near_copies_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and which one of each stays."""
+    return minmax_dedup.near_copy_groups(documents(spark, data_dir), shingle=3, percent=85)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by a ranked word search."""
+    items = read_text_table(spark, data_dir, "benchmark", "item_id", "text")
+    return stratified_search.search_documents(documents(spark, data_dir), items)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    model = token_counts.read_model(tokenizer_file(PIECE_MODEL))
+    return token_alignment.alignment_report(documents(spark, data_dir), word_tokenizer(BYTE_MODEL), model)
