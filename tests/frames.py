@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("readings", "model_scores", "turbines", "sites")
+TABLES = ("readings", "model_scores", "turbines", "sites", "score_history", "scoring_runs")
 
 
 def run_reference(sql: str, data_dir: str) -> pd.DataFrame:

@@ -13,6 +13,8 @@ READINGS = "readings"
 MODEL_SCORES = "model_scores"
 TURBINES = "turbines"
 SITES = "sites"
+SCORE_HISTORY = "score_history"
+SCORING_RUNS = "scoring_runs"
 
 ID_COL = "reading_id"
 LABEL_COL = "Maintenance_Label"
@@ -24,6 +26,8 @@ REQUIRED = {
     MODEL_SCORES: ("reading_id", "model", "score", "scored_at"),
     TURBINES: ("Turbine_ID", "site_id"),
     SITES: ("site_id", "site_name"),
+    SCORE_HISTORY: ("reading_id", "run_key", "score", "scored_at"),
+    SCORING_RUNS: ("run_key", "model", "model_version"),
 }
 
 
@@ -57,3 +61,11 @@ def read_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SITES)
+
+
+def read_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SCORE_HISTORY)
+
+
+def read_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SCORING_RUNS)
