@@ -11,16 +11,8 @@ from windsight.functions.labels import strip_white_space
 
 DEFAULT_SITE_NAME = "Wind Farm"
 
-# The message wording, split around its four fields (asset, site, models,
-# time).  Pieces are joined with concat rather than a format string so that
-# a '%' in a site name is kept as it is.
-MESSAGE_PIECES = (
-    "⚠️ Maintenance Alert: Turbine ",
-    " at ",
-    " requires inspection. Triggered by ",
-    " model(s). Generated on ",
-    ".",
-)
+#: The message of one alert; the four fields are filled in order.
+MESSAGE = "⚠️ Maintenance Alert: Turbine %s at %s requires inspection. Triggered by %s model(s). Generated on %s."
 TIMESTAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
@@ -53,6 +45,4 @@ def alert_message(turbine: Column, site_name: Column, models: Column,
     """
     asset = F.coalesce(turbine.cast("string"), F.lit("nan"))
     model_text = F.replace(F.coalesce(models, F.lit("model")), F.lit(","), F.lit(" & "))
-    p = MESSAGE_PIECES
-    return F.concat(F.lit(p[0]), asset, F.lit(p[1]), site_name, F.lit(p[2]),
-                    model_text, F.lit(p[3]), F.lit(generated_at), F.lit(p[4]))
+    return F.format_string(MESSAGE, asset, site_name, model_text, F.lit(generated_at))
