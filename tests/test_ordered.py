@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from windsight.operators.ordered import dense_index, running_totals
+from windsight.operators.ordered import add_range_numbers, dense_index, running_totals
 
 
 def _rows(spark, n=500):
@@ -37,3 +37,11 @@ def test_dense_index_is_gapless_and_ordered_whatever_the_layout(spark):
     assert sorted(pa["row_index"]) == list(range(600))
     order = df.toPandas().sort_values(["ts", "rid"])["rid"].tolist()
     assert pa.set_index("rid").loc[order, "row_index"].tolist() == list(range(600))
+
+
+def test_tasks_keep_their_size_as_the_rows_grow(spark):
+    for n in (20_000, 200_000):
+        rows = spark.range(n).select(F.col("id").alias("score"), F.lit(1).alias("one"), F.lit("m").alias("model"))
+        ranged, ranges = add_range_numbers(rows, ["model"], ["score"], rows_per_range=1000)
+        sizes = ranged.groupBy("_range").count().toPandas()["count"]
+        assert ranges == n // 1000 and len(sizes) > 0.9 * ranges and sizes.max() < 3000

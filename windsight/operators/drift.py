@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from windsight.operators.ordered import DEFAULT_ROWS_PER_RANGE, running_totals
 from windsight.operators.scores import is_finite
+from windsight.session import written
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -38,8 +39,8 @@ def score_drift(scores: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE)
     # The first week's counts are laid beside those of every week.
     opening = counts.join(starts.select("model", "week"), ["model", "week"]).select("model", "score", F.col("n").alias("first_n"))
     beside = weeks.select("model", "week").join(opening, "model").select("model", "week", "score", F.lit(0).cast("long").alias("n"), "first_n")
-    both = counts.withColumn("first_n", F.lit(0).cast("long")).unionByName(beside).groupBy("model", "week", "score").agg(
-        F.sum("n").alias("n"), F.sum("first_n").alias("first_n"))
+    both = written(counts.withColumn("first_n", F.lit(0).cast("long")).unionByName(beside).groupBy("model", "week", "score").agg(
+        F.sum("n").alias("n"), F.sum("first_n").alias("first_n")), "score-counts")
     totals = running_totals(both, ["model", "week"], ["score"], ["n", "first_n"], rows_per_range=rows_per_range)
 
     sized = totals.join(weeks, ["model", "week"]).join(starts.select("model", "first_rows"), "model")

@@ -4,14 +4,14 @@ A window ``partitionBy(model).orderBy(score)`` runs each model in a single
 task, which does not survive a model holding a third of a very large table.
 These helpers keep the result exact while spreading the work:
 
-1. sample the sort key and pick range bounds, as a range partitioner does
-   (the sample and the bounds are bounded in size);
-2. give every row the number of its range (a binary search over the bounds);
-3. total each (group, range) - a small table - and prefix-sum those totals;
-4. run the window inside each (group, range) only, and add the range offset.
-
-Rows must be unique on (group, order) columns; callers aggregate ties first
-(the curve code counts labels per distinct score).
+1. deal the rows into ranges of about equal size along the order, and write
+   them with their range's number, so that retries can't see other ranges;
+2. total each (group, range) - a small table - and prefix-sum those totals;
+3. run the window inside each (group, range) only, and add the range offset.
+
+The number of ranges grows with the rows, so a task always gets about the same
+number of them.  Rows must be unique on (group, order) columns; callers
+aggregate ties first (the curve code counts labels per distinct score).
 """
 
 from __future__ import annotations
@@ -20,17 +20,14 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from windsight.functions.times import wall_micros
-from pyspark.sql.types import IntegerType, StructField, StructType
+from windsight.session import written
 
 BUCKET_COL = "_range"
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
-SAMPLE_PER_RANGE = 40
-SAMPLE_SEED = 7
 MIN_ROWS_PER_RANGE = 1000
+#: ``monotonically_increasing_id`` holds a row's place in its partition in the lower bits.
+PLACE_BITS = 33
 
 
 def count_at_or_below(df: DataFrame, bounds: Column, length: int, value: Column,
@@ -52,29 +49,13 @@ def count_at_or_below(df: DataFrame, bounds: Column, length: int, value: Column,
     return df
 
 
-def _orderable(df: DataFrame, name: str, descending: bool) -> Column:
-    """A column ordering like ``name`` whose values survive a driver round trip."""
-    dtype = df.schema[name].dataType
-    col = F.col(name)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        out = col.cast("long")
-    elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        out = col.cast("double")
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        out = wall_micros(col) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(col)
-    elif isinstance(dtype, T.DateType):
-        out = F.unix_date(col).cast("long")
-    elif isinstance(dtype, T.BooleanType):
-        out = col.cast("int").cast("long")
-    else:
-        if descending:
-            raise ValueError("descending order is supported for numeric columns only")
-        return col.cast("string")
-    return -out if descending else out
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    return F.lit(value).cast(dtype) if value is not None else F.lit(None).cast(dtype)
+def range_count(df: DataFrame, keys: list[str], rows: int, rows_per_range: int) -> int:
+    """Ranges of about ``rows_per_range`` rows; without groups, enough to use every core."""
+    ranges = max(1, math.ceil(rows / max(1, rows_per_range)))
+    if not keys:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        ranges = max(ranges, min(cores, rows // MIN_ROWS_PER_RANGE))
+    return ranges
 
 
 def add_range_numbers(df: DataFrame, keys: list[str], order: list[str],
@@ -83,37 +64,15 @@ def add_range_numbers(df: DataFrame, keys: list[str], order: list[str],
                       total_rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_range``: a number that never decreases along (keys, order).
 
-    Returns the frame and the number of ranges.  The number of ranges grows
-    with the row count so each holds about ``rows_per_range`` rows; a small
-    input gets a single range and no sampling at all.
+    Returns the frame and the number of ranges.  A small input gets a single
+    range and is not dealt out at all; others are written.
     """
-    parts = [_orderable(df, c, False) for c in keys] + \
-            [_orderable(df, c, descending) for c in order]
-    names = [f"k{i}" for i in range(len(parts))]
-    sort_key = F.struct(*[p.alias(n) for p, n in zip(parts, names)])
-    n = df.count() if total_rows is None else total_rows
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / max(1, rows_per_range))))
-    if not keys:
-        # without groups a single range would be one task; use every core
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        ranges = max(ranges, min(cores, n // MIN_ROWS_PER_RANGE))
-    if ranges <= 1:
-        return df.withColumn(BUCKET_COL, F.lit(0)), 1
-    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / max(1, n))
-    keyed = df.select(sort_key.alias("sk")).select("sk.*")
-    sample = keyed.sample(False, fraction, seed=SAMPLE_SEED).orderBy(*names).collect()
-    if not sample:
+    ranges = range_count(df, keys, df.count() if total_rows is None else total_rows, rows_per_range)
+    if ranges == 1:
         return df.withColumn(BUCKET_COL, F.lit(0)), 1
-    types = [f.dataType for f in keyed.schema.fields]
-    picks = []
-    for i in range(1, ranges):
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // ranges)])
-        if not picks or picks[-1] != row:
-            picks.append(row)
-    bounds = F.array(*[
-        F.struct(*[_literal(v, t).alias(nm) for v, t, nm in zip(row, types, names)])
-        for row in picks])
-    return count_at_or_below(df, bounds, len(picks), sort_key, BUCKET_COL), len(picks) + 1
+    along = [F.col(c).asc() for c in keys] + [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    dealt = df.repartitionByRange(ranges, *along).withColumn(BUCKET_COL, F.spark_partition_id())
+    return written(dealt, "ordered-ranges"), ranges
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str],
@@ -137,7 +96,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], values: lis
     """Add ``<prefix><value>``: the sum of ``value`` over rows of the same
     ``keys`` that come at or before this row in ``order`` (inclusive).
 
-    ``descending`` reverses the order (numeric order columns only).
+    ``descending`` reverses the order.
     """
     keys, order = list(keys), list(order)
     ranged, ranges = add_range_numbers(df, keys, order, descending, rows_per_range, total_rows)
@@ -151,40 +110,30 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], values: lis
         return out.drop(BUCKET_COL)
     totals = ranged.groupBy(*keys, BUCKET_COL).agg(
         *[F.sum(v).alias(f"_tot_{v}") for v in values])
-    if keys:
-        before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *keys, BUCKET_COL,
-            *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}")
-              for v in values])
-        joined = null_safe_join(ranged, offsets, keys + [BUCKET_COL])
-    else:
-        # one row per range (at most MAX_RANGES): prefix sums on the driver
-        rows = totals.orderBy(BUCKET_COL).collect()
-        running = {v: 0 for v in values}
-        table = []
-        for r in rows:
-            table.append((r[BUCKET_COL], *[running[v] for v in values]))
-            for v in values:
-                running[v] += r[f"_tot_{v}"] or 0
-        schema = StructType([StructField(BUCKET_COL, IntegerType())] +
-                            [StructField(f"_off_{v}", ranged.schema[v].dataType)
-                             for v in values])
-        offsets = df.sparkSession.createDataFrame(table, schema)
-        joined = ranged.join(F.broadcast(offsets), BUCKET_COL)
+    before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, BUCKET_COL, *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values])
+    joined = null_safe_join(ranged, offsets, keys + [BUCKET_COL])
     out = joined
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(inside))
     return out.drop(BUCKET_COL, *[f"_off_{v}" for v in values])
 
 
-def dense_index(df: DataFrame, order: list[str], keys: list[str] = (),
-                out: str = "row_index",
+def dense_index(df: DataFrame, order: list[str], out: str = "row_index",
                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Number rows 0..n-1 within ``keys`` by ascending ``order`` (which must
-    be unique), without gaps, whatever the partitioning or stored order."""
-    one = "_one"
-    counted = running_totals(df.withColumn(one, F.lit(1).cast("long")), list(keys),
-                             list(order), [one], rows_per_range=rows_per_range)
-    return counted.withColumn(out, F.col(f"cum_{one}") - F.lit(1)).drop(one, f"cum_{one}")
+    """Number rows 0..n-1 by ascending ``order`` (which must be unique), without
+    gaps, whatever the partitioning or stored order.
+
+    The rows are sorted inside their range and written with their place there,
+    so each number is that place plus the rows of earlier ranges.
+    """
+    rows = written(df, "unnumbered-rows")
+    ranges = range_count(df, [], rows.count(), rows_per_range)
+    placed = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = written(placed, "numbered-rows").withColumn(BUCKET_COL, F.shiftright("_place", PLACE_BITS))
+    before = Window.orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(BUCKET_COL).agg(F.count(F.lit(1)).alias("_n")).select(
+        BUCKET_COL, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)
+    # one row for each range, so 8 MB for a trillion rows
+    return placed.join(F.broadcast(starts), BUCKET_COL).withColumn(out, number).drop(BUCKET_COL, "_place", "_start")
