@@ -55,6 +55,18 @@ def _expected(models):
              sum(counts[x] for x in links), hashlib.sha256(groups.encode()).hexdigest() if groups else "") for i, (a, b, links, groups) in enumerate(rows)]
 
 
+def test_words_are_encoded_like_whole_texts(models):
+    draw = np.random.RandomState(1)
+    parts = [" ", "  ", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "don't", "word", "Éa", "12", "3a", "...", "中文", "🙂", "<s>", "<|endoftext|>", "A", "-"]
+    texts = ["".join(draw.choice(parts, draw.randint(1, 12))) for _ in range(20_000)]
+    one, two = Tokenizer.from_str(models[0]), sentencepiece.SentencePieceProcessor(model_proto=models[1])
+    one.encode_special_tokens = True
+    words = token_alignment.split_words(texts)
+    assert token_alignment.byte_level(models[0]).text_ids(*words).to_pylist() == [
+        e.ids for e in one.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert token_alignment.sentence_pieces(models[1]).text_ids(*words).to_pylist() == two.encode(texts)
+
+
 @pytest.mark.parametrize("block_bytes", [50, 4_000_000])
 def test_report_equals_overlapping_all_ranges(spark, models, monkeypatch, block_bytes):
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", block_bytes)

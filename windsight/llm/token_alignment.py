@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +28,60 @@ from windsight.llm.groups import written
 from windsight.session import ship_package
 
 #: Bytes of text after which a block is closed; a longer text has a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
+#: Distinct words that a tokenizer gets at once.
+ENCODED_WORDS = 20_000
 #: Rows of documents have no ``pairs``; each block has one more row, with ``pairs`` only.
 ALIGNED_SCHEMA = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary, "
                   "pairs array<struct<a:int,b:int,n:long>>")
 
 
+#: A space between two characters that are none.  No token of either kind of tokenizer reaches over it.
+_CUT = re.compile(r"(?<=\S) (?=\S)")
+_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+
+
+def split_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, without the space before each, and how many each text has."""
+    words = [(_CUT.split(t) if _UNEVEN.search(t) else t.split(" ")) if t else [] for t in texts]
+    return pa.array(chain.from_iterable(words), pa.string()).dictionary_encode(), np.fromiter(map(len, words), np.int64, len(words))
+
+
 class Vocabulary:
-    """A tokenizer as a function from texts to id lists, with the bytes of every id."""
+    """A tokenizer, given as a function that encodes a text with a space before it, and the bytes of every id."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[str], list[int]], pieces: list[bytes]):
+        self._encode = encode
         self.pieces = pa.array(pieces, pa.binary())
         self.names = pa.array(map(str, range(len(pieces))), pa.string())
 
+    def word_ids(self, words: list[str]) -> pa.ListArray:
+        """Ids of every word.  Plain words are encoded in one text, and told apart by their bytes."""
+        plain = np.array([w.strip() == w != "" and "▁" not in w for w in words], bool)
+        ids, counts = [np.empty(0, np.int32)], np.zeros(len(words), np.int64)
+        order = np.append(np.flatnonzero(plain), np.flatnonzero(~plain))
+        for at in range(0, plain.sum(), ENCODED_WORDS):
+            chosen = order[at:min(at + ENCODED_WORDS, plain.sum())]
+            some = [words[i] for i in chosen]
+            ids.append(np.array(self._encode(" ".join(some)), np.int32))
+            ends = np.cumsum(pc.binary_length(self.pieces.take(pa.array(ids[-1]))).to_numpy())
+            cuts = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in some]), "right")
+            counts[chosen] = np.diff(cuts, prepend=0)
+        for i in np.flatnonzero(~plain):
+            ids.append(np.array(self._encode(words[i]), np.int32))
+            counts[i] = len(ids[-1])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[order])), pa.int32()), pa.array(np.concatenate(ids)))
+        return lists.take(pa.array(np.argsort(order)))
+
+    def text_ids(self, words: pa.DictionaryArray, sizes: np.ndarray) -> pa.ListArray:
+        """Ids of every text, given by :func:`split_words`; each distinct word is encoded once."""
+        ids = self.word_ids(words.dictionary.to_pylist()).take(words.indices)
+        ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))
+        return pa.ListArray.from_arrays(pa.array(ends[np.append(0, np.cumsum(sizes))], pa.int32()), ids.flatten())
+
 
 def byte_level(model: str) -> Vocabulary:
-    """A byte-level BPE tokenizer, given as JSON text, that reads a space before every text."""
+    """A byte-level BPE tokenizer, given as JSON text, whose words begin at the last space before them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True
@@ -50,15 +89,15 @@ def byte_level(model: str) -> Vocabulary:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
     pieces = [bytes(byte.get(c, 63) for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
-    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], pieces)
+    return Vocabulary(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, pieces)
 
 
 def sentence_pieces(model: bytes) -> Vocabulary:
-    """A SentencePiece model, which adds the space before a text itself."""
+    """A SentencePiece model whose pieces have spaces at their start only; it adds the first space itself."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     names = library.id_to_piece(list(range(library.get_piece_size())))
     pieces = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-    return Vocabulary(lambda texts: library.encode(texts, num_threads=1), pieces)
+    return Vocabulary(library.encode, pieces)
 
 
 def _tokens(ids: pa.ListArray, vocabulary: Vocabulary, side: str) -> pa.Table:
@@ -79,9 +118,9 @@ def align(texts: list[str], a: Vocabulary, b: Vocabulary) -> tuple[dict, pa.Arra
     ``links`` has the place of every link's pair, in as few bytes as the block needs.
     """
     whole = pa.array([(" " + t).encode() if t else None for t in texts], pa.binary())
-    ids, same = [], pc.is_valid(whole)
+    ids, same, words = [], pc.is_valid(whole), split_words(texts)
     for vocabulary in (a, b):
-        lists = pa.array(vocabulary.encode(texts), pa.list_(pa.int32()))
+        lists = vocabulary.text_ids(*words)
         spelled = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, vocabulary.pieces.take(lists.flatten())), b"")
         same = pc.and_(same, pc.fill_null(pc.equal(spelled, whole), False))
         ids.append(lists)
