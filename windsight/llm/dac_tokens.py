@@ -30,7 +30,9 @@ RANK_EVERY = 512
 #: Ids after which a segment is closed; a longer document has a segment of its own.
 SEGMENT_IDS = 1 << 18
 #: Documents per written file, on average.
-FILE_DOCS = 20_000
+FILE_DOCS = 5_000
+#: Bytes that an open file buffers before it writes them.
+BUFFERED_BYTES = 16 << 20
 #: Words, and their parts, that a worker remembers before it starts over.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 300_000
 SEGMENT_SCHEMA = "file int, segment int, first_doc long, n_ids long, doc_ids binary, ends binary, codes binary"
@@ -197,7 +199,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
     files = max(1, round(count_rows(docs) / FILE_DOCS))
     ordered = (docs.selectExpr("cast(doc_id as long) doc_id", "text").repartitionByRange(files, "doc_id")
                .sortWithinPartitions("doc_id").select(F.spark_partition_id().alias("file"), "doc_id", "text"))
-    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("parquet.block.size", BUFFERED_BYTES).parquet(path)
 
 
 def segment_starts(segments: DataFrame) -> DataFrame:
