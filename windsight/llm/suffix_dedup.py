@@ -32,7 +32,10 @@ from windsight.session import ship_package
 #: Share of the documents in which common grams are sought, and how many suffixes must begin with one there.
 SOUGHT_SHARE, COMMON_SUFFIXES = 0.001, 20
 
-_SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("windows", pa.binary())]
+#: From here on ids stand for rows without one.
+LAST_IDS = 1 << 62
+#: ``span`` is the place of the suffix's first window in its upper half and its number of windows in the lower one.
+_SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("digest", pa.int32()), ("span", pa.int64()), ("windows", pa.binary())]
 
 
 def minimiser_runs(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +127,7 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray)
     offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32) * 8
     binary = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(windows.tobytes())])
     return pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs), pa.array(digests),
-                                       pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), binary], [name for name, _ in _SUFFIX])
+                                       pa.array(starts.astype(np.int64) << 32 | sizes), binary], [name for name, _ in _SUFFIX])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +140,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        grams, docs, digests, starts, sizes = (batch.column(i).to_numpy() for i in range(5))
+        grams, docs, digests, spans = (batch.column(i).to_numpy() for i in range(4))
+        starts, sizes = spans >> 32, spans & 0xFFFFFFFF
         binary = batch.column("windows")
         offsets = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, 4 * binary.offset)
         windows = np.frombuffer(binary.buffers()[2] or b"", np.uint64, (offsets[-1] - offsets[0]) // 8, offsets[0])
         counts = np.diff(offsets) // 8
         owner = np.repeat(np.arange(len(grams)), counts)
         full = np.flatnonzero(counts)
-        names = np.stack([docs, digests, starts.astype(np.int64)])[:, full]
+        names = np.stack([docs, digests, starts])[:, full]
         again = np.zeros(len(grams), bool)
         if len(full):
             again[full[1:]] = (names[:, 1:] == names[:, :-1]).all(axis=0)
@@ -180,7 +184,7 @@ def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     common = common_grams(docs, length, gram)
-    kinds = "gram int, doc_id long, digest long, start int, size int, windows binary"
+    kinds = "gram int, doc_id long, digest int, span long, windows binary"
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +192,8 @@ def repeated_windows(docs: DataFrame, length: int, gram: int) -> DataFrame:
                 yield _suffixes(batch, length, gram, common)
 
     kept = docs.where("text is not null").mapInArrow(suffixes, kinds)
-    return (kept.repartition("gram").sortWithinPartitions("gram", "doc_id", "digest", "start")
-            .mapInArrow(_compare, "doc_id long, digest long, start int, size int"))
+    return (kept.repartition("gram").sortWithinPartitions("gram", "doc_id", "digest", "span")
+            .mapInArrow(_compare, "doc_id long, digest int, start int, size int"))
 
 
 def _with_repeats(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -197,10 +201,11 @@ def _with_repeats(docs: DataFrame, length: int, gram: int) -> DataFrame:
     repeated windows, and whether the row has the id and text of another before it.
 
     An id need not be unique or set: a row is known by its id and a digest of
-    its text.  Rows without an id come last.
+    its text.  Rows without an id come last, and have a hash of their text for it.
     """
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("document"), "text",
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("digest"))
+                       F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(LAST_IDS - 1) + LAST_IDS).alias("doc_id"),
+                       F.hash("text").alias("digest"))
     repeats = repeated_windows(rows.select("doc_id", "digest", "text"), length, gram).groupBy("doc_id", "digest").agg(
         F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
     alike = Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64("document"))
