@@ -53,7 +53,8 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> Column:
     any, every weight is 0.
     """
     known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(True))
-    words = (docs.select("doc_id", "text").join(known, "doc_id", "left")
+    # Both sides grow with the corpus, so they are joined alike at every size.
+    words = (docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left")
              .select("good", scored_words(F.col("text")).alias("scored")))
     counts = (words.select("good", F.explode(F.concat(word_buckets("scored"), F.array_distinct(pair_buckets("scored")))).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("good")))
