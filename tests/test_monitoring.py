@@ -17,6 +17,7 @@ CASES = [
     (monitoring.early_warning_lead_times, M.EPISODE_LEAD_TIMES, ["turbine", "episode_start"]),
     (monitoring.model_score_drift, M.WEEKLY_DRIFT, ["model", "week"]),
     (monitoring.site_daily_dashboard, M.SITE_DAYS, ["site_id", "day"]),
+    (monitoring.threshold_policy_changelog, M.THRESHOLD_CHANGES, ["run_key"]),
 ]
 
 
@@ -105,3 +106,10 @@ def test_a_day_of_a_clock_change_has_its_own_length(spark):
     sites = spark.createDataFrame([(1, "Farm", "Europe/Berlin")], "site_id int, site_name string, timezone string")
     found = {str(r.day): (r.readings, r.turbines, r.mean_power_kw, r.max_vibration) for r in site_days(readings, turbines, sites).collect()}
     assert found == {"2026-03-28": (23, 1, 5.0, None), "2026-03-29": (23, 1, 5.0, None), "2026-03-30": (24, 1, 5.0, None), "2026-03-31": (2, 1, 5.0, None)}
+
+
+def test_each_change_of_a_threshold_follows_the_one_before(spark, sf001):
+    found = monitoring.threshold_policy_changelog(spark, sf001, policy="min_precision", min_precision=0.6).toPandas().sort_values(["model", "started_at", "run_key"])
+    for _, rows in found.groupby("model"):
+        assert np.isnan(rows.previous_threshold.iloc[0]) and rows.threshold.tolist()[:-1] == rows.previous_threshold.tolist()[1:]
+    assert (found.precision[found.policy.str.startswith("min_precision")] >= 0.6).all()

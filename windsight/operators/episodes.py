@@ -36,6 +36,11 @@ def maintenance_episodes(labelled: DataFrame, gap_hours: float = 24) -> DataFram
         F.min("first").alias("episode_start"), F.max("last").alias("episode_end"), F.sum("n").alias("positives")).drop("episode")
 
 
+def episode_lists(episodes: DataFrame) -> DataFrame:
+    """One row a turbine with its ``episodes`` in order of time.  They never overlap."""
+    return episodes.groupBy("turbine").agg(F.array_sort(F.collect_list(F.struct("episode_end", "episode_start"))).alias("episodes"))
+
+
 def lead_times(episodes: DataFrame, alerts: DataFrame, horizon_days: float = 7) -> DataFrame:
     """``episodes`` with the first alert before each, the hours it came ahead, and the alerts during it.
 
@@ -44,9 +49,8 @@ def lead_times(episodes: DataFrame, alerts: DataFrame, horizon_days: float = 7)
     episodes travel as one list, so an alert is placed without a range join.
     """
     horizon = int(horizon_days * 24 * HOUR)
-    lists = episodes.groupBy("turbine").agg(F.array_sort(F.collect_list(F.struct("episode_end", "episode_start"))).alias("episodes"))
     following = F.try_element_at(F.filter("episodes", lambda e: e["episode_end"] >= F.col("ts")), F.lit(1))
-    placed = alerts.select(turbine_key(F.col("Turbine_ID")).alias("turbine"), "ts").join(lists, "turbine").select(
+    placed = alerts.select(turbine_key(F.col("Turbine_ID")).alias("turbine"), "ts").join(episode_lists(episodes), "turbine").select(
         "turbine", "ts", following["episode_start"].alias("episode_start")).where("episode_start IS NOT NULL")
     ahead = wall_micros(F.col("episode_start")) - wall_micros(F.col("ts"))
     found = placed.groupBy("turbine", "episode_start").agg(

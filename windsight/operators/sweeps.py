@@ -56,6 +56,13 @@ def sweep(scored: DataFrame, grids: DataFrame, keys=("model",),
     placed = count_at_or_below(placed, F.col("grid"), length, F.col("score"), "_reached")
     counts = placed.groupBy(*keys, "_reached").agg(
         F.sum("label").cast("long").alias("_pos"), F.count(F.lit(1)).alias("_rows"))
+    return metrics_from_counts(counts, grids, keys)
+
+
+def metrics_from_counts(counts: DataFrame, grids: DataFrame, keys=("model",)) -> DataFrame:
+    """The result of :func:`sweep` from its count table: (keys, _reached, _pos, _rows) with
+    the label-1 rows and all rows that reach just that many grid points."""
+    keys = list(keys)
     totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_rows").alias("_n"))
     points = grids.select(*keys, F.posexplode("grid").alias("grid_index", "threshold"))
     points = null_safe_join(points, totals, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from windsight.operators import drift, episodes, rolling, site_days
+from windsight.operators import drift, episodes, rolling, site_days, threshold_log
 from windsight.operators.prepare import feature_columns
 from windsight.operators.scores import CLASSIFIERS, reading_labels, wide_scores
 from windsight.plans import alerting
@@ -34,6 +34,13 @@ def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.score_drift(drift.weekly_scores(read_score_history(spark, data_dir), read_scoring_runs(spark, data_dir)))
 
 
+def threshold_policy_changelog(spark: SparkSession, data_dir: str, policy: str = "best_f1", min_precision: float = 0.5) -> DataFrame:
+    """Every change of a classifier's alert threshold, policy or release, retuned after each scoring run."""
+    runs = read_scoring_runs(spark, data_dir).where(F.col("model").isin(list(CLASSIFIERS)))
+    scores = threshold_log.run_scores(read_score_history(spark, data_dir), runs, reading_labels(read_readings(spark, data_dir)))
+    return threshold_log.threshold_changes(scores, runs, policy, min_precision)
+
+
 def site_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily coverage, output, alerts and maintenance of every wind farm in its own local time."""
     scored = alerting.classifier_scored(spark, data_dir)

@@ -4,7 +4,7 @@ comparison for every value."""
 
 from __future__ import annotations
 
-from windsight.plans.reference_sql import _ALERTS_CTE, _FEATURES
+from windsight.plans.reference_sql import _ALERTS_CTE, _FEATURES, _READINGS_CTE
 
 _TURBINE = r"upper(regexp_replace(Turbine_ID, '^\s+|\s+$', '', 'g'))"
 
@@ -76,3 +76,29 @@ SELECT site_id, day, site_name, count(DISTINCT registry_id) AS turbines, count(*
        count(*) FILTER (WHERE scored) AS scored, count(*) FILTER (WHERE alert) AS alerts, count(*) FILTER (WHERE alert AND label = 1) AS confirmed,
        avg(power_kw) FILTER (WHERE isfinite(power_kw)) AS mean_power_kw, max(vibration) FILTER (WHERE isfinite(vibration)) AS max_vibration
 FROM matched GROUP BY site_id, day, site_name"""
+
+THRESHOLD_CHANGES = "WITH" + _READINGS_CTE + """,
+runs AS (SELECT DISTINCT run_key, model, model_version, started_at FROM scoring_runs WHERE model IN ('RandomForest', 'GBDT')),
+used AS (
+    SELECT r.*, h.score, l.label FROM (SELECT DISTINCT reading_id, run_key, score, scored_at FROM score_history) h
+    JOIN runs r USING (run_key) JOIN labelled l USING (reading_id) WHERE isfinite(h.score)
+),
+points AS (SELECT CASE WHEN i = 18 THEN 0.95::DOUBLE ELSE i::DOUBLE * ((0.95::DOUBLE - 0.05::DOUBLE) / 18.0::DOUBLE) + 0.05::DOUBLE END AS threshold FROM range(19) t(i)),
+counts AS (
+    SELECT r.run_key, r.model, r.model_version, r.started_at, threshold, count(*) AS scores, sum(u.label) AS positives,
+           count(*) FILTER (WHERE u.score >= threshold) AS fired, count(*) FILTER (WHERE u.score >= threshold AND u.label = 1) AS hits
+    FROM (SELECT DISTINCT run_key, model, model_version, started_at FROM used) r
+    JOIN used u ON u.model = r.model AND u.model_version = r.model_version AND (u.started_at, u.run_key) <= (r.started_at, r.run_key)
+    CROSS JOIN points GROUP BY ALL
+),
+tuned AS (
+    SELECT *, CASE WHEN fired > 0 THEN hits / fired ELSE 0.0 END AS precision, CASE WHEN positives > 0 THEN hits / positives ELSE 0.0 END AS recall,
+           CASE WHEN fired + positives > 0 THEN 2 * hits / (fired + positives) ELSE 0.0 END AS f1
+    FROM counts QUALIFY row_number() OVER (PARTITION BY run_key ORDER BY f1 DESC, threshold) = 1
+),
+ordered AS (
+    SELECT *, lag(threshold) OVER past AS previous_threshold, lag(model_version) OVER past AS previous_version
+    FROM tuned WINDOW past AS (PARTITION BY model ORDER BY started_at, run_key)
+)
+SELECT model, run_key, started_at, model_version, 'best_f1' AS policy, threshold, previous_threshold, scores, precision, recall, f1
+FROM ordered WHERE previous_threshold IS DISTINCT FROM threshold OR previous_version IS DISTINCT FROM model_version"""
