@@ -60,7 +60,7 @@ def pack_documents(lengths: DataFrame, buckets: int = 16, batch_tokens: int = 65
     docs = docs.withColumn("length", rounded_length(F.col("n_tokens")))
     histogram = sorted(tuple(r) for r in docs.where("length > 0").groupBy("length").count().collect())
     if not histogram:
-        return docs.selectExpr("doc_id", "n_tokens", "int(null) bucket", "long(null) padded_tokens", "string(null) batch_id")
+        return docs.selectExpr("doc_id", "n_tokens", "int(null) bucket", "cast(null as bigint) padded_tokens", "string(null) batch_id")
     ends = best_boundaries([r[0] for r in histogram], [r[1] for r in histogram], buckets)
     members = [sum(n for length, n in histogram if low < length <= high) for low, high in zip([0, *ends], ends)]
 
