@@ -104,8 +104,8 @@ def test_windows_around_a_common_gram_are_dealt_apart_and_whole():
     assert counts.max() > 100
     found = suffix_dedup._suffixes(batch, 20, 6, grams[counts > 10])
     assert max(Counter(found.column("gram").to_pylist()).values()) < 10
-    carried = np.frombuffer(b"".join(found.column("windows").to_pylist()), np.uint64)
-    assert set(carried.tolist()) == set(np.concatenate([windows for *_, windows in runs]).tolist())
+    carried = suffix_dedup.unpacked_windows(np.frombuffer(b"".join(found.column("windows").to_pylist()), np.uint8))
+    assert set(carried.tolist()) == {w % (1 << 56) for w in np.concatenate([windows for *_, windows in runs]).tolist()}
 
 
 def test_kept_text_keeps_its_white_space():

@@ -8,10 +8,12 @@ the earliest comes first.  Neighbours are extended to the left and the right
 over the windows around the minimiser, and every window that an earlier
 neighbour also has is a repeat.
 
-A suffix carries a 64-bit hash of each window that belongs to its minimiser in
-place of its words.  The first gram only decides where suffixes meet.  Suffixes
-with a very common first gram are cut into their windows, which are dealt by
-their own hashes: equal windows still meet, but no task gets all the rest.
+A suffix carries a hash of each window that belongs to its minimiser in place of
+its words.  The first gram only decides where suffixes meet.  Suffixes with a
+very common first gram are cut into their windows, which are dealt by their own
+hashes: equal windows still meet, but no task gets all the rest.  The lower 56
+bits of a window's 64-bit hash travel; the first 8 bits by which it was dealt
+take the place of the others, and are the same for windows dealt by their own hash.
 """
 
 from __future__ import annotations
@@ -38,6 +40,21 @@ LAST_IDS = 1 << 62
 _SUFFIX = [("gram", pa.int32()), ("doc_id", pa.int64()), ("digest", pa.int32()), ("span", pa.int64()), ("windows", pa.binary())]
 
 
+#: Bytes of a window's hash that travel, the lowest ones.
+WINDOW_BYTES = 7
+
+
+def packed_windows(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WINDOW_BYTES].tobytes()
+
+
+def unpacked_windows(data: np.ndarray) -> np.ndarray:
+    """The lower bits of the hashes that :func:`packed_windows` packed, given as bytes."""
+    whole = np.zeros((len(data) // WINDOW_BYTES, 8), np.uint8)
+    whole[:, :WINDOW_BYTES] = data.reshape(-1, WINDOW_BYTES)
+    return whole.view("<u8").ravel()
+
+
 def minimiser_runs(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of consecutive windows of ``length`` words that share a minimiser.
 
@@ -124,8 +141,8 @@ def _suffixes(batch: pa.RecordBatch, length: int, gram: int, common: np.ndarray)
     # Places alone may go to any task, so they are spread by document and place.
     with np.errstate(over="ignore"):
         key = np.where(held > 0, grams, mix(mix((docs ^ digests).astype(np.uint64)) + starts.astype(np.uint64)))
-    offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32) * 8
-    binary = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(windows.tobytes())])
+    offsets = np.concatenate([[0], np.cumsum(held)]).astype(np.int32) * WINDOW_BYTES
+    binary = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(packed_windows(windows))])
     return pa.RecordBatch.from_arrays([pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs), pa.array(digests),
                                        pa.array(starts.astype(np.int64) << 32 | sizes), binary], [name for name, _ in _SUFFIX])
 
@@ -144,9 +161,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, sizes = spans >> 32, spans & 0xFFFFFFFF
         binary = batch.column("windows")
         offsets = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, 4 * binary.offset)
-        windows = np.frombuffer(binary.buffers()[2] or b"", np.uint64, (offsets[-1] - offsets[0]) // 8, offsets[0])
-        counts = np.diff(offsets) // 8
+        windows = unpacked_windows(np.frombuffer(binary.buffers()[2] or b"", np.uint8, offsets[-1] - offsets[0], offsets[0]))
+        counts = np.diff(offsets) // WINDOW_BYTES
         owner = np.repeat(np.arange(len(grams)), counts)
+        windows |= (grams.view(np.uint32)[owner] >> 24).astype(np.uint64) << np.uint64(56)
         full = np.flatnonzero(counts)
         names = np.stack([docs, digests, starts])[:, full]
         again = np.zeros(len(grams), bool)
