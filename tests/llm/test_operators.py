@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small rows."""
 
 import hashlib
+import itertools
 import os
 import zlib
 from collections import Counter
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, packing, quality_rules, suffix_dedup, token_counts,
-                           url_rules)
+from windsight.llm import (dac_tokens, decontaminate, jaccard_join, main_text, packing, page_tree, quality_rules, suffix_dedup,
+                           token_counts, url_rules)
 
 WORDS = [f"w{i}" for i in range(4000)]
 #: Null, empty, blank, very long, tied and odd texts, made up for the tests.
@@ -243,17 +244,88 @@ def test_url_verdicts(spark):
         ("x.org", "/a", "org/", "allow"), ("bad.net", "/x", None, "block"), ("notexample.org", "/es/", "org/", "allow")]
 
 
-def test_main_text(spark, data_root):
-    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
-    trees = main_text.fit_trees(pages)
+@pytest.fixture(scope="module")
+def pages(spark, data_root):
+    return spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+
+
+@pytest.fixture(scope="module")
+def trees(pages):
+    return main_text.fit_trees(pages)
+
+
+def _page_rows(spark, htmls):
+    return spark.createDataFrame(list(enumerate(["u"] * len(htmls))), "page_id long, url string").join(
+        spark.createDataFrame(list(enumerate(htmls)), "page_id long, html string"), "page_id")
+
+
+def test_main_text(spark, trees):
     # Pages made up for the test, with markup that the sample lacks.
     page = ("<html><head><title>t</title></head><body><header><p>Name</p></header><div id='cookie-notice'>We use cookies</div><{0}><h1>Title &amp; more</h1>"
             "<p>First \n part<br>goes <b>on</b></p><aside><p>Related</p></aside><p>Second part of the text</{1}><div class='comments'><p>I agree</p></div>"
             "<form>Mail <input></form><footer>Imprint</footer></body></html>")
-    rows = [(i, "u", page.format(w, w.split()[0])) for i, w in enumerate(["article", "main", "div class='content'"])] + [(8, None, None), (9, "u", "")]
-    found = _rows(main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), trees))
+    htmls = [page.format(w, w.split()[0]) for w in ("article", "main", "div class='content'")] + [None, ""]
+    found = _rows(main_text.main_texts(_page_rows(spark, htmls), trees))
     wanted = "Title & more\nFirst part goes on\nSecond part of the text"
-    assert [found[i].text for i in (0, 1, 2, 8, 9)] == [wanted] * 3 + ["", ""] and found[0].n_chars == len(wanted)
+    assert [found[i].text for i in range(5)] == [wanted] * 3 + ["", ""] and found[0].n_chars == len(wanted)
+
+
+#: Ways to write an article and its surroundings that name neither, and one with reader comments.
+TEMPLATES = {
+    "unknown name": [("<article>", "<div class='x2'>"), ("</article>", "</div>")],
+    "no wrapper": [("<article>", ""), ("</article>", "")],
+    "nested": [("<article>", "<div><div id='k7'><div class='x2'>"), ("</article>", "</div></div></div>")],
+    "table": [("<article>", "<table><tr><td>"), ("</article>", "</td></tr></table>")],
+    "no names": [("<article>", "<div>"), ("</article>", "</div>"), ("<nav>", "<div>"), ("</nav>", "</div>"), ("<footer>", "<div>"),
+                 ("</footer>", "</div>"), (' class="ad"', "")],
+    "comments": [("</article>", "<section class='comments'><p>Thank you for this.</p><p>I do not agree at all.</p></section></article>")],
+}
+
+
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_main_text_in_other_templates(spark, pages, trees, template):
+    """An article keeps its text when the page is written in a template that was never fitted."""
+    def rewritten(html):
+        for old, new in TEMPLATES[template]:
+            html = html.replace(old, new)
+        return html
+
+    htmls = [r.html for r in pages.orderBy("page_id").collect()]
+    usual = _rows(main_text.main_texts(_page_rows(spark, htmls), trees))
+    found = _rows(main_text.main_texts(_page_rows(spark, list(map(rewritten, htmls))), trees))
+    assert all(r.text for r in usual.values())
+    assert sum(found[i].text == usual[i].text for i in usual) >= 0.97 * len(usual)
+
+
+def test_main_text_without_landmarks_or_model(spark):
+    prose = "<div><a href='/'>Home</a> <a href='/b'>More</a></div><div><h2>Title</h2><p>Some words of the text.</p><p>And some more of them.</p></div>"
+    pages = _page_rows(spark, [f"<body>{prose}</body>"] * 3 + ["Just <b>one</b> line", "<p></p>"])
+    found = _rows(main_text.main_texts(pages, main_text.fit_trees(pages)))
+    wanted = "Title\nSome words of the text.\nAnd some more of them."
+    assert [found[i].text for i in range(5)] == [wanted] * 3 + ["Just one line", ""]
+    found = _rows(main_text.main_texts(pages, None))
+    assert [found[i].text for i in range(5)] == [wanted] * 3 + ["Just one line", ""]
+    assert main_text.fit_trees(pages.limit(0)) is None and main_text.main_texts(pages.limit(0), None).count() == 0
+
+
+def test_consistent_choice_is_the_likeliest():
+    """Equal to trying every labelling in which no dropped element holds a kept one."""
+    draw = np.random.RandomState(5)
+    order = page_tree.page_order(page_tree.parse_page("<div><p>a</p><div><p>b</p><p>c</p></div></div><div><p>d</p></div><p>e</p>"))
+    own = [e for e in order if main_text.decides(e)]
+    for _ in range(30):
+        margins = draw.normal(0, 1, len(order))
+        odds = dict(zip(order, 2 * margins))
+        choices = (set(c) for n in range(len(own) + 1) for c in itertools.combinations(own, n))
+        allowed = [c for c in choices if all(e.parent in c or e.parent not in own for e in c)]
+        best = max(allowed, key=lambda c: sum(odds[e] for e in c))
+        assert main_text.consistent_choice(order, margins) & set(own) == best
+
+
+def test_page_features_are_linear_in_siblings():
+    order = page_tree.page_order(page_tree.parse_page("<ul>" + "<li>word" * 50_000 + "</ul>"))
+    rows = page_tree.page_features(order)
+    assert len(rows) == len(order) == 50_002 and rows[-1][-4:-1] == (49_999, 50_000, 50_000)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])

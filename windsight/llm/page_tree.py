@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -25,13 +26,11 @@ WITHIN_TAGS = frozenset("article main".split())
 
 
 class Element:
-    __slots__ = ("tag", "words", "parts", "parent", "depth", "place")
+    __slots__ = ("tag", "words", "parts", "parent")
 
     def __init__(self, tag: str, words: frozenset[str], parent: Element | None):
         self.tag, self.words, self.parent = tag, words, parent
         self.parts: list[Element | str] = []
-        self.depth = parent.depth + 1 if parent else 0
-        self.place = len(parent.parts) if parent else 0
 
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element)]
@@ -79,25 +78,50 @@ class _Builder(HTMLParser):
         self.at.parts.append(data)
 
 
+def _wrap_loose_text(holder: Element) -> None:
+    """Put each run of text and inline elements straight inside ``holder`` into a paragraph."""
+    parts, run = holder.parts, None
+    holder.parts = []
+    for part in parts:
+        if isinstance(part, Element) and part.tag not in INLINE:
+            run = None
+            holder.parts.append(part)
+        elif run or isinstance(part, Element) or part.strip():
+            if run is None:
+                run = Element("p", frozenset(), holder)
+                holder.parts.append(run)
+            run.parts.append(part)
+            if isinstance(part, Element):
+                part.parent = run
+
+
 def parse_page(html: str) -> Element:
     builder = _Builder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    root = builder.root
+    for holder in [root, *(e for e in root.children() if e.tag == "body")]:
+        _wrap_loose_text(holder)
+    return root
 
 
 FEATURES = ("around_tag", "within_tag", "around_words", "within_words", "above_around", "above_within", "paragraph", "heading", "list",
             "inline", "depth", "chars", "density", "link_share", "elements", "place", "siblings", "alike_siblings", "sibling_share")
 
 
-def page_features(root: Element) -> tuple[list[Element], list[tuple]]:
-    """The elements in page order, and the feature row of each."""
+def page_order(root: Element) -> list[Element]:
+    """The elements in page order, without those inside silent ones."""
     order, stack = [], [root]
     while stack:
         element = stack.pop()
         order.append(element)
         if element.tag not in SILENT:
             stack.extend(reversed(element.children()))
+    return order
+
+
+def text_sizes(order: list[Element]) -> tuple[dict[Element, int], dict[Element, int], dict[Element, int]]:
+    """For each element its characters, those of them in links, and its number of elements."""
     chars, links, sizes = {}, {}, {}
     for element in reversed(order):
         n, linked, size = 0, 0, 1
@@ -108,20 +132,28 @@ def page_features(root: Element) -> tuple[list[Element], list[tuple]]:
                 else:
                     n, linked, size = n + chars[part], linked + links[part], size + sizes[part]
         chars[element], links[element], sizes[element] = n, n if element.tag == "a" else linked, size
-    above: dict[Element, tuple[int, int]] = {}
+    return chars, links, sizes
+
+
+def page_features(order: list[Element]) -> list[tuple]:
+    """The feature row of each element of a page, in time linear in the page."""
+    chars, links, sizes = text_sizes(order)
+    over: dict[Element | None, tuple[int, int, int]] = {None: (0, 0, -1)}
+    beside: dict[Element, tuple[int, int, int]] = {order[0]: (0, 1, 1)}
     rows = []
     for element in order:
-        parent = element.parent
         around, within = element.tag in AROUND_TAGS, element.tag in WITHIN_TAGS
         near, far = len(element.words & AROUND), len(element.words & WITHIN)
-        over = above[parent] if parent else (0, 0)
-        above[element] = (over[0] + around + near, over[1] + within + far)
-        siblings = parent.children() if parent else [element]
+        above_around, above_within, depth = over[element.parent]
+        over[element] = (above_around + around + near, above_within + within + far, depth + 1)
+        inside = element.children() if element.tag not in SILENT else []
+        alike = Counter(child.tag for child in inside)
+        beside.update((child, (place, len(inside), alike[child.tag])) for place, child in enumerate(inside))
         n, size = chars[element], sizes[element]
-        rows.append((around, within, near, far, *over, element.tag == "p", element.tag in ("h1", "h2", "h3", "h4"),
-                     element.tag in ("ul", "ol", "li"), element.tag in INLINE, element.depth, n, n / size, links[element] / max(n, 1), size,
-                     element.place, len(siblings), sum(s.tag == element.tag for s in siblings), n / max(chars[parent] if parent else n, 1)))
-    return order, rows
+        rows.append((around, within, near, far, above_around, above_within, element.tag == "p", element.tag in ("h1", "h2", "h3", "h4"),
+                     element.tag in ("ul", "ol", "li"), element.tag in INLINE, depth + 1, n, n / size, links[element] / max(n, 1), size,
+                     *beside[element], n / max(chars[element.parent] if element.parent else n, 1)))
+    return rows
 
 
 def block_texts(root: Element, kept: set[Element]) -> list[str]:
