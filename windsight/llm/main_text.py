@@ -145,30 +145,32 @@ def _add_block(order: list[Element], labels: dict[Element, bool], article: Eleme
 
 
 class BoostedTrees:
-    """Boosted trees as arrays, to score many elements at once."""
+    """Boosted trees as arrays over all their nodes, to walk every tree at once for all elements of a page."""
 
     def __init__(self, model):
-        self.trees = [(weight, self._node(tree._call_java("rootNode"))) for weight, tree in zip(model.treeWeights, model.trees)]
-
-    def _node(self, node) -> tuple:
-        if node.subtreeDepth() == 0:
-            return (node.prediction(),)
-        split = node.split()
-        return split.featureIndex(), split.threshold(), self._node(node.leftChild()), self._node(node.rightChild())
+        #: Feature, threshold, next node if at most the threshold, next node if above, value; a leaf leads to itself.
+        nodes: list[tuple] = []
+        self.depth = 0
+
+        def add(node, weight: float, depth: int) -> int:
+            at = len(nodes)
+            nodes.append((0, 0.0, at, at, weight * node.prediction()))
+            self.depth = max(self.depth, depth)
+            if node.subtreeDepth():
+                split = node.split()
+                nodes[at] = (split.featureIndex(), split.threshold(), add(node.leftChild(), weight, depth + 1),
+                             add(node.rightChild(), weight, depth + 1), 0.0)
+            return at
+
+        self.roots = np.array([add(tree._call_java("rootNode"), weight, 0) for weight, tree in zip(model.treeWeights, model.trees)])
+        self.feature, self.threshold, self.left, self.right, self.value = map(np.array, zip(*nodes))
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
         """Half the log odds of each row."""
-        total = np.zeros(len(rows))
-        for weight, tree in self.trees:
-            stack = [(tree, np.arange(len(rows)))]
-            while stack:
-                node, at = stack.pop()
-                if len(node) == 1:
-                    total[at] += weight * node[0]
-                elif len(at):
-                    left = rows[at, node[0]] <= node[1]
-                    stack += [(node[2], at[left]), (node[3], at[~left])]
-        return total
+        at, row = np.tile(self.roots, (len(rows), 1)), np.arange(len(rows))[:, None]
+        for _ in range(self.depth):
+            at = np.where(rows[row, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+        return self.value[at].sum(axis=1)
 
 
 def sampled_pages(pages: DataFrame) -> list[str]:
