@@ -1,5 +1,6 @@
 """Jobs that put fitted classifiers to use: explaining alerts, completing the
-scoring log with saved models, and testing the models month by month."""
+scoring log with saved models, testing the models month by month, and
+forecasting maintenance."""
 
 from __future__ import annotations
 
@@ -12,11 +13,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsight.operators import classifiers, curves, prepare, sampling, sweeps
+from windsight.functions.times import wall_micros
+from windsight.operators import classifiers, curves, forecast, prepare, rolling, sampling, sweeps
 from windsight.operators import thresholds as picks_ops
 from windsight.operators.contributions import feature_contributions
-from windsight.operators.scores import CLASSIFIERS, SCORE_COLUMNS, latest_scores
-from windsight.plans import training
+from windsight.operators.rolling import HOUR
+from windsight.operators.scores import CLASSIFIERS, SCORE_COLUMNS, latest_scores, reading_labels
+from windsight.plans import monitoring, training
 from windsight.session import new_run_folder, path_exists, written
 from windsight.sources.tables import read_model_scores, read_readings
 
@@ -170,3 +173,50 @@ def rolling_backtest_run(spark: SparkSession, data_dir: str, trees: int = classi
     sizes = spark.createDataFrame([(test, total(lambda m: m < tuning), total(lambda m: m == tuning), total(lambda m: m == test)) for test, tuning in folds],
                                   "month date, train_rows long, tune_rows long, test_rows long")
     return metrics.join(areas, keys).join(sizes, "month").select(*[part.split()[0] for part in schema.split(", ")])
+
+
+# Forecasting maintenance ---------------------------------------------------------
+
+FORECAST_HOURS = 24
+#: Stands for the hours since the previous reading where a turbine has none.
+NO_HISTORY = -1.0
+
+
+def forecast_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Usable readings of known turbines with their recent history and ``will_need``, and the names of the features."""
+    readings = read_readings(spark, data_dir)
+    need = forecast.will_need_maintenance(reading_labels(readings, extra=("Turbine_ID", "ts")), FORECAST_HOURS)
+    history = monitoring.rolling_sensor_features(spark, data_dir, FORECAST_HOURS)
+    rows = prepare.usable(readings, keep=("ts",)).drop("label").join(need, "reading_id").join(history, "reading_id")
+    features = prepare.feature_columns(readings) + [c for c in history.columns if c != "reading_id"]
+    return rows.fillna(NO_HISTORY, ["hours_since_previous"]), features
+
+
+def maintenance_forecast_run(spark: SparkSession, data_dir: str, cutoff: _dt.datetime | None = None, trees: int = classifiers.FOREST_TREES,
+                             preset: str = "shallow") -> DataFrame:
+    """How likely each turbine needs maintenance within the next day, so that crews can plan ahead.
+
+    The classifiers learn from readings at least a day older than ``cutoff``,
+    whose outcome was known by then, and score every later reading.  By
+    default four fifths of the readings lie before the cutoff.
+    """
+    rows, features = forecast_rows(spark, data_dir)
+    rows = written(rows, "forecast-rows")
+    if cutoff is None:
+        until = forecast.time_at_share(rows, F.col("at"), 80)
+    else:
+        until = spark.range(1).select(wall_micros(F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz"))).first()[0]
+    schema = "model string, reading_id long, turbine string, ts timestamp_ntz, will_need int, prob double"
+    train = rows.where(F.col("at") <= (until or 0) - FORECAST_HOURS * HOUR).withColumn("label", F.col("will_need"))
+    if train.select("label").distinct().count() < 2:
+        return spark.createDataFrame([], schema)
+    later = rows.where(F.col("at") > until)
+
+    def scored(name: str) -> DataFrame:
+        pipeline = classifiers.random_forest(features, trees=trees) if name == "RandomForest" else classifiers.boosted_trees(features, preset)
+        found = classifiers.positive_probability(classifiers.fit(pipeline, train, ["reading_id"]), later, "prob")
+        return found.select(F.lit(name).alias("model"), "reading_id", "turbine", "ts", "will_need", "prob")
+
+    with ThreadPool(len(CLASSIFIERS)) as pool:
+        forest, boosting = pool.map(inheritable_thread_target(spark)(scored), ("RandomForest", "GBDT"))
+    return forest.unionByName(boosting)
