@@ -92,6 +92,26 @@ def test_many_copies_of_one_point(spark):
     assert {r: list(g["neighbor_id"]) for r, g in got.groupby("reading_id")} == {r: [n for n, _ in near] for r, near in want.items()}
 
 
+@pytest.mark.parametrize("max_cells", [1, 4])
+def test_cells_keep_their_size_when_outer_cells_run_out(spark, monkeypatch, max_cells):
+    df, sizes = _points(spark, 1500, seed=7), []
+    place = neighbors._into_inner_cells
+
+    def watched(*args):
+        placed = place(*args)
+        sizes.append([r["count"] for r in placed.groupBy("cell").count().collect()])
+        return placed
+
+    monkeypatch.setattr(neighbors, "_into_inner_cells", watched)
+    got = neighbors.nearest_neighbors(df, FEATURES, k=5, cell_points=20, max_cells=max_cells).toPandas()
+    got = got.sort_values(["reading_id", "neighbor_rank"])
+    want = _brute_knn(df.toPandas(), 5)
+    assert {r: list(g["neighbor_id"]) for r, g in got.groupby("reading_id")} == {r: [n for n, _ in near] for r, near in want.items()}
+    near = neighbors.approximate_neighbors(df, FEATURES, k=5, cell_points=60, max_cells=max_cells).toPandas()
+    assert len(near.merge(got, on=["reading_id", "neighbor_id"])) >= 0.75 * len(got)
+    assert len(sizes) == 2 and max(sizes[0]) <= 2 * 20 and max(sizes[1]) <= 3 * 60
+
+
 def test_smote_balances_on_neighbour_segments(spark):
     df = _points(spark, 400)
     out = sampling.smote(df, FEATURES, k=5, seed=42).toPandas()

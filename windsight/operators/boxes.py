@@ -29,8 +29,12 @@ class Box:
     points: np.ndarray | None = None
 
 
-def build(points: np.ndarray, leaf_points: int = LEAF_POINTS) -> tuple[Box, int]:
-    """The tree over ``points`` and its number of leaves.  Together they cover all of space."""
+def build(points: np.ndarray, leaf_points: int = LEAF_POINTS, low: np.ndarray | None = None,
+          high: np.ndarray | None = None) -> tuple[Box, int]:
+    """The tree over ``points`` and its number of leaves.
+
+    Together they cover the box from ``low`` to ``high``, by default all of space.
+    """
     leaves = 0
 
     def grow(rows, low, high):
@@ -51,7 +55,16 @@ def build(points: np.ndarray, leaf_points: int = LEAF_POINTS) -> tuple[Box, int]
         return Box(low, high, feature, cut, (grow(rows[below], low, lower), grow(rows[~below], upper, high)))
 
     d = points.shape[1]
-    return grow(np.arange(len(points)), np.full(d, -np.inf), np.full(d, np.inf)), leaves
+    low = np.full(d, -np.inf) if low is None else low
+    high = np.full(d, np.inf) if high is None else high
+    return grow(np.arange(len(points)), low, high), leaves
+
+
+def leaf_bounds(tree: Box) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Lower and upper corner of every leaf, by its number."""
+    if not tree.halves:
+        return {tree.number: (tree.low, tree.high)}
+    return leaf_bounds(tree.halves[0]) | leaf_bounds(tree.halves[1])
 
 
 def squared_gap(box: Box, queries: np.ndarray) -> np.ndarray:

@@ -4,11 +4,17 @@ Points are cut into cells of about equal size (see :mod:`windsight.operators.box
 The exact search looks into a point's own cell first; the distances found there
 rule out almost all other cells.  The approximate search looks only into the
 point's own cell, under several rotations of the cuts.
+
+The cuts have two levels.  The outer ones are fitted on the driver, on a bounded
+sample.  Where that many cells can't hold all points, each outer cell gets cuts
+of its own, fitted by a task on a sample of its points, so cells keep their size.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -19,11 +25,12 @@ from windsight.operators import boxes
 from windsight.session import ship_package, written
 
 CELL_POINTS = 4096
-#: The cuts are fitted on at most MAX_CELLS * SAMPLE_PER_CELL points.  With more
-#: points the cells grow, and the tree inside each cell keeps its search short.
+#: The outer cuts are fitted on at most MAX_CELLS * SAMPLE_PER_CELL points.
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 32
 QUERIES_PER_TASK = 50_000
+#: An inner cell's number is its outer cell's, times this, plus its place there.
+INNER_CELLS = 1 << 24
 FOUND = "reading_id long, neighbor_id long, squared double"
 
 
@@ -37,14 +44,14 @@ def _targets(rows: DataFrame, features: list[str], k: int) -> DataFrame:
     return written(kept, "neighbour-points")
 
 
-def _sample(targets: DataFrame, features: list[str], cell_points: int) -> tuple[np.ndarray, int]:
-    """A bounded sample of the points, and how many of them make up one cell."""
+def _sample(targets: DataFrame, features: list[str], cell_points: int, max_cells: int) -> tuple[np.ndarray, int, bool]:
+    """A bounded sample of the points, how many of them make up one cell, and whether cells need inner cuts."""
     n = targets.count()
-    cells = min(MAX_CELLS, max(1, math.ceil(n / cell_points)))
+    cells = min(max_cells, max(1, math.ceil(n / cell_points)))
     wanted = min(n, cells * SAMPLE_PER_CELL)
     rows = (targets.where(F.pmod(F.xxhash64("reading_id"), F.lit(n)) < wanted)
             .select(*features).toPandas().to_numpy(dtype="float64").reshape(-1, len(features)))
-    return rows, max(1, math.ceil(len(rows) / cells))
+    return rows, max(1, math.ceil(len(rows) / cells)), n > max_cells * cell_points
 
 
 def _long_form(ids: np.ndarray, far: np.ndarray, who: np.ndarray) -> pd.DataFrame:
@@ -53,25 +60,69 @@ def _long_form(ids: np.ndarray, far: np.ndarray, who: np.ndarray) -> pd.DataFram
                          "neighbor_id": who[found], "squared": far[found]})
 
 
-def _search_cells(queries: DataFrame, targets: DataFrame, features: list[str], k: int) -> DataFrame:
-    """The k nearest targets of each query in the cell that it is sent to.
+def _by_cell(asked: DataFrame, held: DataFrame, rows_per_task: int = QUERIES_PER_TASK):
+    """Bring the ``asked`` rows of each cell together with all that is ``held`` for it, under names with ``t_``.
 
-    A cell with many queries is searched by several tasks.
+    A cell with many asked rows is shared by several tasks.
     """
-    share = queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("parts"))
-    share = F.broadcast(share)  # one row a cell, at most MAX_CELLS
-    asked = queries.join(share, "cell").withColumn("part", F.pmod(F.xxhash64("reading_id"), "parts"))
-    held = targets.join(share, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    # both sides share a lineage, so the targets get names of their own
-    held = held.select(*[F.col(c).alias(f"t_{c}") for c in ("cell", "part", "reading_id", *features)])
+    share = asked.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
+    split = asked.join(share, "cell").withColumn("part", F.pmod(F.xxhash64("reading_id"), "parts")).drop("parts")
+    held = held.join(share, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    # both sides share a lineage, so the held rows get names of their own
+    held = held.select(*[F.col(c).alias(f"t_{c}") for c in held.columns])
+    return split.groupBy("cell", "part").cogroup(held.groupBy("t_cell", "t_part"))
+
 
+def _search_cells(queries: DataFrame, targets: DataFrame, features: list[str], k: int) -> DataFrame:
+    """The k nearest targets of each query in the cell that it is sent to."""
     def search(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         far, who = boxes.nearest(q[features].to_numpy(), t[[f"t_{c}" for c in features]].to_numpy().reshape(-1, len(features)),
                                  t["t_reading_id"].to_numpy(dtype="int64"), k, q["limit"].to_numpy())
         return _long_form(q["reading_id"].to_numpy(), far, who)
 
-    return (asked.select("cell", "part", "reading_id", "limit", *features).groupBy("cell", "part")
-            .cogroup(held.groupBy("t_cell", "t_part")).applyInPandas(search, FOUND))
+    asked = queries.select("cell", "reading_id", "limit", *features)
+    return _by_cell(asked, targets.select("cell", "reading_id", *features)).applyInPandas(search, FOUND)
+
+
+def _unturned(cell: int, x: np.ndarray) -> np.ndarray:
+    return x
+
+
+def _inner_cuts(placed: DataFrame, features: list[str], cell_points: int, turned: Callable = _unturned, bounds: dict | None = None) -> DataFrame:
+    """Each outer cell's own cuts, fitted on an even share of its points: ``cell`` and the pickled ``tree``.
+
+    ``turned`` gives the coordinates that a cell is cut in, ``bounds`` the corners of its box.
+    """
+    leaf = min(cell_points, SAMPLE_PER_CELL)
+    some = placed.where(F.pmod(F.xxhash64("reading_id"), F.lit(cell_points)) < leaf)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        cell = int(rows["cell"].iloc[0])
+        tree, _ = boxes.build(turned(cell, rows[features].to_numpy()), leaf, *(bounds or {}).get(cell, ()))
+        return pd.DataFrame({"cell": [cell], "tree": [pickle.dumps(tree)]})
+
+    return written(some.select("cell", *features).groupBy("cell").applyInPandas(fit, "cell long, tree binary"), "neighbour-cuts")
+
+
+def _into_inner_cells(placed: DataFrame, cuts: DataFrame, features: list[str], turned: Callable = _unturned) -> DataFrame:
+    """``placed`` with each point's outer cell replaced by its inner one."""
+    def place(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        cell = int(rows["cell"].iloc[0])
+        inner = boxes.leaf_numbers(pickle.loads(own["t_tree"].iloc[0]), turned(cell, rows[features].to_numpy())) if len(own) else 0
+        return rows.drop(columns="part").assign(cell=cell * INNER_CELLS + inner)
+
+    return _by_cell(placed, cuts).applyInPandas(place, placed.schema)
+
+
+def _inner_visits(sent: DataFrame, cuts: DataFrame, features: list[str]) -> DataFrame:
+    """``sent`` with each visit to an outer cell replaced by visits to those inner cells that lie within its limit."""
+    def visit(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        cell, q, inner = int(rows["cell"].iloc[0]), np.arange(len(rows)), 0
+        if len(own):
+            q, inner = boxes.leaves_within(pickle.loads(own["t_tree"].iloc[0]), rows[features].to_numpy(), rows["limit"].to_numpy())
+        return rows.drop(columns="part").iloc[q].assign(cell=cell * INNER_CELLS + inner)
+
+    return _by_cell(sent, cuts, boxes.QUERY_BATCH).applyInPandas(visit, sent.schema)
 
 
 def _per_reading(rows: DataFrame, targets: DataFrame, found: DataFrame, features: list[str], k: int) -> DataFrame:
@@ -95,45 +146,53 @@ def _points(points: DataFrame, features: list[str], k: int) -> DataFrame:
     return rows
 
 
-def nearest_neighbors(points: DataFrame, features: list[str], k: int = 5, cell_points: int = CELL_POINTS) -> DataFrame:
+def nearest_neighbors(points: DataFrame, features: list[str], k: int = 5, cell_points: int = CELL_POINTS,
+                      max_cells: int = MAX_CELLS) -> DataFrame:
     """Exact k nearest other points: (reading_id, neighbor_rank, neighbor_id,
-    distance), ties by smaller neighbour id.  Features must be finite."""
+    distance), ties by smaller neighbour id.  Features must be finite.
+
+    More than ``max_cells`` cells of ``cell_points`` points are cut in two levels.
+    """
     rows = _points(points, features, k)
     targets = _targets(rows, features, k)
-    sample, per_cell = _sample(targets, features, cell_points)
+    sample, per_cell, two_levels = _sample(targets, features, cell_points, max_cells)
     tree, _ = boxes.build(sample, per_cell)
 
     def own_cell(batches):
         for b in batches:
             yield b.assign(cell=boxes.leaf_numbers(tree, b[features].to_numpy()))
 
-    def other_cells(batches):
+    def near_cells(batches):
         for b in batches:
             q, cell = boxes.leaves_within(tree, b[features].to_numpy(), b["limit"].to_numpy())
-            sent = b.iloc[q].assign(home=b["cell"].to_numpy()[q], cell=cell)
-            yield sent[sent["home"] != sent["cell"]].drop(columns="home")
+            yield b.iloc[q].assign(cell=cell)
 
     columns = ", ".join(["reading_id long", *[f"`{c}` double" for c in features], "copy int", "cell long"])
     placed = written(targets.mapInPandas(own_cell, columns), "neighbour-cells")
+    if two_levels:
+        cuts = _inner_cuts(placed, features, cell_points, bounds=boxes.leaf_bounds(tree))
+        placed = written(_into_inner_cells(placed, cuts, features), "neighbour-inner-cells")
     queries = placed.where("copy = 1").drop("copy")
     near = written(_search_cells(queries.withColumn("limit", F.lit(math.inf)), placed, features, k + 1), "neighbours-near")
     limits = near.groupBy("reading_id").agg(F.when(F.count("*") > k, F.max("squared")).alias("limit"))
-    limited = queries.join(limits, "reading_id", "left").withColumn("limit", F.coalesce("limit", F.lit(math.inf)))
-    columns = ", ".join(["reading_id long", "cell long", *[f"`{c}` double" for c in features], "limit double"])
-    sent = written(limited.select("reading_id", "cell", *features, "limit").mapInPandas(other_cells, columns), "neighbour-visits")
-    far = _search_cells(sent, placed, features, k + 1)
+    limited = queries.withColumnRenamed("cell", "home").join(limits, "reading_id", "left").withColumn("limit", F.coalesce("limit", F.lit(math.inf)))
+    columns = ", ".join(["reading_id long", "home long", *[f"`{c}` double" for c in features], "limit double", "cell long"])
+    sent = limited.select("reading_id", "home", *features, "limit").mapInPandas(near_cells, columns)
+    if two_levels:
+        sent = _inner_visits(written(sent, "neighbour-outer-visits"), cuts, features)
+    far = _search_cells(written(sent.where("home != cell"), "neighbour-visits"), placed, features, k + 1)
     return _per_reading(rows, targets, near.unionByName(far), features, k)
 
 
 def approximate_neighbors(points: DataFrame, features: list[str], k: int = 5, rotations: int = 4, seed: int = 42,
-                          cell_points: int = CELL_POINTS) -> DataFrame:
+                          cell_points: int = CELL_POINTS, max_cells: int = MAX_CELLS) -> DataFrame:
     """Like ``nearest_neighbors``, but a neighbour is missed when every rotation's
     cuts part it from the point.  Distances are the true ones.  Each point is
     compared within ``rotations`` cells only, so the work grows with the points.
     """
     rows = _points(points, features, k)
     targets = _targets(rows, features, k)
-    sample, per_cell = _sample(targets, features, cell_points)
+    sample, per_cell, two_levels = _sample(targets, features, cell_points, max_cells)
     rng = np.random.default_rng(seed)
     turns = [np.linalg.qr(rng.normal(size=(len(features),) * 2))[0] for _ in range(rotations)]
     trees = [boxes.build(sample @ turn, per_cell)[0] for turn in turns]
@@ -142,13 +201,20 @@ def approximate_neighbors(points: DataFrame, features: list[str], k: int = 5, ro
         for b in batches:
             x = b[features].to_numpy()
             for i, (turn, tree) in enumerate(zip(turns, trees)):
-                yield b.assign(turn=i, cell=boxes.leaf_numbers(tree, x @ turn))
+                yield b.assign(cell=i * INNER_CELLS + boxes.leaf_numbers(tree, x @ turn))
+
+    def turned(cell: int, x: np.ndarray) -> np.ndarray:
+        return x @ turns[cell // INNER_CELLS]
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         x, ids = cell[features].to_numpy(), cell["reading_id"].to_numpy()
         first = cell["copy"].to_numpy() == 1
         return _long_form(ids[first], *boxes.nearest(x[first], x, ids, k + 1))
 
-    columns = ", ".join(["reading_id long", *[f"`{c}` double" for c in features], "copy int", "turn int", "cell long"])
-    found = targets.mapInPandas(cells, columns).groupBy("turn", "cell").applyInPandas(search, FOUND)
+    columns = ", ".join(["reading_id long", *[f"`{c}` double" for c in features], "copy int", "cell long"])
+    placed = targets.mapInPandas(cells, columns)
+    if two_levels:
+        placed = written(placed, "neighbour-cells")
+        placed = _into_inner_cells(placed, _inner_cuts(placed, features, cell_points, turned), features, turned)
+    found = placed.groupBy("cell").applyInPandas(search, FOUND)
     return _per_reading(rows, targets, found.distinct(), features, k)
