@@ -178,6 +178,8 @@ def rolling_backtest_run(spark: SparkSession, data_dir: str, trees: int = classi
 # Forecasting maintenance ---------------------------------------------------------
 
 FORECAST_HOURS = 24
+#: Values that a split may cut a feature at.  The history triples the features, and each node's statistics grow with both.
+FORECAST_BINS = 32
 #: Stands for the hours since the previous reading where a turbine has none.
 NO_HISTORY = -1.0
 
@@ -213,7 +215,10 @@ def maintenance_forecast_run(spark: SparkSession, data_dir: str, cutoff: _dt.dat
     later = rows.where(F.col("at") > until)
 
     def scored(name: str) -> DataFrame:
-        pipeline = classifiers.random_forest(features, trees=trees) if name == "RandomForest" else classifiers.boosted_trees(features, preset)
+        if name == "RandomForest":
+            pipeline = classifiers.random_forest(features, trees=trees, bins=FORECAST_BINS)
+        else:
+            pipeline = classifiers.boosted_trees(features, preset)
         found = classifiers.positive_probability(classifiers.fit(pipeline, train, ["reading_id"]), later, "prob")
         return found.select(F.lit(name).alias("model"), "reading_id", "turbine", "ts", "will_need", "prob")
 
