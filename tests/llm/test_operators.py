@@ -233,6 +233,42 @@ def test_batches_hold_every_document_within_budget(spark):
     assert ((batches["sum"] <= 2000) | (batches["count"] == 1)).all()
 
 
+def test_mined_url_rules_like_all_combinations(spark):
+    """Made-up URLs whose badness hangs on words deep in the path, the query and a host label."""
+    draw = np.random.RandomState(3)
+    words, labelled = ["a", "b", "c", "win", "casino"], []
+    for _ in range(400):
+        host, deep, key = ("-".join(draw.choice(words, 2)), draw.choice(words), draw.choice(words))
+        url = f"http://{host}.net/x/y/{deep}/p?s=1&{key}=2"
+        labelled.append((url, bool(deep == "win" and key == "casino" or "casino-win" in host)))
+    support, confidence = 0.01, 0.9
+    mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), support, confidence)
+
+    frame = spark.createDataFrame(labelled, "url string, bad boolean")
+    rows = [(set(r.tokens), r.bad) for r in frame.select(url_rules.url_tokens(F.col("url")).alias("tokens"), "bad").collect()]
+    every = sorted(set().union(*(tokens for tokens, _ in rows)))
+
+    def is_rule(combination):
+        bad = [b for tokens, b in rows if tokens >= combination]
+        return sum(bad) >= support * len(rows) and sum(bad) >= confidence * len(bad)
+
+    assert mined and all(is_rule(rule) for rule in mined)
+    assert frozenset(["path=win", "query=casino"]) in mined
+    for size in (1, 2, 3):
+        for combination in map(frozenset, itertools.combinations(every, size)):
+            if is_rule(combination):  # blocks nothing that the mined rules let pass
+                assert all(any(rule <= tokens for rule in mined) for tokens, _ in rows if tokens >= combination)
+
+
+def test_url_rules_of_odd_rows(spark):
+    """Tokens that always come together don't multiply, and rows without a URL, label or word don't count."""
+    long = "http://h.org/" + "/".join(f"w{i}" for i in range(60))
+    rows = [(long, i % 2 == 0) for i in range(40)] + [(None, True), ("", None), ("://", None), ("http://b.net", True)] * 5
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, bad boolean"), 0.05, 0.8)
+    assert mined == [frozenset(["domain=b.net"])]
+    assert url_rules.mine_rules(spark.createDataFrame([], "url string, bad boolean"), 0.05, 0.8) == []
+
+
 def test_url_verdicts(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block")]
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x", "https://x.org", "https://x.org/a#b", "http://bad.net/x", "http://notexample.org/es/"]

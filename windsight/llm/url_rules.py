@@ -35,32 +35,55 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return choice
 
 
+def _words(place: str, text: Column) -> Column:
+    return F.transform(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: _token(place, word))
+
+
+def _token(kind: str, value: Column) -> Column:
+    return F.when(value != "", F.concat(F.lit(f"{kind}="), value))
+
+
 def url_tokens(url: Column) -> Column:
-    """Eight kinds of token at most, so a URL has no more than 2^8 combinations."""
-    host, path = url_host(url), url_path(url)
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    named = [("top", F.element_at(labels, -1)), ("domain", F.substring_index(host, ".", -2)),
-             ("site", F.substring_index(host, ".", -3)), ("first", F.get(labels, F.lit(0))),
-             ("folder", F.get(parts, F.lit(1))), ("ending", F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1)),
-             ("query", F.regexp_extract(url, r"\?([^=&#]+)", 1)), ("scheme", F.regexp_extract(url, r"^([A-Za-z]+):", 1))]
-    tokens = F.array(*(F.when(value != "", F.concat(F.lit(f"{kind}="), value)) for kind, value in named))
-    return F.array_distinct(F.array_compact(tokens))
+    """The scheme, the last two host labels, and every word of host, path and query, each marked with its place."""
+    host = url_host(url)
+    whole = F.array(_token("scheme", F.regexp_extract(url, r"^([A-Za-z]+):", 1)), _token("domain", F.substring_index(host, ".", -2)))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
+    return F.array_distinct(F.array_compact(F.concat(whole, _words("host", host), _words("path", url_path(url)), _words("query", query))))
+
+
+def _frequent_tokens(labelled: DataFrame, least: float, confidence: float) -> tuple[list[str], list[str]]:
+    """Tokens of at least ``least`` bad rows: those that are rules by themselves, and those left to combine.
+
+    Of tokens that always come together only the longest is returned, as the
+    others add nothing to it.  The tokens of a row number at most its words, so
+    the result has at most the mean number of words, divided by the support.
+    """
+    each = labelled.select("url", "bad", F.explode("tokens").alias("token"))
+    rows = F.sum(F.xxhash64("url").cast("decimal(20,0)")).alias("rows")
+    found = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), rows).where(F.col("n_bad") >= least)
+    found = found.groupBy("n", "n_bad", "rows").agg(F.max(F.struct(F.length("token"), "token")).alias("longest"))
+    split = found.select("longest.token", (F.col("n_bad") >= confidence * F.col("n")).alias("alone")).collect()
+    return sorted(r.token for r in split if r.alone), sorted(r.token for r in split if not r.alone)
 
 
 def mine_rules(labelled: DataFrame, support: float, confidence: float) -> list[frozenset[str]]:
     """Token combinations whose URLs are bad with at least ``confidence``.
 
-    ``labelled`` has ``url`` and the boolean ``bad``.  A combination must occur
-    in a share ``support`` of the rows, so there are at most 2^9 / ``support``.
-    A rule that another one implies is left out.
+    ``labelled`` has ``url`` and the boolean ``bad``; a null ``bad`` counts as
+    false, rows without a URL don't count.  A combination must occur with bad
+    URLs in a share ``support`` of the rows.  A rule that another one implies is
+    left out, so tokens that are rules by themselves are not combined further.
     """
-    items = labelled.where("url is not null").select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD)))
-                                                     .otherwise(url_tokens(F.col("url"))).alias("items"))
-    if items.isEmpty():
+    rows = labelled.where("url is not null").select("url", F.coalesce("bad", F.lit(False)).alias("bad"), url_tokens(F.col("url")).alias("tokens"))
+    n = rows.count()
+    if not n:
         return []
+    alone, others = _frequent_tokens(rows, support * n, confidence)
+    rules = [frozenset([token]) for token in alone]
+    own = F.array_intersect("tokens", F.lit(others)) if others else F.array().cast("array<string>")
+    items = rows.select(F.when(F.col("bad"), F.array_append(own, F.lit(BAD))).otherwise(own).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select("antecedent").collect()
-    rules: list[frozenset[str]] = []
     for rule in sorted({frozenset(r.antecedent) for r in found}, key=lambda r: (len(r), sorted(r))):
         if not any(other <= rule for other in rules):
             rules.append(rule)
