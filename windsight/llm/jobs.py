@@ -50,9 +50,9 @@ def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts of every document, and whether it exceeds the model's context."""
+    """Token counts of every document and of all its prefixes, and how much of it fits the model's context."""
     model = token_counts.read_model(tokenizer_file(PIECE_MODEL))
-    return token_counts.token_counts(documents(spark, data_dir), model, CONTEXT_TOKENS, keep_steps=False)
+    return token_counts.token_counts(documents(spark, data_dir), model, CONTEXT_TOKENS)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

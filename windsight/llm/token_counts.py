@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -122,8 +123,9 @@ def counts_at_prefixes(steps: bytes) -> list[int]:
 
 def longest_prefix(steps: bytes, budget: int) -> int:
     """Code points of the longest prefix that takes at most ``budget`` tokens."""
-    counts = counts_at_prefixes(steps)
-    return max(i for i, n in enumerate(counts) if n <= budget)
+    counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
+    counts[:1] = 0
+    return int(np.flatnonzero(counts <= budget)[-1]) if steps else 0
 
 
 _COUNTERS: dict[int, PrefixCounter] = {}
@@ -137,9 +139,11 @@ def read_model(path: str) -> bytes:
 def token_counts(docs: DataFrame, model: bytes, limit: int, keep_steps: bool = True) -> DataFrame:
     """Token counts of every whole text.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit`` and, with
-    ``keep_steps``, ``prefix_steps`` for :func:`counts_at_prefixes` and
-    :func:`longest_prefix`.  A null or empty text has no tokens; repeated
+    Returns ``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``,
+    ``fitting_chars`` (code points of the longest prefix within ``limit``
+    tokens) and, with ``keep_steps``, ``prefix_steps``, which tells
+    :func:`counts_at_prefixes` and :func:`longest_prefix` the same for any
+    other limit.  A null or empty text has no tokens; repeated
     rows are each counted, other columns are ignored.  The model's bytes (a
     few hundred kilobytes) travel with the tasks.
     """
@@ -153,9 +157,12 @@ def token_counts(docs: DataFrame, model: bytes, limit: int, keep_steps: bool = T
         counts = [counter.count(t) for t in texts]
         out = {"doc_id": batch.column("doc_id"), "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
                "n_tokens": pa.array(counts, pa.int64()), "over_limit": pa.array([n > limit for n in counts])}
+        steps = [counter.steps(t) if keep_steps or n > limit else b"" for t, n in zip(texts, counts)]
+        fitting = [longest_prefix(s, limit) if n > limit else len(t) for t, n, s in zip(texts, counts, steps)]
+        out["fitting_chars"] = pa.array(fitting, pa.int64())
         if keep_steps:
-            out["prefix_steps"] = pa.array([counter.steps(t) for t in texts], pa.binary())
+            out["prefix_steps"] = pa.array(steps, pa.binary())
         return out
 
-    schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean" + ", prefix_steps binary" * keep_steps
+    schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long" + ", prefix_steps binary" * keep_steps
     return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), rows, schema)
