@@ -103,12 +103,9 @@ class PrefixCounter:
                     self.units[word] = self._unit(word)
             return list(map(self.units.__getitem__, words))
 
-    def count(self, text: str) -> int:
-        return sum(e[0] for e in self.entries(text))
-
     def steps(self, text: str) -> bytes:
         """One signed byte per code point of the text after its added leading space."""
-        return b"".join(e[1] for e in self.entries(text))
+        return b"".join([e[1] for e in self.entries(text)])
 
 
 def counts_at_prefixes(steps: bytes) -> list[int]:
@@ -154,10 +151,10 @@ def token_counts(docs: DataFrame, model: bytes, limit: int, keep_steps: bool = T
         if counter is None:
             counter = _COUNTERS[hash(shared.value)] = PrefixCounter(shared.value)
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        counts = [counter.count(t) for t in texts]
+        steps = [counter.steps(t) for t in texts]
+        counts = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
         out = {"doc_id": batch.column("doc_id"), "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
                "n_tokens": pa.array(counts, pa.int64()), "over_limit": pa.array([n > limit for n in counts])}
-        steps = [counter.steps(t) if keep_steps or n > limit else b"" for t, n in zip(texts, counts)]
         fitting = [longest_prefix(s, limit) if n > limit else len(t) for t, n, s in zip(texts, counts, steps)]
         out["fitting_chars"] = pa.array(fitting, pa.int64())
         if keep_steps:
