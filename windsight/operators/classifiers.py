@@ -54,14 +54,14 @@ def assembler(features: list[str]) -> VectorAssembler:
 
 
 def random_forest(features: list[str], trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
-                  bins: int = FOREST_BINS, seed: int = SEED) -> Pipeline:
+                  bins: int = FOREST_BINS, seed: int = SEED, node_memory_mb: int = NODE_MEMORY_MB) -> Pipeline:
     """Bootstrap samples, Gini splits and a random sqrt-sized feature subset
     per split, as in Breiman's forest."""
     rf = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol="label", numTrees=trees,
                                 maxDepth=depth, maxBins=bins, impurity="gini",
                                 featureSubsetStrategy="sqrt", bootstrap=True,
                                 subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
-                                maxMemoryInMB=NODE_MEMORY_MB)
+                                maxMemoryInMB=node_memory_mb)
     return Pipeline(stages=[assembler(features), rf])
 
 

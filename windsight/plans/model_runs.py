@@ -180,6 +180,8 @@ def rolling_backtest_run(spark: SparkSession, data_dir: str, trees: int = classi
 FORECAST_HOURS = 24
 #: Values that a split may cut a feature at.  The history triples the features, and each node's statistics grow with both.
 FORECAST_BINS = 32
+#: Split statistics that each task of the forest holds at once; boosting is fitted beside it.
+FORECAST_NODE_MEMORY_MB = 256
 #: Stands for the hours since the previous reading where a turbine has none.
 NO_HISTORY = -1.0
 
@@ -216,7 +218,7 @@ def maintenance_forecast_run(spark: SparkSession, data_dir: str, cutoff: _dt.dat
 
     def scored(name: str) -> DataFrame:
         if name == "RandomForest":
-            pipeline = classifiers.random_forest(features, trees=trees, bins=FORECAST_BINS)
+            pipeline = classifiers.random_forest(features, trees=trees, bins=FORECAST_BINS, node_memory_mb=FORECAST_NODE_MEMORY_MB)
         else:
             pipeline = classifiers.boosted_trees(features, preset)
         found = classifiers.positive_probability(classifiers.fit(pipeline, train, ["reading_id"]), later, "prob")
