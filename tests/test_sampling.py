@@ -150,3 +150,19 @@ def test_smote_edge_cases(spark):
                                 "reading_id long, a double, b double, c double, label int")
     with pytest.raises(ValueError):
         sampling.smote(few, FEATURES, k=5)
+
+
+def test_split_reads_its_input_once(spark, monkeypatch):
+    seen, count = [], sampling.class_counts
+    monkeypatch.setattr(sampling, "class_counts", lambda rows, label: seen.append(rows.inputFiles()) or count(rows, label))
+    rows = spark.range(100).select(F.col("id").alias("reading_id"), (F.col("id") % 2).cast("int").alias("label"))
+    assert sampling.stratified_split(rows).where("split = 'test'").count() == 20
+    assert seen and all(seen)  # the classes are counted in the written rows
+
+
+def test_label_counts_write_no_sensor_values(spark, sf0001, monkeypatch):
+    kept, write = [], sampling.written
+    monkeypatch.setattr(sampling, "written", lambda rows, purpose: kept.append(set(rows.columns)) or write(rows, purpose))
+    monkeypatch.setattr(training, "_PREPARED", {})
+    assert training.label_counts_by_split(spark, sf0001).count() == 8
+    assert kept == [{"reading_id", "label", "_draw", "_bucket"}]
