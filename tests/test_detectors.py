@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from windsight.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
-from windsight.operators.one_class_svm import (fit_one_class_svm, kernel_parameters,
+from windsight.operators.one_class_svm import (_newton, fit_one_class_svm, hinge_sums, kernel_parameters,
                                                score_one_class_svm)
 
 FEATURES = ["a", "b", "c", "d"]
@@ -49,3 +49,20 @@ def test_kernel_parameters(spark, cluster):
     assert row["gamma"] == pytest.approx(1.0 / (4 * values.var()), rel=1e-9)
     assert row["nu"] == 0.01 and row["rows"] == 2000 and row["features"] == 4
     assert kernel_parameters(train, FEATURES, 0.5).first()["nu"] == 0.49
+
+
+def test_one_class_svm_takes_few_passes_over_the_rows(spark, cluster):
+    train, _ = cluster
+    spark.sparkContext.setJobGroup("one-class fit", "")
+    fit_one_class_svm(train, FEATURES, contamination=0.1, landmarks=64, seed=42)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-class fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 50
+
+
+def test_newton_steps_reach_the_minimum():
+    z = np.random.default_rng(1).normal(0.5, 0.2, size=(500, 3))
+    scale = 1 / (0.1 * len(z))
+    theta = _newton(lambda x: hinge_sums(z, x, 0.05), np.array([0.5, 0.5, 0.5, 0.0]), scale, 60)
+    gradient = np.append(theta[:-1], -1.0) + scale * hinge_sums(z, theta, 0.05)[:-1, -1]
+    assert np.abs(gradient).max() < 1e-3

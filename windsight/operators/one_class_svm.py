@@ -9,10 +9,10 @@ approximated with the Nyström method (Williams and Seeger, 2001):
 2. ``m`` landmark rows are chosen by hash (a bounded top-m), and every row
    is mapped to ``z(x) = K_mm^(-1/2) k_m(x)``, with tiny eigenvalues dropped.
 3. The primal problem ``min 0.5 |w|^2 - rho + mean(max(0, rho - w.z)) / nu``
-   is solved over all rows with a smoothed hinge: each function/gradient
-   evaluation is one distributed pass (``mapInPandas`` partial sums over
-   the partitions), and a small L-BFGS step runs on the driver over the
-   ``m + 1`` parameters.
+   is solved over all rows with a smoothed hinge by Newton's method: a
+   distributed pass adds up value, gradient and second derivatives, and the
+   driver solves for the ``m + 1`` parameters.  It starts from the solution
+   for a bounded sample, so that a few passes over all rows are enough.
 4. ``rho`` is finally set to the ``nu`` quantile of ``w.z`` over the fit
    rows, so about ``nu`` of them fall outside the boundary.
 
@@ -41,6 +41,10 @@ NU_MIN, NU_MAX = 0.01, 0.49
 #: fitted decision values, which tells how finely they must be told apart.
 SMOOTHING = 0.05
 SPREAD_SHARE = 0.25
+#: Rows whose solution the passes over all rows start from.
+START_ROWS = 16_384
+#: Rows whose kernel values are held at once; they fit a processor's cache.
+ROWS_AT_ONCE = 512
 
 
 def clamp_nu(contamination: float) -> float:
@@ -91,14 +95,16 @@ class OneClassSVMModel:
 
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    aa = (a * a).sum(axis=1)[:, None]
-    bb = (b * b).sum(axis=1)[None, :]
-    d2 = np.maximum(aa + bb - 2.0 * a @ b.T, 0.0)
-    return np.exp(-gamma * d2)
+    """The kernel of each row of ``a`` with each row of ``b``, worked out in one table."""
+    out = a @ (2.0 * gamma * b.T)
+    out -= gamma * (a * a).sum(axis=1)[:, None]
+    out -= gamma * (b * b).sum(axis=1)[None, :]
+    return np.exp(np.minimum(out, 0.0, out=out), out=out)
 
 
 def nystrom_features(x, landmarks, projection, gamma):
-    return rbf(x, landmarks, gamma) @ projection
+    parts = [rbf(x[i:i + ROWS_AT_ONCE], landmarks, gamma) @ projection for i in range(0, len(x), ROWS_AT_ONCE)]
+    return np.concatenate(parts) if parts else np.zeros((0, projection.shape[1]))
 
 
 def nystrom_projection(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -115,46 +121,38 @@ def _smoothed_hinge(margin: np.ndarray, h: float):
     return val, grad
 
 
-def _lbfgs(fun, x0: np.ndarray, iterations: int = 60, memory: int = 8, tol: float = 1e-7):
-    """Minimise ``fun`` (returning value, gradient) with limited-memory BFGS
-    and a backtracking Armijo line search."""
-    x = x0.copy()
-    f, g = fun(x)
-    s_list, y_list = [], []
+def hinge_sums(z: np.ndarray, theta: np.ndarray, width: float) -> np.ndarray:
+    """Second derivatives of the rows' summed hinge by ``theta`` (weights, then rho), with the
+    gradient as last column and the sum itself in the corner."""
+    points = np.column_stack([z, np.full(len(z), -1.0)])
+    margin = -points @ theta
+    value, slope = _smoothed_hinge(margin, width)
+    bent = points[np.abs(margin) < width]
+    sums = np.zeros((len(theta) + 1, len(theta) + 1))
+    sums[:-1, :-1], sums[:-1, -1], sums[-1, -1] = bent.T @ bent / (2 * width), -slope @ points, value.sum()
+    return sums
+
+
+def _newton(sums, theta: np.ndarray, scale: float, iterations: int, tol: float = 1e-7) -> np.ndarray:
+    """Minimise ``0.5 |w|^2 - rho + scale * hinge`` by Newton steps, halved until the value falls enough."""
+    def evaluate(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        part, only_weights = scale * sums(x), np.append(np.ones(len(x) - 1), 0.0)
+        # The small last term keeps rho's step finite where no row is near the boundary.
+        return (0.5 * x[:-1] @ x[:-1] - x[-1] + part[-1, -1], only_weights * x - (1 - only_weights) + part[:-1, -1],
+                part[:-1, :-1] + np.diag(np.maximum(only_weights, 1e-6)))
+
+    f, g, h = evaluate(theta)
     for _ in range(iterations):
-        q = g.copy()
-        alphas = []
-        for s, y in reversed(list(zip(s_list, y_list))):
-            a = s @ q / (y @ s)
-            alphas.append(a)
-            q -= a * y
-        if y_list:
-            q *= (s_list[-1] @ y_list[-1]) / (y_list[-1] @ y_list[-1])
-        for (s, y), a in zip(zip(s_list, y_list), reversed(alphas)):
-            b = y @ q / (y @ s)
-            q += s * (a - b)
-        direction = -q
-        if direction @ g >= 0:
-            direction = -g
-        step = 1.0
+        direction, step = -np.linalg.solve(h, g), 1.0
+        if -direction @ g <= tol * max(1.0, abs(f)):
+            break
         while True:
-            x_new = x + step * direction
-            f_new, g_new = fun(x_new)
-            if f_new <= f + 1e-4 * step * (direction @ g) or step < 1e-10:
+            found = evaluate(theta + step * direction)
+            if found[0] <= f + 1e-4 * step * (direction @ g) or step < 1e-10:
                 break
             step *= 0.5
-        s, y = x_new - x, g_new - g
-        if y @ s > 1e-12:
-            s_list.append(s)
-            y_list.append(y)
-            if len(s_list) > memory:
-                s_list.pop(0)
-                y_list.pop(0)
-        converged = abs(f - f_new) <= tol * max(1.0, abs(f))
-        x, f, g = x_new, f_new, g_new
-        if converged:
-            break
-    return x
+        theta, (f, g, h) = theta + step * direction, found
+    return theta
 
 
 def fit_one_class_svm(rows: DataFrame, features: list[str],
@@ -170,39 +168,28 @@ def fit_one_class_svm(rows: DataFrame, features: list[str],
     n, gamma, nu = params["rows"], float(params["gamma"]), float(params["nu"])
     if n == 0:
         raise ValueError("no rows to fit the one-class SVM on")
-    marks = (base.orderBy(draw_key(F.col("reading_id"), seed, "landmark"), "reading_id")
-             .limit(landmarks).select(*features).toPandas().to_numpy(dtype="float64"))
+    start = (base.orderBy(draw_key(F.col("reading_id"), seed, "landmark"), "reading_id")
+             .limit(max(landmarks, START_ROWS)).select(*features).toPandas().to_numpy(dtype="float64"))
+    marks = start[:landmarks]
     projection = nystrom_projection(marks, gamma)
+    start = nystrom_features(start, marks, projection, gamma)
     r = projection.shape[1]
     shared = spark.sparkContext.broadcast((marks, projection, gamma))
 
-    def partial_sums(theta: np.ndarray, width: float) -> tuple[float, np.ndarray]:
-        weights = spark.sparkContext.broadcast(theta)
-
+    def all_sums(theta: np.ndarray, width: float) -> np.ndarray:
         def run(batches):
             mk, proj, gm = shared.value
-            th = weights.value
-            w, rho = th[:-1], th[-1]
-            loss, grad_w, grad_rho = 0.0, np.zeros(len(w)), 0.0
+            total = np.zeros((r + 2, r + 2))
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                z = nystrom_features(pdf[features].to_numpy(dtype="float64"), mk, proj, gm)
-                val, der = _smoothed_hinge(rho - z @ w, width)
-                loss += float(val.sum())
-                grad_w -= der @ z
-                grad_rho += float(der.sum())
-            yield pd.DataFrame({"place": np.arange(r + 2), "part": [*grad_w, grad_rho, loss]})
-
-        # Executors add up each place, so the driver gets one vector however many partitions there are.
-        sums = dict(base.mapInPandas(run, "place int, part double").groupBy("place").agg(F.sum("part")).collect())
-        weights.unpersist()
-        gw, gr, loss = np.array([sums.get(i, 0.0) for i in range(r)]), sums.get(r, 0.0), sums.get(r + 1, 0.0)
-        scale = 1.0 / (nu * n)
-        w, rho = theta[:-1], theta[-1]
-        value = 0.5 * w @ w - rho + scale * loss
-        grad = np.concatenate([w + scale * gw, [-1.0 + scale * gr]])
-        return value, grad
+                total += hinge_sums(nystrom_features(pdf[features].to_numpy(dtype="float64"), mk, proj, gm), theta, width)
+            yield pd.DataFrame({"place": np.arange(r + 2), "part": [line.tobytes() for line in total]})
+
+        def add(pdf):
+            return pd.DataFrame({"place": pdf["place"][:1], "part": [sum(map(np.frombuffer, pdf["part"])).tobytes()]})
+
+        # Executors add up each line, so the driver gets one table however many partitions there are.
+        lines = dict(base.mapInPandas(run, "place int, part binary").groupBy("place").applyInPandas(add, "place int, part binary").collect())
+        return np.array([np.frombuffer(lines[i]) for i in range(r + 2)])
 
     def decisions(w: np.ndarray) -> DataFrame:
         def project(batches):
@@ -215,7 +202,8 @@ def fit_one_class_svm(rows: DataFrame, features: list[str],
 
     theta, width = np.concatenate([np.full(r, 1.0 / np.sqrt(r)), [0.0]]), SMOOTHING
     for _ in range(2):
-        theta = _lbfgs(lambda x, width=width: partial_sums(x, width), theta, iterations=iterations)
+        theta = _newton(lambda x, width=width: hinge_sums(start, x, width), theta, 1 / (nu * len(start)), iterations)
+        theta = _newton(lambda x, width=width: all_sums(x, width), theta, 1 / (nu * n), iterations)
         spread = decisions(theta[:-1]).agg(F.stddev_pop("_s")).first()[0]
         width = min(width, SPREAD_SHARE * spread) or width
     w = theta[:-1]
