@@ -166,3 +166,8 @@ def test_label_counts_write_no_sensor_values(spark, sf0001, monkeypatch):
     monkeypatch.setattr(training, "_PREPARED", {})
     assert training.label_counts_by_split(spark, sf0001).count() == 8
     assert kept == [{"reading_id", "label", "_draw", "_bucket"}]
+
+
+def test_split_reads_the_rows_written_for_it_once_and_moves_none(spark):
+    plan = sampling.stratified_split(_points(spark, 1000), 0.2, 42)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
