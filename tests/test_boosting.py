@@ -13,7 +13,7 @@ def rows(spark):
     """Made-up readings: the label follows two features, with some noise."""
     made = spark.range(3000).select(F.col("id").alias("reading_id"), *[(F.xxhash64("id", F.lit(f)) % 90_000 / 500.0).alias(f) for f in "abc"])
     noise = F.xxhash64("reading_id", F.lit(1)) % 50
-    return made.withColumn("label", (F.col("a") + F.abs("b") + noise > 60).cast("int")).localCheckpoint()
+    return made.withColumn("label", (F.col("a") + F.abs("b") + noise > 60).cast("int"))
 
 
 def test_trees_are_those_of_least_squares_boosting_on_the_gradient(spark, rows, monkeypatch):
