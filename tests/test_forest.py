@@ -1,10 +1,13 @@
 """Forests grown from counts and from dealt rows."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from windsight.operators import classifiers, forest
+from windsight.operators import classifiers, forest, trees
 from windsight.operators.curves import ranking_areas
 
 
@@ -53,3 +56,15 @@ def test_no_task_gets_rows_for_a_table_of_bins_at_every_node(spark, rows, monkey
     monkeypatch.setattr(forest, "_cut_large_nodes", lambda *args: counted.append(best(*args)) or counted[-1])
     model = fitted(rows, trees=5, depth=12)
     assert model.stages[-1].totalNumNodes > 500 and counted[0][1] is None
+
+
+@pytest.mark.parametrize("nodes", [500, 4_000_000])
+def test_forest_scores_are_those_of_the_model(rows, monkeypatch, nodes):
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", nodes)
+    model, given = fitted(rows, trees=9, depth=8), rows.withColumn("ts", F.lit(dt.datetime(2026, 1, 2)).cast("timestamp_ntz")).withColumn("note", F.lit(None).cast("string"))
+    monkeypatch.setattr(type(model.stages[-1]), "transform", None)
+    found = classifiers.positive_probability(model, given, "p")
+    assert found.columns == [*given.columns, "p"] and found.drop("p").exceptAll(given).isEmpty()
+    monkeypatch.undo()
+    expected = model.transform(given).select("reading_id", vector_to_array("probability")[1].alias("wanted"))
+    assert found.join(expected, "reading_id").where("abs(p - wanted) < 1e-12").count() == rows.count()
