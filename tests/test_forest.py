@@ -68,3 +68,12 @@ def test_forest_scores_are_those_of_the_model(rows, monkeypatch, nodes):
     monkeypatch.undo()
     expected = model.transform(given).select("reading_id", vector_to_array("probability")[1].alias("wanted"))
     assert found.join(expected, "reading_id").where("abs(p - wanted) < 1e-12").count() == rows.count()
+
+
+def test_trees_grown_in_turns_are_those_grown_at_once_and_leave_no_shuffle(spark, rows, monkeypatch, tmp_path):
+    once = nodes_of(fitted(rows, trees=5, depth=8), f"{tmp_path}/a")
+    sessions, new = [], type(spark).newSession
+    monkeypatch.setattr(type(spark), "newSession", lambda self: sessions.append(new(self)) or sessions[-1])
+    monkeypatch.setattr(forest, "DEALT_BYTES", 2 * 4000 * 4)
+    assert nodes_of(fitted(rows, trees=5, depth=8), f"{tmp_path}/b").split("\n")[1:] == once.split("\n")[1:]
+    assert [s.conf.get(forest.CLEAN_SHUFFLES) for s in sessions] == ["true"] and spark.conf.get(forest.CLEAN_SHUFFLES) == "false"
