@@ -67,7 +67,7 @@ def test_forest_scores_are_those_of_the_model(rows, monkeypatch, nodes):
     assert found.columns == [*given.columns, "p"] and found.drop("p").exceptAll(given).isEmpty()
     monkeypatch.undo()
     expected = model.transform(given).select("reading_id", vector_to_array("probability")[1].alias("wanted"))
-    assert found.join(expected, "reading_id").where("abs(p - wanted) < 1e-12").count() == rows.count()
+    assert found.join(expected, "reading_id").where("p = wanted").count() == rows.count()
 
 
 def test_trees_grown_in_turns_are_those_grown_at_once_and_leave_no_shuffle(spark, rows, monkeypatch, tmp_path):
