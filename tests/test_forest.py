@@ -49,6 +49,19 @@ def test_large_and_small_nodes_get_the_purest_cut():
     assert found["total"].tolist() == [6, 3, 3] and found["positive"].tolist() == [3, 0, 3] and np.isclose(found["gain"][0], 0.5)
 
 
+def test_nodes_counted_alone_get_the_cuts_of_nodes_counted_together(monkeypatch):
+    draw = np.random.default_rng(3)
+    codes = draw.integers(0, 90, (5000, 6), np.uint8)
+    marks = ((codes[:, 1] + codes[:, 4] + draw.integers(0, 40, 5000) > 110) * 16 + draw.integers(1, 4, 5000)).astype(np.uint8)
+    found = []
+    for rows in (1, 300, 10_000):
+        monkeypatch.setattr(forest, "ALONE_ROWS", rows)
+        found.append(forest.grow_below(codes, marks, 1, 12, 3, np.random.default_rng(1)))
+    assert len(found[0]["node"]) > 300 and found[0]["total"].sum() > 5 * (marks & 15).sum()
+    for other in found[1:]:
+        assert all(np.array_equal(values, other[name]) for name, values in found[0].items())
+
+
 def test_no_task_gets_rows_for_a_table_of_bins_at_every_node(spark, rows, monkeypatch):
     """Deep nodes are grown from their own rows, so the steps over all rows don't grow with the number of nodes."""
     counted = []
