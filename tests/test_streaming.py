@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from windsight.functions.labels import label_flag
 from windsight.functions.text import turbine_key
-from windsight.operators import prepare
+from windsight.operators import alerts, classifiers, prepare, trees
 from windsight.operators.scores import is_finite, latest_scores
+from windsight.plans import training
 from windsight.streaming import alerts as stream_alerts
 from windsight.streaming import ingest
 
@@ -118,3 +119,15 @@ def test_odd_table_in_one_run_equals_batch(spark, odd):
     assert got["reading_id"].is_unique and len(got) == len(want)
     hourly = ingest.stream_hourly_turbine_counts(spark, odd, out_dir=f"{work}/hourly")
     assert hourly.agg(F.sum("readings")).first()[0] == len(want)
+
+
+def test_readings_are_scored_by_a_forest_that_takes_several_passes(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", 50)
+    usable, features = training.usable_readings(spark, sf0001)
+    forest, boosting = (classifiers.fit(pipeline, usable, ["reading_id"]) for pipeline in (
+        classifiers.random_forest(features, trees=3, depth=5), classifiers.boosted_trees(features, maxIter=2)))
+    stream_alerts.scoring_stream(spark, sf0001, forest, boosting, 0.1, 0.5, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    scored = classifiers.positive_probability(boosting, classifiers.positive_probability(forest, usable, "prob_rf"), "prob_gbdt")
+    wanted = alerts.combined_alerts(scored, (0.1, "fixed"), (0.5, "fixed"))
+    found = stream_alerts.alert_table(spark, f"{tmp_path}/out").select(wanted.columns)
+    assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).isEmpty()
