@@ -55,6 +55,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, blocks, size, perce
     assert found == {i: (i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_only_texts_that_may_have_near_copies_are_shuffled(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id member", "string(id) text")
+    members = docs.where("member % 50 = 0").select("member")
+    found = minmax_dedup._likely(docs, members)
+    assert members.join(found, "member", "left_anti").isEmpty() and found.count() < 150
+    assert "hashpartitioning(member" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_and_rows_without_an_id(spark):
     one, two = "a b c d e f", "g h i j k l"
     rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (None, None), (7, "m n o"), (7, "p q r"), (8, "p q r")]

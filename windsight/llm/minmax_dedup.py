@@ -33,6 +33,8 @@ MISSED = 1e-7
 BLOCK_SETS, BLOCK_SHINGLES = 3000, 500_000
 #: Sets that all blocks of a neighbourhood share, on average.
 SHARED_SETS = 16
+#: Bits of the table that tells which texts have near copies, 2 MB in all.
+MEMBER_BITS = 1 << 24
 #: Shingles that are ranked at once, which bounds the memory that a long text takes.
 RANKED_SHINGLES = 1 << 16
 
@@ -105,6 +107,20 @@ def _signatures(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return map_batches(docs, rows, "doc_id long, member long, n_shingles long, content binary, bands array<long>")
 
 
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``member`` is in ``members``, and a few others.
+
+    Each member sets one bit in a table of fixed size, which every task gets, so
+    that texts without near copies need no shuffle.
+    """
+    bit = F.pmod(F.xxhash64("member", F.lit(2)), F.lit(MEMBER_BITS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    places = members.select(word.alias("id"), place.alias("place")).groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"))
+    every = docs.sparkSession.range(MEMBER_BITS // 64).join(places, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    table = every.agg(F.array_sort(F.collect_list(F.struct("id", "bits")))["bits"].alias("_bits"))
+    return docs.join(F.broadcast(table), F.getbit(F.col("_bits")[word.cast("int")], place) == 1, "left_semi")
+
+
 def _confirmed(docs: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``key`` and ``member`` of every group found in a block.
 
@@ -134,7 +150,7 @@ def _confirmed(docs: DataFrame, dealt: DataFrame, shingle: int, percent: int) ->
             yield linked()
 
     # Both sides grow with the corpus, so neither is ever sent whole to every task.
-    rows = docs.select("member", "text").join(dealt.hint("merge"), "member").select("block", "member", "walks", "text")
+    rows = _likely(docs.select("member", "text"), dealt).join(dealt.hint("merge"), "member").select("block", "member", "walks", "text")
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(confirm, "key long, member long")
 
 
